@@ -15,6 +15,7 @@ from ledgerline.functions.time import format_timestamp, local_date
 from ledgerline.operators.changelog import latest_row, latest_values
 from ledgerline.operators.routing import accept_rule, fan_out, reject_rule
 from ledgerline.operators.windows import UTC7, sessionize, windowed_counts
+from ledgerline.plans.sql_parts import LATEST_TXN, TXN_PARSED, local_day_utc7, ts_ms, with_parts
 from ledgerline.session import ensure_utc
 from ledgerline.sources.encoders import json_value, partition_for
 from ledgerline.sources.transactions import TXN_FIELDS, read_txn_records, transactions
@@ -212,3 +213,150 @@ def latest_txn_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_partitioned(table: DataFrame, path: str) -> None:
     """One folder per output partition (``out_partition=0`` to ``2``)."""
     table.repartition("out_partition").write.mode("overwrite").partitionBy("out_partition").parquet(path)
+
+
+# Reference SQL (DuckDB) stating what each job returns; see plans.sql_parts.
+
+_STAGED = "raw_fields, txn_id, txn_type, txn_code, txn_amt, acc_no, txn_dt, channel, update_ts, _partition, _offset, _rowtime"
+_MASK = (
+    "CASE WHEN acc_no IS NOT NULL THEN substr(acc_no, 1, 4) || regexp_replace(regexp_replace(regexp_replace("
+    "regexp_replace(substr(acc_no, 5), '[a-z]', 'x', 'g'), '[A-Z]', 'X', 'g'), '[0-9]', 'n', 'g'), '[^Xxn]', '-', 'g') END"
+)
+
+TXN_DECODE_SQL = with_parts(
+    TXN_PARSED, select="SELECT raw_message, rec_ts AS _rowtime, rec_partition AS _partition, rec_offset AS _offset FROM txn_records"
+)
+TXN_ACCEPTED_SQL = with_parts(TXN_PARSED, select=f"SELECT {_STAGED} FROM txn_staged")
+TXN_REJECTED_SQL = with_parts(
+    TXN_PARSED,
+    select=f"""
+SELECT raw_fields, txn_id, txn_type, txn_code, txn_amt, acc_no, txn_dt, channel, update_ts,
+       {_MASK} AS acc_no_mask, _partition, _offset, _rowtime
+FROM txn_parsed WHERE channel = 'Mobile'""",
+)
+TXN_ROUTE_FAN_OUT_SQL = with_parts(
+    TXN_PARSED,
+    select="""
+SELECT _partition, _offset, 'accepted' AS branch, txn_id, channel FROM txn_staged
+UNION ALL
+SELECT _partition, _offset, 'rejected' AS branch, txn_id, channel FROM txn_parsed WHERE channel = 'Mobile'""",
+)
+TXN_STAGE_JSON_SQL = with_parts(
+    TXN_PARSED,
+    select="""
+SELECT _partition, _offset, CAST(NULL AS VARCHAR) AS msg_key,
+       CAST(json_object('RAW_FIELDS', raw_fields, 'TXN_ID', txn_id, 'TXN_TYPE', txn_type, 'TXN_CODE', txn_code,
+                        'TXN_AMT', txn_amt, 'ACC_NO', acc_no, 'TXN_DT', txn_dt, 'CHANNEL', channel,
+                        'UPDATE_TS', update_ts) AS VARCHAR) AS msg_value
+FROM txn_staged""",
+)
+ACCEPTED_TXN_MONITOR_SQL = with_parts(
+    TXN_PARSED,
+    select="""
+SELECT _partition, _offset, txn_id, acc_no, txn_amt, channel,
+       strftime(epoch_ms(epoch_ms(_rowtime)), '%Y-%m-%d %H:%M:%S.%g') AS rowtime_text
+FROM txn_staged""",
+)
+TXN_ID_REPEATS_SQL = with_parts(
+    TXN_PARSED,
+    select="""
+SELECT txn_id, count(*) AS record_count, count(DISTINCT raw_message) AS message_count,
+       min(_rowtime) AS first_rowtime, max(_rowtime) AS last_rowtime
+FROM txn_parsed WHERE txn_id IS NOT NULL GROUP BY txn_id HAVING count(*) >= 2""",
+)
+TXN_LATEST_BY_ID_SQL = with_parts(
+    TXN_PARSED,
+    select="""
+SELECT txn_id, txn_type, txn_code, txn_amt, acc_no, txn_dt, channel, update_ts, _partition, _offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY _rowtime DESC, _partition DESC, _offset DESC) AS rn
+  FROM txn_staged WHERE txn_id IS NOT NULL) WHERE rn = 1""",
+)
+TXN_COUNT_PER_ACCOUNT_SQL = with_parts(
+    TXN_PARSED, select="SELECT acc_no, count(*) AS txn_count FROM txn_staged WHERE acc_no IS NOT NULL GROUP BY acc_no"
+)
+TXN_AMOUNT_TOTAL_PER_ACCOUNT_SQL = with_parts(
+    TXN_PARSED,
+    select="""
+SELECT acc_no, count(*) AS txn_count, sum(txn_amt) AS amount_total
+FROM txn_staged WHERE acc_no IS NOT NULL GROUP BY acc_no""",
+)
+TXN_TOTALS_PER_CHANNEL_SQL = with_parts(
+    TXN_PARSED,
+    select="SELECT channel, count(*) AS txn_count, sum(txn_amt) AS amount_total FROM txn_staged GROUP BY channel",
+)
+TXN_TUMBLING_PER_ACCOUNT_SQL = with_parts(
+    TXN_PARSED,
+    select=f"""
+SELECT acc_no, {ts_ms('ws')} AS window_start, {ts_ms('ws + 30000')} AS window_end,
+       count(*) AS txn_count, sum(txn_amt) AS amount_total
+FROM (SELECT *, (epoch_ms(_rowtime) // 30000) * 30000 AS ws FROM txn_staged WHERE acc_no IS NOT NULL)
+GROUP BY acc_no, ws""",
+)
+TXN_HOPPING_PER_ACCOUNT_SQL = with_parts(
+    TXN_PARSED,
+    select=f"""
+SELECT acc_no, {ts_ms('ws')} AS window_start, {ts_ms('ws + 30000')} AS window_end,
+       count(*) AS txn_count, sum(txn_amt) AS amount_total
+FROM (SELECT *, (epoch_ms(_rowtime) // 10000) * 10000 - k * 10000 AS ws
+      FROM txn_staged, (SELECT unnest([0, 1, 2]) AS k) WHERE acc_no IS NOT NULL)
+GROUP BY acc_no, ws""",
+)
+TXN_SESSION_PER_ACCOUNT_SQL = with_parts(
+    TXN_PARSED,
+    r"""
+gaps AS (
+  SELECT acc_no, txn_amt, epoch_us(_rowtime) AS t,
+         CASE WHEN epoch_us(_rowtime) - lag(epoch_us(_rowtime)) OVER w <= 30000000 THEN 0 ELSE 1 END AS starts
+  FROM txn_staged WHERE acc_no IS NOT NULL
+  WINDOW w AS (PARTITION BY acc_no ORDER BY _rowtime)),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY acc_no ORDER BY t, starts DESC ROWS UNBOUNDED PRECEDING) AS sid FROM gaps)
+""",
+    select="""
+SELECT acc_no, timezone('UTC', make_timestamp(min(t))) AS window_start, timezone('UTC', make_timestamp(max(t))) AS window_end,
+       count(*) AS txn_count, sum(txn_amt) AS amount_total
+FROM runs GROUP BY acc_no, sid""",
+)
+ACCEPTED_DAILY_TOTALS_PER_CHANNEL_SQL = with_parts(
+    TXN_PARSED,
+    select=f"""
+SELECT {local_day_utc7('_rowtime')} AS day, channel, count(*) AS txn_count, sum(txn_amt) AS amount_total
+FROM txn_staged GROUP BY ALL""",
+)
+LATEST_TXN_PER_ACCOUNT_SQL = with_parts(
+    TXN_PARSED, LATEST_TXN, select="SELECT acc_no, latest_txn_id, latest_txn_type, latest_txn_amt, latest_txn_dt FROM latest_txn"
+)
+
+
+FIRST_DAY = "2024-03-04"
+DAYS = 7
+LATEST_ORDERED = ["txn_id", "txn_type", "txn_amt", "txn_dt"]
+
+
+def latest_txn_incremental(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, first_day: str = FIRST_DAY, days: int = DAYS
+) -> DataFrame:
+    """Fold staged transactions into the stored latest-transaction table one
+    UTC day at a time.
+
+    The stored table keeps, beside each column's value, the record order it
+    came from, so a later increment replaces a value only with a later one.
+    A rerun with the same ``state_dir`` resumes after the last stored day.
+    """
+    from ledgerline.operators.changelog import fold_latest_values, latest_values_with_order
+    from ledgerline.plans.accounts import day_increments, increment_filter
+    from ledgerline.plans.store import write_table
+    from ledgerline.session import new_run_dir, path_exists
+
+    staged = txn_accepted(spark, tables_dir).where(F.col("acc_no").isNotNull())
+    root = state_dir or new_run_dir(spark, "latest_txn_incremental")
+    cal = day_increments(first_day, days)
+    previous = None
+    for i in range(days):
+        path = f"{root}/day={i}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            part = latest_values_with_order(staged.where(increment_filter("_rowtime", cal, i)), ["acc_no"], RECORD_ORDER, LATEST_ORDERED)
+            state = part if previous is None else fold_latest_values(spark.read.parquet(previous), part, ["acc_no"], LATEST_ORDERED)
+            write_table(state, path)
+        previous = path
+    table = spark.read.parquet(previous)
+    return table.select("acc_no", *[F.col(src).alias(dst) for src, dst in LATEST_TXN_VALUES.items()])

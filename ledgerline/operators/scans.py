@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def offset_blocks(df: DataFrame, partition: str, offset: str, rows_per_block: int) -> DataFrame:
+def offset_blocks(
+    df: DataFrame, partition: str, offset: str, rows_per_block: int, blocks_per_partition: int | None = None
+) -> DataFrame:
     """Add ``_blk``: a block number rising with the offset inside each partition.
 
     Blocks split each partition's offset range evenly into as many parts as
-    ``rows / rows_per_block``.  The range summary has one row per topic
-    partition and is broadcast.
+    ``rows / rows_per_block`` (or exactly ``blocks_per_partition``).  The
+    range summary has one row per topic partition and is broadcast.
     """
     stats = df.groupBy(partition).agg(
         F.min(offset).alias("_lo"),
         F.max(offset).alias("_hi"),
         F.count(F.lit(1)).alias("_n"),
     )
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_block)))
+    if blocks_per_partition:
+        blocks = F.lit(blocks_per_partition)
+    else:
+        blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_block)))
     stats = stats.select(
         partition,
         "_lo",

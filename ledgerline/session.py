@@ -45,3 +45,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs with Python stages (pandas state processors) pickle functions by
+    module reference, so executors need the package.  It is zipped once per
+    application and distributed with ``addPyFile``.
+    """
+    import os
+    import shutil
+
+    import ledgerline
+
+    sc = spark.sparkContext
+    if getattr(sc, "_ledgerline_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(ledgerline.__file__))
+    staging = tempfile.mkdtemp(prefix="ledgerline-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "ledgerline"), "zip", os.path.dirname(package_dir), "ledgerline")
+    sc.addPyFile(archive)
+    sc._ledgerline_shipped = True

@@ -1,2 +1,278 @@
-"""Streaming jobs (being written)."""
-latest_txn_changelog = txn_enriched_arrival_order = logins_session_live_changes = logins_tumbling_late_grace = None
+"""Streaming jobs over topic folders.
+
+Each job follows one or more topic folders with an explicit schema, from the
+earliest file, drops records delivered twice within a watermark, and keeps
+its progress in a checkpoint under the storage root, so a stopped job
+resumes where it left off without losing or repeating a record.
+
+The registered jobs below replay the stored dumps: each topic is landed in
+arrival order (see :mod:`ledgerline.streaming.landing`), the streaming
+query runs to the end of the input with ``availableNow``, and its output
+folder is returned as a DataFrame.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ledgerline.operators.routing import accept_rule, reject_rule
+from ledgerline.operators.windows import UTC7, window_labels
+from ledgerline.plans.transactions import LATEST_TXN_VALUES, RECORD_ORDER, reject, stage, stage_messages
+from ledgerline.session import ensure_utc, new_run_dir, ship_package
+from ledgerline.sources.accounts import decode_accounts
+from ledgerline.sources.errors import account_errors, login_errors, transaction_errors
+from ledgerline.sources.logins import decode_logins
+from ledgerline.sources.topics import KEYED_SCHEMA, RAW_SCHEMA, distinct_records, stream_records
+from ledgerline.sources.transactions import decode_txn_records, parse_transactions
+from ledgerline.streaming.changelog import BATCH, batch_writer, read_changelog, start_changelog
+from ledgerline.streaming.landing import land_topic
+from ledgerline.streaming.stateful import (
+    ENRICH_OUTPUT,
+    ENRICH_STATE,
+    SESSION_OUTPUT,
+    SESSION_STATE,
+    enrich_in_arrival_order,
+    live_sessions,
+)
+
+# Records arrive up to about 40 hours late; copies are dropped within this bound.
+LATE_BOUND = "48 hours"
+# Micro-batches a stored dump is replayed in.
+REPLAY_CHUNKS = 8
+
+
+def follow(spark: SparkSession, folder: str, schema, late_bound: str = LATE_BOUND, files_per_batch: int | None = 1) -> DataFrame:
+    """A topic folder as a stream of distinct records."""
+    return distinct_records(stream_records(spark, folder, schema, files_per_batch), late_bound)
+
+
+def _run(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+# Stage, reject and error streams ---------------------------------------------
+
+
+def start_transaction_staging(
+    spark: SparkSession, txn_folder: str, out_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """One query reading raw transactions once and writing three streams.
+
+    ``out_dir/stage`` gets accepted rows and ``out_dir/reject`` Mobile rows,
+    both as JSON records with their record columns; ``out_dir/errors`` gets
+    record-level failures.  Each micro-batch overwrites its own batch-id
+    folder in each output, so a retried batch is harmless.
+    """
+    records = follow(spark, txn_folder, RAW_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        parsed = parse_transactions(decode_txn_records(batch))
+        staged = stage(parsed)
+        stage_messages(staged).withColumn("_rowtime", F.lit(None).cast("timestamp")).drop("_rowtime").join(
+            staged.select("_partition", "_offset", "_rowtime"), ["_partition", "_offset"]
+        ).write.mode("overwrite").parquet(f"{out_dir}/stage/{BATCH}={batch_id}")
+        rejected = reject(parsed)
+        fields = {c.upper(): F.col(c) for c in rejected.columns if not c.startswith("_")}
+        from ledgerline.sources.encoders import json_value
+
+        rejected.select("_partition", "_offset", "_rowtime", json_value(fields).alias("msg_value")).write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/reject/{BATCH}={batch_id}")
+        transaction_errors(batch).write.mode("overwrite").parquet(f"{out_dir}/errors/{BATCH}={batch_id}")
+        batch.unpersist()
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+# Materialized latest-transaction table ---------------------------------------
+
+
+def latest_txn_updates(staged: DataFrame) -> DataFrame:
+    """Update-mode aggregate: per account, each column's last non-NULL value."""
+    ordering = F.struct(*[F.col(c) for c in RECORD_ORDER])
+    aggs = [
+        F.max_by(F.col(src), F.when(F.col(src).isNotNull(), ordering)).alias(dst) for src, dst in LATEST_TXN_VALUES.items()
+    ]
+    return staged.where(F.col("acc_no").isNotNull()).groupBy("acc_no").agg(*aggs)
+
+
+def latest_txn_changelog(spark: SparkSession, tables_dir: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """The latest-transaction table written as keyed updates per micro-batch.
+
+    Rows are ``acc_no``, the four ``latest_txn_`` values and ``_batch_id``;
+    folding them (last row per key by batch id) gives the current table.
+    """
+    ensure_utc(spark)
+    root = new_run_dir(spark, "latest_txn_changelog")
+    folder = land_topic(spark, tables_dir, "txn_raw", RAW_SCHEMA, f"{root}/landing", chunks)
+    staged = stage(parse_transactions(decode_txn_records(follow(spark, folder, RAW_SCHEMA))))
+    _run(start_changelog(latest_txn_updates(staged), f"{root}/changelog", f"{root}/checkpoint"))
+    return read_changelog(spark, f"{root}/changelog")
+
+
+# Enrichment in arrival order -------------------------------------------------
+
+
+def _enrichment_input(staged: DataFrame, changes: DataFrame) -> DataFrame:
+    txn = staged.select(
+        F.col("acc_no").alias("_k"),
+        F.lit(1).alias("_side"),
+        "_rowtime",
+        "_partition",
+        "_offset",
+        "txn_id",
+        "txn_code",
+        "txn_amt",
+        F.lit(None).cast("string").alias("account_name"),
+        F.lit(None).cast("string").alias("account_type"),
+        F.lit(None).cast("double").alias("account_balance"),
+        F.lit(None).cast("boolean").alias("deleted"),
+    )
+    acc = changes.where(F.col("account_id").isNotNull()).select(
+        F.col("account_id").alias("_k"),
+        F.lit(0).alias("_side"),
+        "_rowtime",
+        "_partition",
+        "_offset",
+        F.lit(None).cast("string").alias("txn_id"),
+        F.lit(None).cast("string").alias("txn_code"),
+        F.lit(None).cast("double").alias("txn_amt"),
+        "account_name",
+        "account_type",
+        "account_balance",
+        "deleted",
+    )
+    return txn.unionByName(acc)
+
+
+def enrich_stream(staged: DataFrame, changes: DataFrame) -> DataFrame:
+    """Streaming stream-table join: state per account, events in arrival order.
+
+    Transactions without an account number pass through unmatched.
+    """
+    rows = _enrichment_input(staged, changes)
+    keyed = rows.where(F.col("_k").isNotNull())
+    matched = keyed.groupBy("_k").applyInPandasWithState(
+        enrich_in_arrival_order, ENRICH_OUTPUT, ENRICH_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    unkeyed = rows.where(F.col("_k").isNull() & (F.col("_side") == 1)).select(
+        F.lit(None).cast("string").alias("join_key"),
+        "txn_id",
+        "txn_code",
+        "txn_amt",
+        F.lit(None).cast("string").alias("account_name"),
+        F.lit(None).cast("string").alias("account_type"),
+        F.lit(None).cast("double").alias("account_balance"),
+        "_partition",
+        "_offset",
+    )
+    return matched.unionByName(unkeyed)
+
+
+def txn_enriched_arrival_order(spark: SparkSession, tables_dir: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Live enrichment: a transaction sees the account changes that arrived
+    in its own or an earlier micro-batch, up to its record time."""
+    ensure_utc(spark)
+    ship_package(spark)
+    root = new_run_dir(spark, "txn_enriched_arrival_order")
+    txn_folder = land_topic(spark, tables_dir, "txn_raw", RAW_SCHEMA, f"{root}/landing", chunks)
+    acc_folder = land_topic(spark, tables_dir, "account_cdc", KEYED_SCHEMA, f"{root}/landing", chunks)
+    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA))))
+    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA))
+    query = (
+        enrich_stream(staged, changes)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{root}/out")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return spark.read.parquet(f"{root}/out")
+
+
+# Live sessions ---------------------------------------------------------------
+
+SESSION_GAP_MS = 30_000
+
+
+def live_session_changes(logins: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Session rows as logins arrive, with retractions of replaced bounds."""
+    rows = logins.where(F.col("user_id").isNotNull()).select("user_id", "_rowtime", F.unix_millis("_rowtime").alias("t_ms"))
+    return rows.groupBy("user_id").applyInPandasWithState(
+        live_sessions(gap_ms), SESSION_OUTPUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def logins_session_live_changes(spark: SparkSession, tables_dir: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Live session rows, open sessions included; ``retract`` marks old bounds."""
+    ensure_utc(spark)
+    ship_package(spark)
+    root = new_run_dir(spark, "logins_session_live_changes")
+    folder = land_topic(spark, tables_dir, "login_events", KEYED_SCHEMA, f"{root}/landing", chunks)
+    logins = decode_logins(follow(spark, folder, KEYED_SCHEMA))
+    query = (
+        live_session_changes(logins)
+        .writeStream.outputMode("append")
+        .foreachBatch(batch_writer(f"{root}/changes"))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    changes = read_changelog(spark, f"{root}/changes")
+    return window_labels(changes, UTC7)
+
+
+# Tumbling counts with a grace period -----------------------------------------
+
+GRACE = "1 hour"
+
+
+def late_grace_counts(logins: DataFrame) -> DataFrame:
+    """Tumbling 30 s counts emitted once a window's grace period has passed."""
+    return (
+        logins.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", F.window("_rowtime", "30 seconds").alias("_win"))
+        .agg(F.count(F.lit(1)).alias("login_count"))
+        .select(
+            "user_id",
+            "login_count",
+            F.col("_win.start").alias("window_start"),
+            F.col("_win.end").alias("window_end"),
+        )
+    )
+
+
+def logins_tumbling_late_grace(
+    spark: SparkSession, tables_dir: str, grace: str = GRACE, chunks: int = REPLAY_CHUNKS
+) -> DataFrame:
+    """Streaming tumbling login counts; logins more than ``grace`` behind the
+    newest record time seen are dropped.  The watermark is set on record time
+    and serves both the copy removal and the windows."""
+    ensure_utc(spark)
+    root = new_run_dir(spark, "logins_tumbling_late_grace")
+    folder = land_topic(spark, tables_dir, "login_events", KEYED_SCHEMA, f"{root}/landing", chunks)
+    logins = decode_logins(follow(spark, folder, KEYED_SCHEMA, late_bound=grace))
+    query = (
+        late_grace_counts(logins)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{root}/out")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return window_labels(spark.read.parquet(f"{root}/out"), UTC7).select(
+        "user_id", "login_count", "start_time", "end_time", "window_start", "window_end"
+    )

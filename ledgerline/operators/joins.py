@@ -74,10 +74,16 @@ def interval_join(
     left_rows = l.join(r, keys & (F.col("_lb") == F.col("_rb")) & band, "left").drop("_lb", "_rb")
     if how == "left":
         return left_rows
-    # full: the left join plus right rows with no partner at all.
-    ls, ro = spread(left, left_time, "_lb"), own(right, right_time, "_rb")
-    lonely = ro.join(ls, keys & (F.col("_lb") == F.col("_rb")) & band, "left_anti").drop("_rb")
-    return left_rows.unionByName(lonely, allowMissingColumns=True)
+    # full: the left join plus the right rows a right join leaves unpaired.
+    # Both are outer joins, which streaming queries also support.
+    ls = spread(left.withColumn("_lhit", F.lit(True)), left_time, "_lb")
+    ro = own(right, right_time, "_rb")
+    lonely = (
+        ls.join(ro, keys & (F.col("_lb") == F.col("_rb")) & band, "right")
+        .where(F.col("_lhit").isNull())
+        .drop("_lb", "_rb", "_lhit")
+    )
+    return left_rows.unionByName(lonely)
 
 
 def as_of_join(

@@ -50,7 +50,8 @@ def stream_records(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Follow a folder of topic-dump files as a stream, from the earliest file."""
-    reader = spark.readStream.schema(schema)
+    # Landed topics may nest files in sub-folders; none of them are partitions.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerline.operators.routing import accept_rule, reject_rule
 from ledgerline.operators.windows import UTC7, window_labels
-from ledgerline.plans.transactions import LATEST_TXN_VALUES, RECORD_ORDER, reject, stage, stage_messages
+from ledgerline.plans.transactions import LATEST_TXN_VALUES, RECORD_ORDER, reject, stage
 from ledgerline.session import ensure_utc, new_run_dir, ship_package
 from ledgerline.sources.accounts import decode_accounts
 from ledgerline.sources.errors import account_errors, login_errors, transaction_errors
 from ledgerline.sources.logins import decode_logins
 from ledgerline.sources.topics import KEYED_SCHEMA, RAW_SCHEMA, distinct_records, stream_records
-from ledgerline.sources.transactions import decode_txn_records, parse_transactions
+from ledgerline.sources.encoders import json_value
+from ledgerline.sources.transactions import TXN_FIELDS, decode_txn_records, parse_transactions
 from ledgerline.streaming.changelog import BATCH, batch_writer, read_changelog, start_changelog
 from ledgerline.streaming.landing import land_topic
 from ledgerline.streaming.stateful import (
@@ -74,14 +74,13 @@ def start_transaction_staging(
         batch.persist()
         parsed = parse_transactions(decode_txn_records(batch))
         staged = stage(parsed)
-        stage_messages(staged).withColumn("_rowtime", F.lit(None).cast("timestamp")).drop("_rowtime").join(
-            staged.select("_partition", "_offset", "_rowtime"), ["_partition", "_offset"]
-        ).write.mode("overwrite").parquet(f"{out_dir}/stage/{BATCH}={batch_id}")
+        stage_fields = {c.upper(): F.col(c) for c in ["raw_fields"] + TXN_FIELDS}
+        staged.select("_partition", "_offset", "_rowtime", json_value(stage_fields).alias("msg_value")).write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/stage/{BATCH}={batch_id}")
         rejected = reject(parsed)
-        fields = {c.upper(): F.col(c) for c in rejected.columns if not c.startswith("_")}
-        from ledgerline.sources.encoders import json_value
-
-        rejected.select("_partition", "_offset", "_rowtime", json_value(fields).alias("msg_value")).write.mode(
+        reject_fields = {c.upper(): F.col(c) for c in ["raw_fields"] + TXN_FIELDS + ["acc_no_mask"]}
+        rejected.select("_partition", "_offset", "_rowtime", json_value(reject_fields).alias("msg_value")).write.mode(
             "overwrite"
         ).parquet(f"{out_dir}/reject/{BATCH}={batch_id}")
         transaction_errors(batch).write.mode("overwrite").parquet(f"{out_dir}/errors/{BATCH}={batch_id}")
@@ -276,3 +275,148 @@ def logins_tumbling_late_grace(
     return window_labels(spark.read.parquet(f"{root}/out"), UTC7).select(
         "user_id", "login_count", "start_time", "end_time", "window_start", "window_end"
     )
+
+
+# Decoding with error reporting -----------------------------------------------
+
+
+def start_decoding(
+    spark: SparkSession, folder: str, source: str, out_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Decode a keyed topic (``account_cdc`` or ``login_events``) as it arrives.
+
+    Decoded rows go to ``out_dir/decoded`` and record-level failures to
+    ``out_dir/errors``; a failure never stops the query.
+    """
+    decode, errors = {"account_cdc": (decode_accounts, account_errors), "login_events": (decode_logins, login_errors)}[source]
+    records = follow(spark, folder, KEYED_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        decode(batch).write.mode("overwrite").parquet(f"{out_dir}/decoded/{BATCH}={batch_id}")
+        errors(batch).write.mode("overwrite").parquet(f"{out_dir}/errors/{BATCH}={batch_id}")
+        batch.unpersist()
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+# Pairing account changes with transactions -----------------------------------
+
+
+def start_pairing(
+    spark: SparkSession,
+    acc_folder: str,
+    txn_folder: str,
+    out_dir: str,
+    checkpoint: str,
+    how: str = "inner",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Stream-stream pairing within 30 s, written as JSON records.
+
+    Both inputs carry the record-time watermark, so join state is dropped
+    once a record can no longer pair, and outer rows are emitted once their
+    band has passed.  The join key includes a time bucket, which spreads a
+    hot account over many state-store partitions.
+    """
+    from ledgerline.plans.enrichment import pair
+
+    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA))
+    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA))))
+    pairs = pair(changes, staged, how)
+    fields = {c.upper(): F.col(c) for c in pairs.columns}
+    records = pairs.select("acc_partition", "acc_offset", "txn_partition", "txn_offset", json_value(fields).alias("msg_value"))
+    writer = (
+        records.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+# Materialized account table and the latest transaction beside it -------------
+
+
+def account_table_updates(changes: DataFrame) -> DataFrame:
+    """Update-mode aggregate: the last record per account by log position."""
+    from ledgerline.plans.accounts import LOG_ORDER, PAYLOAD
+
+    winner = F.max_by(F.struct(*[F.col(c) for c in PAYLOAD + ["deleted"]]), F.struct(*LOG_ORDER)).alias("_w")
+    return (
+        changes.where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(winner)
+        .select("account_id", *[F.col(f"_w.{c}").alias(c) for c in PAYLOAD + ["deleted"]])
+    )
+
+
+def start_account_table(
+    spark: SparkSession, acc_folder: str, out_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the account table as a changelog; a delete is a change with ``deleted``."""
+    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA))
+    return start_changelog(account_table_updates(changes), out_dir, checkpoint, available_now)
+
+
+def latest_beside_account_updates(staged: DataFrame, changes: DataFrame) -> DataFrame:
+    """One update-mode aggregate over both changelogs, keyed by account number.
+
+    Spark cannot join two updating streams, so both sides are unioned and
+    each side's current value is picked per key with ``max_by`` ordered only
+    by that side's rows.  A change on either side updates the key's row.
+    """
+    txn_order = F.struct(*[F.col(c) for c in RECORD_ORDER])
+    acc_order = F.struct("_offset", "_partition")
+    t = staged.where(F.col("acc_no").isNotNull()).select(
+        F.col("acc_no").alias("_key"),
+        F.lit("T").alias("_side"),
+        "txn_id",
+        "txn_amt",
+        "txn_dt",
+        txn_order.alias("_tord"),
+    )
+    a = changes.where(F.col("account_id").isNotNull()).select(
+        F.col("account_id").alias("_key"),
+        F.lit("A").alias("_side"),
+        F.struct("account_name", "account_type", "deleted").alias("_acc"),
+        acc_order.alias("_aord"),
+    )
+    both = t.unionByName(a, allowMissingColumns=True)
+    is_t = F.col("_side") == "T"
+    latest = lambda c: F.max_by(F.col(c), F.when(is_t & F.col(c).isNotNull(), F.col("_tord")))
+    return both.groupBy("_key").agg(
+        F.max(is_t).alias("_has_txn"),
+        latest("txn_id").alias("latest_txn_id"),
+        latest("txn_amt").alias("latest_txn_amt"),
+        latest("txn_dt").alias("latest_txn_dt"),
+        F.max_by(F.col("_acc"), F.when(~is_t, F.col("_aord"))).alias("_acc"),
+    )
+
+
+def joined_view(folded: DataFrame, how: str = "left") -> DataFrame:
+    """Rows of a folded ``latest_beside_account_updates`` changelog for a join type."""
+    live = F.col("_acc").isNotNull() & ~F.col("_acc.deleted")
+    has_txn = F.coalesce(F.col("_has_txn"), F.lit(False))
+    keep = {"left": has_txn, "inner": has_txn & live, "right": live, "full": has_txn | live}[how]
+    return folded.where(keep).select(
+        "_key",
+        F.when(has_txn, F.col("_key")).alias("acc_no"),
+        F.when(live, F.col("_key")).alias("account_id"),
+        F.when(live, F.col("_acc.account_name")).alias("account_name"),
+        F.when(live, F.col("_acc.account_type")).alias("account_type"),
+        "latest_txn_id",
+        "latest_txn_amt",
+        "latest_txn_dt",
+    )
+
+
+def start_latest_beside_account(
+    spark: SparkSession, acc_folder: str, txn_folder: str, out_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA))
+    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA))))
+    return start_changelog(latest_beside_account_updates(staged, changes), out_dir, checkpoint, available_now)

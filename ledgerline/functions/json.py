@@ -17,16 +17,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse(text: Column | str) -> Column:
+    """JSON text as a variant; NULL when the text is not valid JSON.
+
+    Parse once into a column and derive fields from it: every call of this
+    function in an expression parses the text again.
+    """
+    return F.try_parse_json(_col(text))
+
+
+def string_value(v: Column) -> Column:
+    """The value of a parsed JSON document that is a single string, else NULL."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def object_value(v: Column) -> Column:
+    """A parsed JSON document when it is an object, else NULL."""
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+
+
 def json_string(text: Column | str) -> Column:
     """The value of a JSON text that is a single string, else NULL."""
-    v = F.try_parse_json(_col(text))
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return string_value(parse(text))
 
 
 def json_object(text: Column | str) -> Column:
     """The text parsed as a variant when it is a JSON object, else NULL."""
-    v = F.try_parse_json(_col(text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    return object_value(parse(text))
 
 
 def json_field_type(obj: Column, name: str) -> Column:

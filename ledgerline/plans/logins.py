@@ -74,6 +74,15 @@ def failed_logins_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("user_id", "window_start", "window_end", "fail_count")
 
 
+# Failed logins in one tumbling window that flag a user for lockout review.
+FAILURE_BURST = 3
+
+
+def login_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with three or more failed logins in one 30 s tumbling window."""
+    return failed_logins_tumbling(spark, tables_dir).where(F.col("fail_count") >= FAILURE_BURST)
+
+
 def logins_by_device_hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = windowed_counts(_keyed(spark, tables_dir), ["user_id", "device_type"], "_rowtime", WINDOW, _count(), HOP)
     return counts.select("user_id", "device_type", "window_start", "window_end", "login_count")
@@ -199,6 +208,12 @@ FAILED_LOGINS_TUMBLING_SQL = with_parts(
 SELECT user_id, {ts_ms('ws')} AS window_start, {ts_ms('ws + 30000')} AS window_end, count(*) AS fail_count
 FROM ({_TUMBLE} WHERE login_status = 'FAIL') GROUP BY user_id, ws""",
 )
+LOGIN_FAILURE_BURSTS_SQL = with_parts(
+    LOGINS,
+    select=f"""
+SELECT user_id, {ts_ms('ws')} AS window_start, {ts_ms('ws + 30000')} AS window_end, count(*) AS fail_count
+FROM ({_TUMBLE} WHERE login_status = 'FAIL') GROUP BY user_id, ws HAVING count(*) >= 3""",
+)
 LOGINS_BY_DEVICE_HOPPING_SQL = with_parts(
     LOGINS,
     select=f"""

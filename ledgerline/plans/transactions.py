@@ -82,6 +82,20 @@ def txn_stage_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_messages(txn_accepted(spark, tables_dir))
 
 
+def reject_messages(rejected: DataFrame) -> DataFrame:
+    """Reject rows as unkeyed JSON messages with explicit nulls."""
+    names = ["raw_fields", "txn_id", "txn_type", "txn_code", "txn_amt", "acc_no", "acc_no_mask", "txn_dt", "channel", "update_ts"]
+    fields = {name.upper(): F.col(name) for name in names}
+    return rejected.select(
+        "_partition", "_offset", F.lit(None).cast("string").alias("msg_key"), json_value(fields).alias("msg_value")
+    )
+
+
+def txn_reject_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reject stream as written to its output topic."""
+    return reject_messages(txn_rejected(spark, tables_dir))
+
+
 def accepted_txn_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows with the record time as millisecond text."""
     return txn_accepted(spark, tables_dir).select(
@@ -250,6 +264,15 @@ SELECT _partition, _offset, CAST(NULL AS VARCHAR) AS msg_key,
                         'UPDATE_TS', update_ts) AS VARCHAR) AS msg_value
 FROM txn_staged""",
 )
+TXN_REJECT_JSON_SQL = with_parts(
+    TXN_PARSED,
+    select=f"""
+SELECT _partition, _offset, CAST(NULL AS VARCHAR) AS msg_key,
+       CAST(json_object('RAW_FIELDS', raw_fields, 'TXN_ID', txn_id, 'TXN_TYPE', txn_type, 'TXN_CODE', txn_code,
+                        'TXN_AMT', txn_amt, 'ACC_NO', acc_no, 'ACC_NO_MASK', {_MASK}, 'TXN_DT', txn_dt,
+                        'CHANNEL', channel, 'UPDATE_TS', update_ts) AS VARCHAR) AS msg_value
+FROM txn_parsed WHERE channel = 'Mobile'""",
+)
 ACCEPTED_TXN_MONITOR_SQL = with_parts(
     TXN_PARSED,
     select="""

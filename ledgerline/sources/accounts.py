@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import json_field, json_number, json_object, json_string
+from ledgerline.functions.json import json_field, json_number, object_value, parse, string_value
 from ledgerline.functions.time import parse_update_ts
 from ledgerline.sources.topics import KEYED_SCHEMA, distinct_records, read_records, record_columns, table_path
 
@@ -27,12 +27,19 @@ def decode_accounts(records: DataFrame) -> DataFrame:
 
     ``deleted`` is true exactly for tombstones, whose payload is all NULL.
     """
-    obj = json_object("msg_value")
-    decoded = records.select(
-        json_string("msg_key").alias("account_id"),
-        obj.alias("_obj"),
+    parsed = records.select(
+        parse("msg_key").alias("_key"),
+        parse("msg_value").alias("_value"),
         F.col("msg_value").isNull().alias("deleted"),
         *record_columns(records),
+    )
+    decoded = parsed.select(
+        string_value(F.col("_key")).alias("account_id"),
+        object_value(F.col("_value")).alias("_obj"),
+        "deleted",
+        "_rowtime",
+        "_partition",
+        "_offset",
     ).where(F.col("deleted") | F.col("_obj").isNotNull())
     return decoded.select(
         "account_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import json_field, json_object, json_string
+from ledgerline.functions.json import json_field, object_value, parse, string_value
 from ledgerline.sources.topics import KEYED_SCHEMA, distinct_records, read_records, record_columns, table_path
 
 
@@ -16,9 +16,15 @@ def read_login_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_logins(records: DataFrame) -> DataFrame:
     """Logins whose value is a JSON object; other fields are ignored."""
-    obj = json_object("msg_value")
+    parsed = records.select(parse("msg_key").alias("_key"), parse("msg_value").alias("_value"), *record_columns(records))
     return (
-        records.select(json_string("msg_key").alias("user_id"), obj.alias("_obj"), *record_columns(records))
+        parsed.select(
+            string_value(F.col("_key")).alias("user_id"),
+            object_value(F.col("_value")).alias("_obj"),
+            "_rowtime",
+            "_partition",
+            "_offset",
+        )
         .where(F.col("_obj").isNotNull())
         .select(
             "user_id",

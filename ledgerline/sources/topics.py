@@ -60,13 +60,17 @@ def stream_records(
 def distinct_records(records: DataFrame, late_bound: str = "48 hours") -> DataFrame:
     """Drop records delivered twice.
 
-    Batch: one shuffle on the record id.  Stream: copies are dropped within a
-    watermark on record time, so the state holding seen ids is bounded;
-    ``late_bound`` must exceed how late a record can arrive.
+    Copies of a record are equal in every column, so in batch a ``distinct``
+    over the record's columns removes them: a hash aggregate with an empty
+    buffer, partially applied before its one shuffle.  (Deduplicating on the
+    id alone plans a sort-based aggregate that keeps ``first`` of each text
+    column.)  Stream: copies are dropped within a watermark on record time,
+    so the state holding seen ids is bounded; ``late_bound`` must exceed how
+    late a record can arrive.
     """
     if records.isStreaming:
         return records.withWatermark("rec_ts", late_bound).dropDuplicatesWithinWatermark(RECORD_ID)
-    return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def record_columns(records: DataFrame) -> list:

@@ -96,6 +96,7 @@ def as_of_join(
     table_order: str,
     table_columns: list[str],
     bucket_seconds: float = 60,
+    distinct_on: list[str] | None = None,
 ) -> DataFrame:
     """Attach to every event the table record current at the event's time.
 
@@ -104,7 +105,10 @@ def as_of_join(
     time (a record in the same instant is seen).  Adds ``_match``: a struct
     of ``table_columns`` or NULL when there is none, and ``_key_known``:
     whether the key has any table record at all, at any time.  The event
-    row count is unchanged.
+    row count is unchanged, except that events equal in ``distinct_on``
+    (copies of one record) come out once: they are dropped inside the
+    ordered window, with no shuffle of their own.  Copies among the table
+    records change nothing.
 
     Plan: per (key, bucket), the last table record of the bucket is a
     partial aggregate.  A window over these per-key summaries carries the
@@ -114,6 +118,7 @@ def as_of_join(
     """
     width = _micros(bucket_seconds)
     ev_cols = events.columns
+    ident = F.struct(*[F.col(c) for c in distinct_on]) if distinct_on else F.lit(None).cast("int")
     ev = events.select(
         F.col(event_key).alias("_k"),
         _bucket(F.col(event_time), width).alias("_b"),
@@ -121,7 +126,9 @@ def as_of_join(
         F.lit(None).cast("long").alias("_o"),
         F.lit(1).alias("_side"),
         F.struct(*[F.col(c) for c in ev_cols]).alias("_ev"),
+        ident.alias("_id"),
     )
+    id_type = ev.schema["_id"].dataType
     tb = table.where(F.col(table_key).isNotNull()).select(
         F.col(table_key).alias("_k"),
         _bucket(F.col(table_time), width).alias("_b"),
@@ -163,6 +170,7 @@ def as_of_join(
         tb.select("_k", "_b", "_t", "_o", F.lit(0).alias("_side"), "_row", F.lit(None).cast("boolean").alias("_known"))
         .unionByName(carried)
         .withColumn("_ev", F.lit(None).cast(ev_type))
+        .withColumn("_id", F.lit(None).cast(id_type))
         .unionByName(
             ev.select(
                 "_k",
@@ -173,6 +181,7 @@ def as_of_join(
                 F.lit(None).cast(tb.schema["_row"].dataType).alias("_row"),
                 F.lit(None).cast("boolean").alias("_known"),
                 "_ev",
+                "_id",
             )
         )
     )
@@ -180,15 +189,24 @@ def as_of_join(
     # of the same instant, and later log positions win ties.
     upto = (
         Window.partitionBy("_k", "_b")
-        .orderBy(F.when(F.col("_side") == -1, 0).otherwise(1), "_t", "_side", "_o")
+        .orderBy(F.when(F.col("_side") == -1, 0).otherwise(1), "_t", "_side", "_o", "_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    ordered = Window.partitionBy("_k", "_b").orderBy(
+        F.when(F.col("_side") == -1, 0).otherwise(1), "_t", "_side", "_o", "_id"
+    )
+    copy = F.lit(False)
+    if distinct_on:
+        copy = F.coalesce(
+            (F.lag("_side").over(ordered) == 1) & (F.lag("_id").over(ordered) == F.col("_id")), F.lit(False)
+        )
     matched = rows.select(
         "_side",
         "_ev",
         F.last("_row", ignorenulls=True).over(upto).alias("_match"),
         F.coalesce(F.max("_known").over(upto), F.lit(False)).alias("_key_known"),
-    ).where(F.col("_side") == 1)
+        copy.alias("_copy"),
+    ).where((F.col("_side") == 1) & ~F.col("_copy"))
     return matched.select(*[F.col(f"_ev.{c}").alias(c) for c in ev_cols], "_match", "_key_known")
 
 

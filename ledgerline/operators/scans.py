@@ -52,7 +52,10 @@ def running_max_before(
     rows_per_block: int = 1_000_000,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same partition
-    with a smaller offset (NULL for the first).  Offsets must be unique."""
+    with a smaller offset (NULL for the first).
+
+    Rows with the same partition and offset are copies of one record: one of
+    them is kept, dropped inside the block scan where copies are adjacent."""
     blocked = offset_blocks(df, partition, offset, rows_per_block)
     cols = df.columns
     per_block = blocked.groupBy(partition, "_blk").agg(F.max(value).alias("_bmax"))
@@ -78,10 +81,12 @@ def running_max_before(
         .orderBy(F.col("_carry").desc(), "_ord")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    ordered = Window.partitionBy(partition, "_blk").orderBy(F.col("_carry").desc(), "_ord")
+    copy = F.coalesce(F.lag("_ord").over(ordered) == F.col("_ord"), F.lit(False))
     return (
         rows.unionByName(carry)
-        .select("_carry", "_row", F.max("_v").over(before).alias(out))
-        .where(~F.col("_carry"))
+        .select("_carry", "_row", F.max("_v").over(before).alias(out), copy.alias("_copy"))
+        .where(~F.col("_carry") & ~F.col("_copy"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in cols], out)
     )
 

@@ -77,6 +77,7 @@ def sessionize(
     measures: dict[str, Column],
     end: str | None = None,
     bucket_seconds: float = 60,
+    distinct_on: list[str] | None = None,
 ) -> DataFrame:
     """Sessions per key: maximal runs whose consecutive rows are at most ``gap`` apart.
 
@@ -84,17 +85,25 @@ def sessionize(
     is the first row's time and ``window_end`` the last row's time (or the
     greatest ``end`` when rows are intervals); no gap is added.  ``measures``
     must be additive (counts, sums): they are summed per run, then per session.
+
+    ``distinct_on`` names columns that identify a row: rows equal in them
+    (and in key and time) count once.  They are dropped inside the bucket
+    window, where such copies sit next to each other, so the input needs no
+    shuffle of its own to remove them.
     """
     gap = _seconds(gap_seconds)
     width = _seconds(bucket_seconds)
     start_us = F.unix_micros(F.col(time))
     end_us = F.unix_micros(F.col(end)) if end else start_us
+    ident = F.struct(*[F.col(c) for c in distinct_on]) if distinct_on else F.lit(None).cast("int")
     rows = df.select(
         *keys,
         start_us.alias("_s"),
         end_us.alias("_e"),
         *[m.alias(n) for n, m in measures.items()],
+        ident.alias("_id"),
     ).withColumn("_b", F.floor(F.col("_s") / F.lit(width)))
+    id_type = rows.schema["_id"].dataType
 
     # 1. Latest end over all earlier buckets of the key.
     per_bucket = rows.groupBy(*keys, "_b").agg(F.max("_e").alias("_bmax"))
@@ -105,12 +114,13 @@ def sessionize(
         F.lit(None).cast("long").alias("_s"),
         F.max("_bmax").over(by_key).alias("_e"),
         *[F.lit(None).cast(df.select(m).schema[0].dataType).alias(n) for n, m in measures.items()],
+        F.lit(None).cast(id_type).alias("_id"),
         F.lit(True).alias("_carry"),
     )
 
     # 2. Inside each (key, bucket): session starts and runs.
     both = rows.withColumn("_carry", F.lit(False)).unionByName(carry)
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy(F.col("_carry").desc(), F.col("_s"))
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(F.col("_carry").desc(), F.col("_s"), F.col("_id"))
     prev_end = F.max("_e").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
     marked = both.withColumn("_prev", prev_end).withColumn(
         "_starts", F.col("_prev").isNull() | ((F.col("_s") - F.col("_prev")) > F.lit(gap))
@@ -118,9 +128,14 @@ def sessionize(
     run = F.max(F.when(F.col("_starts"), F.col("_s"))).over(
         in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    same_row = F.lit(False)
+    if distinct_on:
+        prev = F.lag("_id").over(in_bucket)
+        same_row = F.coalesce((prev == F.col("_id")) & (F.lag("_s").over(in_bucket) == F.col("_s")), F.lit(False))
     runs = (
         marked.withColumn("_run", run)
-        .where(~F.col("_carry"))
+        .withColumn("_copy", same_row)
+        .where(~F.col("_carry") & ~F.col("_copy"))
         .groupBy(*keys, "_b", "_run")
         .agg(F.max("_e").alias("_e"), *[F.sum(n).alias(n) for n in measures])
     )

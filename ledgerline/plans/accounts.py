@@ -34,13 +34,23 @@ def account_changes_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_changes(spark, tables_dir)
 
 
+def _changes_for_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account changes for jobs that fold them to the last row per key.
+
+    Copies of a record cannot change such a fold, so they are not removed
+    first, which saves a shuffle of the whole changelog.
+    """
+    ensure_utc(spark)
+    return account_changes(spark, tables_dir, distinct=False)
+
+
 def account_table(changes: DataFrame) -> DataFrame:
     return snapshot(changes, "account_id", LOG_ORDER, PAYLOAD).select(*SNAPSHOT_COLUMNS)
 
 
 def account_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current row of every live account."""
-    return account_table(account_changes_decode(spark, tables_dir))
+    return account_table(_changes_for_folds(spark, tables_dir))
 
 
 def table_as_of(changes: DataFrame, moment: str) -> DataFrame:
@@ -54,12 +64,12 @@ AS_OF_MOMENT = "2024-03-07 12:00:00"
 
 def account_snapshot_as_of(spark: SparkSession, tables_dir: str, moment: str = AS_OF_MOMENT) -> DataFrame:
     """The account table as it stood at a record time (latest by time, then offset)."""
-    return table_as_of(account_changes_decode(spark, tables_dir), moment)
+    return table_as_of(_changes_for_folds(spark, tables_dir), moment)
 
 
 def account_latest_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, each column's last non-NULL value over non-delete changes."""
-    changes = account_changes_decode(spark, tables_dir).where(F.col("account_id").isNotNull() & ~F.col("deleted"))
+    changes = _changes_for_folds(spark, tables_dir).where(F.col("account_id").isNotNull() & ~F.col("deleted"))
     return latest_values(changes, ["account_id"], LOG_ORDER, ["account_name", "account_balance", "account_type", "update_ts"])
 
 
@@ -147,7 +157,7 @@ def account_snapshot_upsert(spark: SparkSession, tables_dir: str, split: str = U
     The stored state keeps each key's winning position and its tombstone, so
     a record that lost to a delete stays lost and a replayed merge is a no-op.
     """
-    changes = account_changes_decode(spark, tables_dir)
+    changes = _changes_for_folds(spark, tables_dir)
     cut = F.to_timestamp(F.lit(split))
     root = new_run_dir(spark, "account_upsert")
     first = state_with_tombstones(changes.where(F.col("_rowtime") < cut), "account_id", LOG_ORDER, PAYLOAD)
@@ -188,7 +198,7 @@ def account_snapshot_incremental(
     written last; a rerun with the same ``state_dir`` resumes after the last
     completed day.
     """
-    changes = account_changes_decode(spark, tables_dir).where(F.col("account_id").isNotNull())
+    changes = _changes_for_folds(spark, tables_dir).where(F.col("account_id").isNotNull())
     root = state_dir or new_run_dir(spark, "account_incremental")
     cal = day_increments(first_day, days)
     previous = None

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import as_of_join, interval_join, table_join
 from ledgerline.plans.accounts import account_changes_decode, account_table
+from ledgerline.sources.accounts import account_changes
 from ledgerline.plans.sql_parts import ACCOUNT_CHANGES, ACCOUNT_TABLE, LATEST_TXN, TXN_PARSED, with_parts
-from ledgerline.plans.transactions import latest_per_account, stage
+from ledgerline.plans.transactions import latest_per_account, stage, staged_with_copies
 from ledgerline.session import ensure_utc
 from ledgerline.sources.accounts import decode_accounts
 from ledgerline.sources.topics import KEYED_SCHEMA, RAW_SCHEMA, distinct_records, read_from, read_records, table_path
@@ -131,9 +132,18 @@ ENRICHED_COLUMNS = [
 ]
 
 
+def _inputs_with_copies(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both inputs with copies of a record kept, for joins that drop or ignore them."""
+    ensure_utc(spark)
+    return account_changes(spark, tables_dir, distinct=False), staged_with_copies(spark, tables_dir)
+
+
 def enrich(changes: DataFrame, staged: DataFrame) -> DataFrame:
     """Staged rows with ``_match`` (the current account record or NULL) and
-    ``_key_known`` (whether the account number has any record at all)."""
+    ``_key_known`` (whether the account number has any record at all).
+
+    Copies of a transaction record come out once; copies of account records
+    cannot change which row is current."""
     return as_of_join(
         staged.select("txn_id", "txn_code", "txn_amt", "acc_no", "_partition", "_offset", "_rowtime"),
         changes,
@@ -143,6 +153,7 @@ def enrich(changes: DataFrame, staged: DataFrame) -> DataFrame:
         "_rowtime",
         "_offset",
         ["account_id", "account_name", "account_type", "account_balance", "deleted"],
+        distinct_on=["_partition", "_offset"],
     )
 
 
@@ -164,7 +175,7 @@ def _enriched_rows(matched: DataFrame) -> DataFrame:
 
 def txn_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged transaction with the account row current at its time."""
-    return _enriched_rows(enrich(*_inputs(spark, tables_dir)))
+    return _enriched_rows(enrich(*_inputs_with_copies(spark, tables_dir)))
 
 
 def txn_enriched_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +185,7 @@ def txn_enriched_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def txn_account_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions without a live account at their time, and why."""
-    matched = enrich(*_inputs(spark, tables_dir))
+    matched = enrich(*_inputs_with_copies(spark, tables_dir))
     reason = (
         F.when(F.col("acc_no").isNull(), "no_account")
         .when(~F.col("_key_known"), "unknown")
@@ -199,13 +210,13 @@ def latest_beside_account(changes: DataFrame, staged: DataFrame, how: str) -> Da
 
 def account_latest_txn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account number's latest transaction beside its current account row."""
-    changes, staged = _inputs(spark, tables_dir)
+    changes, staged = _inputs_with_copies(spark, tables_dir)
     return latest_beside_account(changes, staged, "left").select(*LATEST_JOIN_COLUMNS)
 
 
 def _keyed(how: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        changes, staged = _inputs(spark, tables_dir)
+        changes, staged = _inputs_with_copies(spark, tables_dir)
         return latest_beside_account(changes, staged, how).select("_key", *LATEST_JOIN_COLUMNS)
 
     job.__name__ = f"account_latest_txn_{how}"
@@ -220,8 +231,8 @@ account_latest_txn_full = _keyed("full")
 
 def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per live account: its row, transaction count and total, latest id."""
-    changes, staged = _inputs(spark, tables_dir)
-    keyed = staged.where(F.col("acc_no").isNotNull())
+    changes, _ = _inputs_with_copies(spark, tables_dir)
+    keyed = stage(transactions(spark, tables_dir)).where(F.col("acc_no").isNotNull())
     activity = keyed.groupBy("acc_no").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("txn_amt").alias("txn_amount_total"),

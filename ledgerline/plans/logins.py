@@ -48,7 +48,16 @@ def login_windows(rows: DataFrame, slide: str | None) -> DataFrame:
 
 
 def login_sessions(rows: DataFrame, measures: dict | None = None) -> DataFrame:
-    return sessionize(rows, ["user_id"], "_rowtime", GAP_SECONDS, measures or _count())
+    """Sessions per user; copies of a record (same partition and offset) count once."""
+    return sessionize(
+        rows, ["user_id"], "_rowtime", GAP_SECONDS, measures or _count(), distinct_on=["_partition", "_offset"]
+    )
+
+
+def _keyed_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed logins with copies kept, for sessions, which drop copies themselves."""
+    ensure_utc(spark)
+    return keyed_logins(spark, tables_dir, distinct=False)
 
 
 def logins_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +70,7 @@ def logins_hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logins_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logins per session; a gap over 30 s starts a new session."""
-    return window_labels(login_sessions(_keyed(spark, tables_dir)), UTC7).select(*COUNT_COLUMNS)
+    return window_labels(login_sessions(_keyed_with_copies(spark, tables_dir)), UTC7).select(*COUNT_COLUMNS)
 
 
 def _exactly(status: str):
@@ -90,7 +99,7 @@ def logins_by_device_hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def login_session_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     measures = {"login_count": F.lit(1).cast("long"), "success_count": _exactly("SUCCESS"), "fail_count": _exactly("FAIL")}
-    sessions = login_sessions(_keyed(spark, tables_dir), measures)
+    sessions = login_sessions(_keyed_with_copies(spark, tables_dir), measures)
     return sessions.select("user_id", "window_start", "window_end", "login_count", "success_count", "fail_count")
 
 
@@ -147,11 +156,31 @@ def merge_sessions(stored: DataFrame | None, new_logins: DataFrame) -> DataFrame
     login touches and merges two sessions a login joins, summing counts.
     """
     points = new_logins.select(
-        "user_id", F.col("_rowtime").alias("window_start"), F.col("_rowtime").alias("window_end"), F.lit(1).cast("long").alias("login_count")
+        "user_id",
+        F.col("_rowtime").alias("window_start"),
+        F.col("_rowtime").alias("window_end"),
+        F.lit(1).cast("long").alias("login_count"),
+        "_partition",
+        "_offset",
     )
-    rows = points if stored is None else stored.select("user_id", "window_start", "window_end", "login_count").unionByName(points)
+    if stored is not None:
+        kept = stored.select(
+            "user_id",
+            "window_start",
+            "window_end",
+            "login_count",
+            F.lit(None).cast("int").alias("_partition"),
+            F.lit(None).cast("long").alias("_offset"),
+        )
+        points = kept.unionByName(points)
     return sessionize(
-        rows, ["user_id"], "window_start", GAP_SECONDS, {"login_count": F.col("login_count")}, end="window_end"
+        points,
+        ["user_id"],
+        "window_start",
+        GAP_SECONDS,
+        {"login_count": F.col("login_count")},
+        end="window_end",
+        distinct_on=["_partition", "_offset"],
     )
 
 
@@ -160,7 +189,7 @@ def logins_session_incremental(
 ) -> DataFrame:
     """Sessions maintained over daily increments; a rerun resumes after the
     last stored day."""
-    rows = _keyed(spark, tables_dir)
+    rows = _keyed_with_copies(spark, tables_dir)
     root = state_dir or new_run_dir(spark, "login_sessions_incremental")
     cal = day_increments(first_day, days)
     previous = None

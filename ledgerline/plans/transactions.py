@@ -126,9 +126,19 @@ def latest_by_id(staged: DataFrame) -> DataFrame:
     return table.select("txn_id", *TXN_FIELDS[1:], "_partition", "_offset")
 
 
+def staged_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged transactions, copies of a record not yet removed.
+
+    For folds to the last value per key, which copies cannot change, and for
+    operators that drop copies inside a shuffle they make anyway.
+    """
+    ensure_utc(spark)
+    return stage(transactions(spark, tables_dir, distinct=False))
+
+
 def txn_latest_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged transactions upserted by id: the last record's whole row wins."""
-    return latest_by_id(txn_accepted(spark, tables_dir))
+    return latest_by_id(staged_with_copies(spark, tables_dir))
 
 
 def _amount_measures() -> dict:
@@ -178,13 +188,16 @@ def txn_hopping_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_sessions(staged: DataFrame) -> DataFrame:
+    """Sessions per account; copies of a record (same partition and offset) count once."""
     rows = staged.where(F.col("acc_no").isNotNull())
-    return sessionize(rows, ["acc_no"], "_rowtime", GAP_SECONDS, _amount_measures())
+    return sessionize(
+        rows, ["acc_no"], "_rowtime", GAP_SECONDS, _amount_measures(), distinct_on=["_partition", "_offset"]
+    )
 
 
 def txn_session_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of each account's transactions, split by more than 30 s idle."""
-    return account_sessions(txn_accepted(spark, tables_dir))
+    return account_sessions(staged_with_copies(spark, tables_dir))
 
 
 def daily_channel_totals(staged: DataFrame) -> DataFrame:
@@ -211,7 +224,7 @@ def latest_per_account(staged: DataFrame) -> DataFrame:
 
 
 def latest_txn_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_per_account(txn_accepted(spark, tables_dir))
+    return latest_per_account(staged_with_copies(spark, tables_dir))
 
 
 # The latest-transaction table is spread over this many output partitions.
@@ -370,7 +383,7 @@ def latest_txn_incremental(
     from ledgerline.plans.store import write_table
     from ledgerline.session import new_run_dir, path_exists
 
-    staged = txn_accepted(spark, tables_dir).where(F.col("acc_no").isNotNull())
+    staged = staged_with_copies(spark, tables_dir).where(F.col("acc_no").isNotNull())
     root = state_dir or new_run_dir(spark, "latest_txn_incremental")
     cal = day_increments(first_day, days)
     previous = None

@@ -17,9 +17,9 @@ from ledgerline.sources.topics import KEYED_SCHEMA, distinct_records, read_recor
 ACCOUNT_COLUMNS = ["account_id", "account_name", "account_balance", "account_type", "update_ts", "op"]
 
 
-def read_account_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_account_records(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
     raw = read_records(spark, table_path(tables_dir, "account_cdc"), KEYED_SCHEMA)
-    return distinct_records(raw)
+    return distinct_records(raw) if distinct else raw
 
 
 def decode_accounts(records: DataFrame) -> DataFrame:
@@ -55,5 +55,7 @@ def decode_accounts(records: DataFrame) -> DataFrame:
     )
 
 
-def account_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_accounts(read_account_records(spark, tables_dir))
+def account_changes(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+    """Decoded account changes.  With ``distinct=False`` a record delivered
+    twice appears twice, which folds to the last row per key cannot see."""
+    return decode_accounts(read_account_records(spark, tables_dir, distinct))

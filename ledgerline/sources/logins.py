@@ -9,9 +9,9 @@ from ledgerline.functions.json import json_field, object_value, parse, string_va
 from ledgerline.sources.topics import KEYED_SCHEMA, distinct_records, read_records, record_columns, table_path
 
 
-def read_login_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_login_records(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
     raw = read_records(spark, table_path(tables_dir, "login_events"), KEYED_SCHEMA)
-    return distinct_records(raw)
+    return distinct_records(raw) if distinct else raw
 
 
 def decode_logins(records: DataFrame) -> DataFrame:
@@ -37,10 +37,10 @@ def decode_logins(records: DataFrame) -> DataFrame:
     )
 
 
-def logins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_logins(read_login_records(spark, tables_dir))
+def logins(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+    return decode_logins(read_login_records(spark, tables_dir, distinct))
 
 
-def keyed_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyed_logins(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
     """Logins with a readable user id: the input of every login aggregate."""
-    return logins(spark, tables_dir).where(F.col("user_id").isNotNull())
+    return logins(spark, tables_dir, distinct).where(F.col("user_id").isNotNull())

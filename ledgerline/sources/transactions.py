@@ -18,10 +18,15 @@ TXN_FIELDS = ["txn_id", "txn_type", "txn_code", "txn_amt", "acc_no", "txn_dt", "
 DELIMITER = "|"
 
 
-def read_txn_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct raw transaction records with record columns."""
+def read_txn_records(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+    """Raw transaction records with record columns.
+
+    ``distinct=False`` keeps copies of a record delivered twice, for jobs
+    whose result is the same either way (latest-value folds) or that drop
+    copies inside a shuffle they already make.
+    """
     raw = read_records(spark, table_path(tables_dir, "txn_raw"), RAW_SCHEMA)
-    return decode_txn_records(distinct_records(raw))
+    return decode_txn_records(distinct_records(raw) if distinct else raw)
 
 
 def decode_txn_records(records: DataFrame) -> DataFrame:
@@ -41,6 +46,6 @@ def parse_transactions(txn: DataFrame) -> DataFrame:
     return fields.select("raw_message", "raw_fields", *named, "_partition", "_offset", "_rowtime")
 
 
-def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed distinct transactions, whatever the routing rules say."""
-    return parse_transactions(read_txn_records(spark, tables_dir))
+def transactions(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+    """Parsed transactions, whatever the routing rules say."""
+    return parse_transactions(read_txn_records(spark, tables_dir, distinct))

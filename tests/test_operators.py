@@ -188,3 +188,29 @@ def test_previous_value_matches_brute_force(spark):
         earlier = sorted((o2, d2) for k2, o2, d2 in rows if k2 == k and o2 < o)
         expected = (earlier[-1][1], True) if earlier else (None, False)
         assert got[o] == expected
+
+
+def test_copies_count_once_inside_sessions_as_of_and_scans(spark):
+    rows = _events(seed=21)
+    ids = [(k, t, v, i % 2, i) for i, (k, t, v) in enumerate(rows)]
+    # Every fifth row delivered twice, as an at-least-once connector would.
+    with_copies = ids + ids[::5]
+    df = spark.createDataFrame(with_copies, "k string, t timestamp, v double, p int, o long")
+    got = sessionize(
+        df, ["k"], "t", 30, {"n": F.lit(1).cast("long"), "s": F.col("v")}, bucket_seconds=11, distinct_on=["p", "o"]
+    )
+    result = {(r.k, r.window_start.replace(tzinfo=dt.timezone.utc), r.window_end.replace(tzinfo=dt.timezone.utc), r.n, r.s) for r in got.collect()}
+    assert result == brute_sessions(rows, 30_000)
+
+    table, events = _table_and_events(seed=4)
+    t_df = spark.createDataFrame(table + table[::3], "tk string, tt timestamp, o long, payload string, deleted boolean")
+    e_df = spark.createDataFrame(events + events[::4], "eid int, ek string, et timestamp")
+    joined = as_of_join(e_df, t_df, "ek", "tk", "et", "tt", "o", ["payload", "deleted"], bucket_seconds=5, distinct_on=["eid"])
+    out = joined.collect()
+    assert sorted(r.eid for r in out) == sorted(e[0] for e in events)
+    assert {r.eid: (r["_match"]["payload"] if r["_match"] else None, r["_key_known"]) for r in out} == brute_as_of(table, events)
+
+    scan_rows = [(0, o, _ts(o * 7 % 1000)) for o in range(50)]
+    s_df = spark.createDataFrame(scan_rows + scan_rows[::2], "p int, o long, t timestamp")
+    scanned = running_max_before(s_df, "p", "o", "t", "m", rows_per_block=8).collect()
+    assert sorted(r.o for r in scanned) == list(range(50))

@@ -38,6 +38,7 @@ def interval_join(
     within_seconds: float,
     how: str = "inner",
     bucket_seconds: float | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Rows pair when keys are equal and times are within ``within`` either way.
 
@@ -48,6 +49,10 @@ def interval_join(
     The join key is (key, bucket) with buckets ``bucket_seconds`` wide
     (default ``within``).  One side is copied into the neighbouring buckets
     it can reach, so every pair is found exactly once in one bucket.
+
+    ``drop_copies`` removes rows equal in every column (records delivered
+    twice) on each side after it is partitioned by (key, bucket) for the
+    join, so no shuffle is spent on copies alone.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"join type must be one of {JOIN_TYPES}")
@@ -57,12 +62,18 @@ def interval_join(
     reach = math.ceil(_micros(within_seconds) / width)
     within = F.expr(f"INTERVAL {_micros(within_seconds)} MICROSECONDS")
 
+    def placed(df: DataFrame, name: str) -> DataFrame:
+        if not drop_copies:
+            return df
+        key = left_key if name == "_lb" else right_key
+        return df.repartition(F.col(key), F.col(name)).distinct()
+
     def own(df: DataFrame, time: str, name: str) -> DataFrame:
-        return df.withColumn(name, _bucket(F.col(time), width))
+        return placed(df.withColumn(name, _bucket(F.col(time), width)), name)
 
     def spread(df: DataFrame, time: str, name: str) -> DataFrame:
         b = _bucket(F.col(time), width)
-        return df.withColumn(name, F.explode(F.sequence(b - reach, b + reach)))
+        return placed(df.withColumn(name, F.explode(F.sequence(b - reach, b + reach))), name)
 
     band = (F.col(right_time) >= F.col(left_time) - within) & (F.col(right_time) <= F.col(left_time) + within)
     keys = F.col(left_key) == F.col(right_key)

@@ -20,7 +20,7 @@ from ledgerline.plans.sql_parts import ACCOUNT_CHANGES, ACCOUNT_TABLE, LATEST_TX
 from ledgerline.plans.transactions import latest_per_account, stage, staged_with_copies
 from ledgerline.session import ensure_utc
 from ledgerline.sources.accounts import decode_accounts
-from ledgerline.sources.topics import KEYED_SCHEMA, RAW_SCHEMA, distinct_records, read_from, read_records, table_path
+from ledgerline.sources.topics import KEYED_SCHEMA, RAW_SCHEMA, read_from, read_records, table_path
 from ledgerline.sources.transactions import decode_txn_records, parse_transactions, transactions
 
 PAIR_WITHIN_SECONDS = 30
@@ -69,7 +69,9 @@ def _txn_side(staged: DataFrame) -> DataFrame:
     )
 
 
-def pair(changes: DataFrame, staged: DataFrame, how: str = "inner") -> DataFrame:
+def pair(changes: DataFrame, staged: DataFrame, how: str = "inner", drop_copies: bool = False) -> DataFrame:
+    """Account records and transactions within 30 s; ``drop_copies`` when the
+    inputs still hold copies of records delivered twice."""
     joined = interval_join(
         _account_side(changes),
         _txn_side(staged),
@@ -79,30 +81,26 @@ def pair(changes: DataFrame, staged: DataFrame, how: str = "inner") -> DataFrame
         "txn_rowtime",
         PAIR_WITHIN_SECONDS,
         how,
+        drop_copies=drop_copies,
     )
     return joined.select(*PAIR_COLUMNS)
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    ensure_utc(spark)
-    return account_changes_decode(spark, tables_dir), stage(transactions(spark, tables_dir))
-
-
 def account_txn_correlated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account change with each transaction of the account within 30 s."""
-    return pair(*_inputs(spark, tables_dir))
+    return pair(*_inputs_with_copies(spark, tables_dir), drop_copies=True)
 
 
 def account_txn_stream_left(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pair(*_inputs(spark, tables_dir), how="left")
+    return pair(*_inputs_with_copies(spark, tables_dir), how="left", drop_copies=True)
 
 
 def account_txn_stream_right(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pair(*_inputs(spark, tables_dir), how="right")
+    return pair(*_inputs_with_copies(spark, tables_dir), how="right", drop_copies=True)
 
 
 def account_txn_stream_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pair(*_inputs(spark, tables_dir), how="full")
+    return pair(*_inputs_with_copies(spark, tables_dir), how="full", drop_copies=True)
 
 
 # A reader started at this moment sees only records from then on.
@@ -112,11 +110,11 @@ START_MOMENT = "2024-03-08 00:00:00"
 def account_txn_correlated_from_latest(spark: SparkSession, tables_dir: str, start: str = START_MOMENT) -> DataFrame:
     """The 30 s pairing over records at or after each partition's start offset."""
     ensure_utc(spark)
-    txn_raw = distinct_records(read_records(spark, table_path(tables_dir, "txn_raw"), RAW_SCHEMA))
-    acc_raw = distinct_records(read_records(spark, table_path(tables_dir, "account_cdc"), KEYED_SCHEMA))
+    txn_raw = read_records(spark, table_path(tables_dir, "txn_raw"), RAW_SCHEMA)
+    acc_raw = read_records(spark, table_path(tables_dir, "account_cdc"), KEYED_SCHEMA)
     staged = stage(parse_transactions(decode_txn_records(read_from(txn_raw, start))))
     changes = decode_accounts(read_from(acc_raw, start))
-    return pair(changes, staged)
+    return pair(changes, staged, drop_copies=True)
 
 
 ENRICHED_COLUMNS = [

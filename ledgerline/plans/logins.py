@@ -33,17 +33,17 @@ def login_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logins(spark, tables_dir)
 
 
-def _keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
-    return keyed_logins(spark, tables_dir)
-
-
 def _count() -> dict:
     return {"login_count": F.lit(1).cast("long")}
 
 
+def once(rows: DataFrame, *cols: str) -> DataFrame:
+    """The given columns with copies of a record removed (see transactions.once)."""
+    return rows.select(*cols, "_partition", "_offset").distinct()
+
+
 def login_windows(rows: DataFrame, slide: str | None) -> DataFrame:
-    counts = windowed_counts(rows, ["user_id"], "_rowtime", WINDOW, _count(), slide)
+    counts = windowed_counts(once(rows, "user_id", "_rowtime"), ["user_id"], "_rowtime", WINDOW, _count(), slide)
     return window_labels(counts, UTC7).select(*COUNT_COLUMNS)
 
 
@@ -61,11 +61,11 @@ def _keyed_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logins_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return login_windows(_keyed(spark, tables_dir), None)
+    return login_windows(_keyed_with_copies(spark, tables_dir), None)
 
 
 def logins_hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return login_windows(_keyed(spark, tables_dir), HOP)
+    return login_windows(_keyed_with_copies(spark, tables_dir), HOP)
 
 
 def logins_session(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def _exactly(status: str):
 
 
 def failed_logins_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _keyed(spark, tables_dir).where(F.col("login_status") == F.lit("FAIL"))
+    rows = once(_keyed_with_copies(spark, tables_dir).where(F.col("login_status") == F.lit("FAIL")), "user_id", "_rowtime")
     counts = windowed_counts(rows, ["user_id"], "_rowtime", WINDOW, {"fail_count": F.lit(1).cast("long")})
     return counts.select("user_id", "window_start", "window_end", "fail_count")
 
@@ -93,7 +93,8 @@ def login_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logins_by_device_hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = windowed_counts(_keyed(spark, tables_dir), ["user_id", "device_type"], "_rowtime", WINDOW, _count(), HOP)
+    rows = once(_keyed_with_copies(spark, tables_dir), "user_id", "device_type", "_rowtime")
+    counts = windowed_counts(rows, ["user_id", "device_type"], "_rowtime", WINDOW, _count(), HOP)
     return counts.select("user_id", "device_type", "window_start", "window_end", "login_count")
 
 
@@ -114,7 +115,7 @@ def login_burst_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logins_daily_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        _keyed(spark, tables_dir)
+        once(_keyed_with_copies(spark, tables_dir), "user_id", "_rowtime", "login_status")
         .groupBy("user_id", local_date("_rowtime", UTC7).alias("day"))
         .agg(F.count(F.lit(1)).alias("login_count"), F.sum(_exactly("FAIL")).alias("fail_count"))
     )

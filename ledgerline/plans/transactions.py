@@ -65,9 +65,11 @@ def route(parsed: DataFrame) -> DataFrame:
 
 
 def txn_route_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each record once per branch whose rule holds, parsing the input once."""
+    """Each record once per branch whose rule holds, parsing the input once.
+
+    Copies of a record are dropped on the five output columns."""
     ensure_utc(spark)
-    return route(transactions(spark, tables_dir))
+    return route(transactions(spark, tables_dir, distinct=False)).distinct()
 
 
 def stage_messages(staged: DataFrame) -> DataFrame:
@@ -97,9 +99,20 @@ def txn_reject_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted_txn_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows with the record time as millisecond text."""
-    return txn_accepted(spark, tables_dir).select(
-        "_partition", "_offset", "txn_id", "acc_no", "txn_amt", "channel", format_timestamp("_rowtime").alias("rowtime_text")
+    """Staged rows with the record time as millisecond text; copies of a
+    record are dropped on the seven output columns."""
+    return (
+        staged_with_copies(spark, tables_dir)
+        .select(
+            "_partition",
+            "_offset",
+            "txn_id",
+            "acc_no",
+            "txn_amt",
+            "channel",
+            format_timestamp("_rowtime").alias("rowtime_text"),
+        )
+        .distinct()
     )
 
 
@@ -145,46 +158,62 @@ def _amount_measures() -> dict:
     return {"txn_count": F.lit(1).cast("long"), "amount_total": F.col("txn_amt")}
 
 
+def once(rows: DataFrame, *cols: str) -> DataFrame:
+    """The given columns, with copies of a record removed.
+
+    Every projection here keeps ``_partition`` and ``_offset``, so distinct
+    records never merge, and copies (equal in every column) do.  Dropping
+    copies on the few columns a job needs shuffles far less than dropping
+    them on whole raw records.
+    """
+    return rows.select(*cols, "_partition", "_offset").distinct()
+
+
 def per_account_counts(staged: DataFrame) -> DataFrame:
-    return staged.where(F.col("acc_no").isNotNull()).groupBy("acc_no").agg(F.count(F.lit(1)).alias("txn_count"))
+    rows = once(staged.where(F.col("acc_no").isNotNull()), "acc_no")
+    return rows.groupBy("acc_no").agg(F.count(F.lit(1)).alias("txn_count"))
 
 
 def txn_count_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return per_account_counts(txn_accepted(spark, tables_dir))
+    return per_account_counts(staged_with_copies(spark, tables_dir))
 
 
 def per_account_totals(staged: DataFrame) -> DataFrame:
     return (
-        staged.where(F.col("acc_no").isNotNull())
+        once(staged.where(F.col("acc_no").isNotNull()), "acc_no", "txn_amt")
         .groupBy("acc_no")
         .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("txn_amt").alias("amount_total"))
     )
 
 
 def txn_amount_total_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return per_account_totals(txn_accepted(spark, tables_dir))
+    return per_account_totals(staged_with_copies(spark, tables_dir))
 
 
 def per_channel_totals(staged: DataFrame) -> DataFrame:
-    return staged.groupBy("channel").agg(F.count(F.lit(1)).alias("txn_count"), F.sum("txn_amt").alias("amount_total"))
+    return (
+        once(staged, "channel", "txn_amt")
+        .groupBy("channel")
+        .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("txn_amt").alias("amount_total"))
+    )
 
 
 def txn_totals_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and total per channel text; NULL and empty channels are groups too."""
-    return per_channel_totals(txn_accepted(spark, tables_dir))
+    return per_channel_totals(staged_with_copies(spark, tables_dir))
 
 
 def account_windows(staged: DataFrame, slide: str | None) -> DataFrame:
-    rows = staged.where(F.col("acc_no").isNotNull())
+    rows = once(staged.where(F.col("acc_no").isNotNull()), "acc_no", "_rowtime", "txn_amt")
     return windowed_counts(rows, ["acc_no"], "_rowtime", WINDOW, _amount_measures(), slide)
 
 
 def txn_tumbling_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return account_windows(txn_accepted(spark, tables_dir), None)
+    return account_windows(staged_with_copies(spark, tables_dir), None)
 
 
 def txn_hopping_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return account_windows(txn_accepted(spark, tables_dir), HOP)
+    return account_windows(staged_with_copies(spark, tables_dir), HOP)
 
 
 def account_sessions(staged: DataFrame) -> DataFrame:
@@ -202,14 +231,15 @@ def txn_session_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_channel_totals(staged: DataFrame) -> DataFrame:
     return (
-        staged.groupBy(local_date("_rowtime", UTC7).alias("day"), "channel")
+        once(staged, "_rowtime", "channel", "txn_amt")
+        .groupBy(local_date("_rowtime", UTC7).alias("day"), "channel")
         .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("txn_amt").alias("amount_total"))
     )
 
 
 def accepted_daily_totals_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per local day at UTC+7 and channel: count and total."""
-    return daily_channel_totals(txn_accepted(spark, tables_dir))
+    return daily_channel_totals(staged_with_copies(spark, tables_dir))
 
 
 LATEST_TXN_VALUES = {"txn_id": "latest_txn_id", "txn_type": "latest_txn_type", "txn_amt": "latest_txn_amt", "txn_dt": "latest_txn_dt"}

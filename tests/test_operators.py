@@ -214,3 +214,14 @@ def test_copies_count_once_inside_sessions_as_of_and_scans(spark):
     s_df = spark.createDataFrame(scan_rows + scan_rows[::2], "p int, o long, t timestamp")
     scanned = running_max_before(s_df, "p", "o", "t", "m", rows_per_block=8).collect()
     assert sorted(r.o for r in scanned) == list(range(50))
+
+
+@pytest.mark.parametrize("how", ["inner", "full"])
+def test_interval_join_drops_copies_inside_its_partitioning(spark, how):
+    left, right = _pairs_input(seed=8)
+    l_df = spark.createDataFrame(left + left[::3], "li int, lk string, lt timestamp")
+    r_df = spark.createDataFrame(right + right[::2], "ri int, rk string, rt timestamp")
+    got = interval_join(l_df, r_df, "lk", "rk", "lt", "rt", 30, how, drop_copies=True)
+    rows = [(r.li, r.ri) for r in got.collect()]
+    assert len(rows) == len(set(rows))
+    assert set(rows) == brute_pairs(left, right, how)

@@ -26,24 +26,33 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
-def string_value(v: Column) -> Column:
-    """The value of a parsed JSON document that is a single string, else NULL."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+# Valid JSON whose first non-blank character is '"' is a string, and '{' an object.
+_STRING_START = r'^[ \t\n\r]*"'
+_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
-def object_value(v: Column) -> Column:
-    """A parsed JSON document when it is an object, else NULL."""
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+def string_value(v: Column, text: Column | str) -> Column:
+    """The value of a parsed JSON document that is a single string, else NULL.
+
+    ``v`` is ``parse(text)``; the JSON type is read from the first character
+    of the text, which is cheaper than asking the variant for its schema.
+    """
+    return F.when(v.isNotNull() & _col(text).rlike(_STRING_START), F.try_variant_get(v, "$", "string"))
+
+
+def object_value(v: Column, text: Column | str) -> Column:
+    """A parsed JSON document (``v`` is ``parse(text)``) when it is an object, else NULL."""
+    return F.when(v.isNotNull() & _col(text).rlike(_OBJECT_START), v)
 
 
 def json_string(text: Column | str) -> Column:
     """The value of a JSON text that is a single string, else NULL."""
-    return string_value(parse(text))
+    return string_value(parse(text), text)
 
 
 def json_object(text: Column | str) -> Column:
     """The text parsed as a variant when it is a JSON object, else NULL."""
-    return object_value(parse(text))
+    return object_value(parse(text), text)
 
 
 def json_field_type(obj: Column, name: str) -> Column:

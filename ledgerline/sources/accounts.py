@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.json import json_field, json_number, object_value, parse, string_value
 from ledgerline.functions.time import parse_update_ts
+from ledgerline.operators.filters import keep
 from ledgerline.sources.topics import KEYED_SCHEMA, distinct_records, read_records, record_columns, table_path
 
 ACCOUNT_COLUMNS = ["account_id", "account_name", "account_balance", "account_type", "update_ts", "op"]
@@ -28,19 +29,24 @@ def decode_accounts(records: DataFrame) -> DataFrame:
     ``deleted`` is true exactly for tombstones, whose payload is all NULL.
     """
     parsed = records.select(
+        "msg_key",
+        "msg_value",
         parse("msg_key").alias("_key"),
         parse("msg_value").alias("_value"),
         F.col("msg_value").isNull().alias("deleted"),
         *record_columns(records),
     )
-    decoded = parsed.select(
-        string_value(F.col("_key")).alias("account_id"),
-        object_value(F.col("_value")).alias("_obj"),
-        "deleted",
-        "_rowtime",
-        "_partition",
-        "_offset",
-    ).where(F.col("deleted") | F.col("_obj").isNotNull())
+    decoded = keep(
+        parsed.select(
+            string_value(F.col("_key"), "msg_key").alias("account_id"),
+            object_value(F.col("_value"), "msg_value").alias("_obj"),
+            "deleted",
+            "_rowtime",
+            "_partition",
+            "_offset",
+        ),
+        lambda r: r["deleted"] | r["_obj"].isNotNull(),
+    )
     return decoded.select(
         "account_id",
         json_field(F.col("_obj"), "ACCOUNT_NAME").alias("account_name"),

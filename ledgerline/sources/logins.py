@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.json import json_field, object_value, parse, string_value
+from ledgerline.operators.filters import keep
 from ledgerline.sources.topics import KEYED_SCHEMA, distinct_records, read_records, record_columns, table_path
 
 
@@ -16,16 +17,18 @@ def read_login_records(spark: SparkSession, tables_dir: str, distinct: bool = Tr
 
 def decode_logins(records: DataFrame) -> DataFrame:
     """Logins whose value is a JSON object; other fields are ignored."""
-    parsed = records.select(parse("msg_key").alias("_key"), parse("msg_value").alias("_value"), *record_columns(records))
+    parsed = records.select(
+        "msg_key", "msg_value", parse("msg_key").alias("_key"), parse("msg_value").alias("_value"), *record_columns(records)
+    )
+    decoded = parsed.select(
+        string_value(F.col("_key"), "msg_key").alias("user_id"),
+        object_value(F.col("_value"), "msg_value").alias("_obj"),
+        "_rowtime",
+        "_partition",
+        "_offset",
+    )
     return (
-        parsed.select(
-            string_value(F.col("_key")).alias("user_id"),
-            object_value(F.col("_value")).alias("_obj"),
-            "_rowtime",
-            "_partition",
-            "_offset",
-        )
-        .where(F.col("_obj").isNotNull())
+        keep(decoded, lambda r: r["_obj"].isNotNull())
         .select(
             "user_id",
             json_field(F.col("_obj"), "DEVICE_TYPE").alias("device_type"),

@@ -147,6 +147,10 @@ def as_of_join(
         F.col(table_order).cast("long").alias("_o"),
         F.struct(*[F.col(c) for c in table_columns]).alias("_row"),
     )
+    # Events and table records are each shuffled once, by (key, bucket);
+    # the per-bucket summaries and the bucket window read those shuffles.
+    ev = ev.repartition("_k", "_b")
+    tb = tb.repartition("_k", "_b")
 
     # Last table record per (key, bucket), and the buckets that hold events.
     last_in_bucket = tb.groupBy("_k", "_b").agg(
@@ -174,6 +178,7 @@ def as_of_join(
             "_row",
             "_known",
         )
+        .repartition("_k", "_b")
     )
 
     ev_type = ev.schema["_ev"].dataType

@@ -56,7 +56,7 @@ def running_max_before(
 
     Rows with the same partition and offset are copies of one record: one of
     them is kept, dropped inside the block scan where copies are adjacent."""
-    blocked = offset_blocks(df, partition, offset, rows_per_block)
+    blocked = offset_blocks(df, partition, offset, rows_per_block).repartition(partition, "_blk")
     cols = df.columns
     per_block = blocked.groupBy(partition, "_blk").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,7 +67,7 @@ def running_max_before(
         F.lit(True).alias("_carry"),
         F.lit(None).cast(df.schema[offset].dataType).alias("_ord"),
         F.lit(None).cast(df.select(F.struct(*cols)).schema[0].dataType).alias("_row"),
-    )
+    ).repartition(partition, "_blk")
     rows = blocked.select(
         partition,
         "_blk",
@@ -109,6 +109,7 @@ def previous_value(
     cols = df.columns
     row_type = df.select(F.struct(*cols)).schema[0].dataType
     ordering = F.struct(*[F.col(c) for c in order])
+    df = df.repartition(*keys, block)
     per_block = df.groupBy(*keys, block).agg(F.max_by(F.col(value), ordering).alias("_last"))
     by_block = Window.partitionBy(*keys).orderBy(block)
     carry = (
@@ -127,6 +128,7 @@ def previous_value(
             F.lit(None).cast(row_type).alias("_row"),
             *[F.lit(None).cast(df.schema[c].dataType).alias(f"_o{i}") for i, c in enumerate(order)],
         )
+        .repartition(*keys, block)
     )
     rows = df.select(
         *keys,

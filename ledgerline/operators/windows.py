@@ -104,6 +104,9 @@ def sessionize(
         ident.alias("_id"),
     ).withColumn("_b", F.floor(F.col("_s") / F.lit(width)))
     id_type = rows.schema["_id"].dataType
+    # The rows are shuffled once, by (key, bucket); the per-bucket summary
+    # and the bucket window both read that shuffle.
+    rows = rows.repartition(*keys, "_b")
 
     # 1. Latest end over all earlier buckets of the key.
     per_bucket = rows.groupBy(*keys, "_b").agg(F.max("_e").alias("_bmax"))
@@ -116,7 +119,7 @@ def sessionize(
         *[F.lit(None).cast(df.select(m).schema[0].dataType).alias(n) for n, m in measures.items()],
         F.lit(None).cast(id_type).alias("_id"),
         F.lit(True).alias("_carry"),
-    )
+    ).repartition(*keys, "_b")
 
     # 2. Inside each (key, bucket): session starts and runs.
     both = rows.withColumn("_carry", F.lit(False)).unionByName(carry)

@@ -147,16 +147,16 @@ def as_of_join(
         F.col(table_order).cast("long").alias("_o"),
         F.struct(*[F.col(c) for c in table_columns]).alias("_row"),
     )
-    # Events and table records are each shuffled once, by (key, bucket);
-    # the per-bucket summaries and the bucket window read those shuffles.
-    ev = ev.repartition("_k", "_b")
-    tb = tb.repartition("_k", "_b")
-
-    # Last table record per (key, bucket), and the buckets that hold events.
+    # Last table record per (key, bucket), and the buckets that hold events:
+    # both aggregated before their shuffle, so they move little data.
     last_in_bucket = tb.groupBy("_k", "_b").agg(
         F.max_by("_row", F.struct("_t", "_o")).alias("_row"), F.lit(1).alias("_has")
     )
     event_buckets = ev.groupBy("_k", "_b").agg(F.lit(None).cast(tb.schema["_row"].dataType).alias("_row"), F.lit(0).alias("_has"))
+    # Events and table records are each shuffled once, by (key, bucket), and
+    # the carried records join them in that partitioning.
+    ev = ev.repartition("_k", "_b")
+    tb = tb.repartition("_k", "_b")
     per_key = Window.partitionBy("_k")
     earlier = per_key.orderBy("_b", "_has").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -56,9 +56,10 @@ def running_max_before(
 
     Rows with the same partition and offset are copies of one record: one of
     them is kept, dropped inside the block scan where copies are adjacent."""
-    blocked = offset_blocks(df, partition, offset, rows_per_block).repartition(partition, "_blk")
+    blocked = offset_blocks(df, partition, offset, rows_per_block)
     cols = df.columns
     per_block = blocked.groupBy(partition, "_blk").agg(F.max(value).alias("_bmax"))
+    blocked = blocked.repartition(partition, "_blk")
     earlier = Window.partitionBy(partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(
         partition,
@@ -109,8 +110,8 @@ def previous_value(
     cols = df.columns
     row_type = df.select(F.struct(*cols)).schema[0].dataType
     ordering = F.struct(*[F.col(c) for c in order])
-    df = df.repartition(*keys, block)
     per_block = df.groupBy(*keys, block).agg(F.max_by(F.col(value), ordering).alias("_last"))
+    df = df.repartition(*keys, block)
     by_block = Window.partitionBy(*keys).orderBy(block)
     carry = (
         per_block.select(

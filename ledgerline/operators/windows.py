@@ -104,12 +104,13 @@ def sessionize(
         ident.alias("_id"),
     ).withColumn("_b", F.floor(F.col("_s") / F.lit(width)))
     id_type = rows.schema["_id"].dataType
-    # The rows are shuffled once, by (key, bucket); the per-bucket summary
-    # and the bucket window both read that shuffle.
-    rows = rows.repartition(*keys, "_b")
 
-    # 1. Latest end over all earlier buckets of the key.
+    # 1. Latest end over all earlier buckets of the key.  The summary is
+    # aggregated before its shuffle, so it moves one row per task and bucket.
     per_bucket = rows.groupBy(*keys, "_b").agg(F.max("_e").alias("_bmax"))
+    # The rows themselves are shuffled once, by (key, bucket); the carried
+    # rows join them in the same partitioning, so the union needs no shuffle.
+    rows = rows.repartition(*keys, "_b")
     by_key = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
         *keys,

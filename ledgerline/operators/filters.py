@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep(df: DataFrame, predicate: Callable[[Column], Column]) -> DataFrame:
+def keep(df: DataFrame, predicate: Callable[[Column], Column], carry: list[str] = ()) -> DataFrame:
     """Rows of ``df`` for which ``predicate(row)`` holds, computing each column once.
 
-    ``predicate`` receives the row as a struct column, e.g.
-    ``lambda r: r["user_id"].isNotNull()``.
+    ``predicate`` receives the other columns as a struct, e.g.
+    ``lambda r: r["user_id"].isNotNull()``.  Columns named in ``carry`` pass
+    beside the generator: later filters on them (record time, partition)
+    still reach the scan.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return df.select(F.inline(F.filter(F.array(row), predicate)))
+    inner = [c for c in df.columns if c not in carry]
+    row = F.struct(*[F.col(c) for c in inner])
+    kept = df.select(*carry, F.inline(F.filter(F.array(row), predicate)))
+    return kept.select(*df.columns)

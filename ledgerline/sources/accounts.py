@@ -46,6 +46,7 @@ def decode_accounts(records: DataFrame) -> DataFrame:
             "_offset",
         ),
         lambda r: r["deleted"] | r["_obj"].isNotNull(),
+        carry=["_rowtime", "_partition", "_offset"],
     )
     return decoded.select(
         "account_id",

@@ -28,7 +28,7 @@ def decode_logins(records: DataFrame) -> DataFrame:
         "_offset",
     )
     return (
-        keep(decoded, lambda r: r["_obj"].isNotNull())
+        keep(decoded, lambda r: r["_obj"].isNotNull(), carry=["_rowtime", "_partition", "_offset"])
         .select(
             "user_id",
             json_field(F.col("_obj"), "DEVICE_TYPE").alias("device_type"),

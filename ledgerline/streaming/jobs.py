@@ -61,10 +61,11 @@ def _run(query: StreamingQuery) -> None:
 def start_transaction_staging(
     spark: SparkSession, txn_folder: str, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """One query reading raw transactions once and writing three streams.
+    """One query reading raw transactions once and writing four streams.
 
-    ``out_dir/stage`` gets accepted rows and ``out_dir/reject`` Mobile rows,
-    both as JSON records with their record columns; ``out_dir/errors`` gets
+    ``out_dir/raw`` gets the distinct raw records with their record columns,
+    ``out_dir/stage`` accepted rows and ``out_dir/reject`` Mobile rows, both
+    as JSON records with their record columns, and ``out_dir/errors``
     record-level failures.  Each micro-batch overwrites its own batch-id
     folder in each output, so a retried batch is harmless.
     """
@@ -72,7 +73,9 @@ def start_transaction_staging(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        parsed = parse_transactions(decode_txn_records(batch))
+        decoded = decode_txn_records(batch)
+        decoded.write.mode("overwrite").parquet(f"{out_dir}/raw/{BATCH}={batch_id}")
+        parsed = parse_transactions(decoded)
         staged = stage(parsed)
         stage_fields = {c.upper(): F.col(c) for c in ["raw_fields"] + TXN_FIELDS}
         staged.select("_partition", "_offset", "_rowtime", json_value(stage_fields).alias("msg_value")).write.mode(

@@ -173,3 +173,20 @@ def test_streamed_tables_fold_to_the_batch_tables(spark):
     ]:
         want = job(spark, data_dir(SMALL))
         assert _rows(jobs.joined_view(folded, how), want.columns) == _rows(want, want.columns), how
+
+
+def test_latest_table_is_written_in_three_partition_folders(spark):
+    import os
+
+    root = _fresh(spark, "partitioned")
+    table = transactions.latest_txn_partitioned(spark, data_dir(SMALL))
+    transactions.write_partitioned(table, root)
+    folders = sorted(f for f in os.listdir(root) if f.startswith("out_partition="))
+    assert folders == ["out_partition=0", "out_partition=1", "out_partition=2"]
+    back = spark.read.parquet(root)
+    assert _rows(back, table.columns) == _rows(table, table.columns)
+    # The partition depends on the account number alone: recomputing it on
+    # another table version gives the same folder for every key.
+    again = transactions.latest_txn_partitioned(spark, data_dir("sf0.01")).select("acc_no", "out_partition")
+    merged = again.join(table.select("acc_no", F.col("out_partition").alias("first")), "acc_no")
+    assert merged.where(F.col("out_partition") != F.col("first")).count() == 0

@@ -99,6 +99,7 @@ def previous_value(
     value: str,
     out: str,
     block: str,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key by ``order``,
     and ``<out>_exists``: whether there is a previous row at all.
@@ -106,6 +107,8 @@ def previous_value(
     ``block`` must never decrease along ``order`` (an offset block, say).
     The previous row is found inside the block, or carried in from the last
     row of the key's latest earlier block through a per-block summary.
+    With ``drop_copies``, rows equal in ``order`` are copies of one record
+    and come out once; they are dropped inside the ordered block window.
     """
     cols = df.columns
     row_type = df.select(F.struct(*cols)).schema[0].dataType
@@ -142,6 +145,10 @@ def previous_value(
     in_block = Window.partitionBy(*keys, block).orderBy(
         F.col("_carry").desc(), *[F.col(f"_o{i}") for i in range(len(order))]
     )
+    copy = F.lit(False)
+    if drop_copies:
+        same = [F.lag(f"_o{i}").over(in_block) == F.col(f"_o{i}") for i in range(len(order))]
+        copy = F.coalesce(_all(same), F.lit(False))
     return (
         rows.unionByName(carry)
         .select(
@@ -149,7 +156,15 @@ def previous_value(
             "_row",
             F.lag("_v").over(in_block).alias(out),
             F.lag(F.lit(True)).over(in_block).isNotNull().alias(f"{out}_exists"),
+            copy.alias("_copy"),
         )
-        .where(~F.col("_carry"))
+        .where(~F.col("_carry") & ~F.col("_copy"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in cols], out, f"{out}_exists")
     )
+
+
+def _all(conditions: list):
+    result = conditions[0]
+    for c in conditions[1:]:
+        result = result & c
+    return result

@@ -108,7 +108,8 @@ def changes_feed(changes: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> Da
     """Every change of a key's current row, in log order.
 
     A delete of a key whose previous record is missing or itself a delete
-    changes nothing and is not emitted.
+    changes nothing and is not emitted.  Copies of a record may be present
+    in ``changes``; they come out once.
     """
     keyed = changes.where(F.col("account_id").isNotNull())
     # Offset blocks (global range) never decrease along (_offset, _partition).
@@ -118,7 +119,7 @@ def changes_feed(changes: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> Da
     blocks = max(1, -(-stats["n"] // rows_per_block))
     width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // blocks))
     blocked = keyed.withColumn("_blk", F.floor((F.col("_offset") - F.lit(stats["lo"])) / F.lit(width)))
-    with_prev = previous_value(blocked, ["account_id"], LOG_ORDER, "deleted", "_prev_deleted", "_blk")
+    with_prev = previous_value(blocked, ["account_id"], LOG_ORDER, "deleted", "_prev_deleted", "_blk", drop_copies=True)
     live_before = F.col("_prev_deleted_exists") & ~F.col("_prev_deleted")
     return with_prev.where(~F.col("deleted") | live_before).select(
         *SNAPSHOT_COLUMNS, "deleted", "_rowtime", "_partition", "_offset"
@@ -126,7 +127,7 @@ def changes_feed(changes: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> Da
 
 
 def account_changes_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes_feed(account_changes_decode(spark, tables_dir))
+    return changes_feed(_changes_for_folds(spark, tables_dir))
 
 
 # Account looked up by account_pull_by_key.

@@ -225,3 +225,11 @@ def test_interval_join_drops_copies_inside_its_partitioning(spark, how):
     rows = [(r.li, r.ri) for r in got.collect()]
     assert len(rows) == len(set(rows))
     assert set(rows) == brute_pairs(left, right, how)
+
+
+def test_previous_value_drops_copies(spark):
+    rows = [("k", o, o % 3 == 0) for o in range(40)]
+    df = spark.createDataFrame(rows + rows[::4], "k string, o long, d boolean").withColumn("blk", F.floor(F.col("o") / 7))
+    got = previous_value(df, ["k"], ["o"], "d", "prev", "blk", drop_copies=True).collect()
+    assert sorted(r.o for r in got) == list(range(40))
+    assert all(r.prev == ((r.o - 1) % 3 == 0) for r in got if r.o > 0)

@@ -190,3 +190,21 @@ def test_latest_table_is_written_in_three_partition_folders(spark):
     again = transactions.latest_txn_partitioned(spark, data_dir("sf0.01")).select("acc_no", "out_partition")
     merged = again.join(table.select("acc_no", F.col("out_partition").alias("first")), "acc_no")
     assert merged.where(F.col("out_partition") != F.col("first")).count() == 0
+
+
+def test_streamed_decoding_reports_the_same_failures_as_batch(spark):
+    from ledgerline.plans import quality
+
+    root = _fresh(spark, "decoding")
+    acc = land_topic(spark, data_dir("odd"), "account_cdc", KEYED_SCHEMA, f"{root}/in", 3)
+    log = land_topic(spark, data_dir("odd"), "login_events", KEYED_SCHEMA, f"{root}/in", 3)
+    jobs._run(jobs.start_decoding(spark, acc, "account_cdc", f"{root}/accounts", f"{root}/ck1"))
+    jobs._run(jobs.start_decoding(spark, log, "login_events", f"{root}/logins", f"{root}/ck2"))
+    decoded = spark.read.parquet(f"{root}/accounts/decoded").drop("_batch_id")
+    expected = accounts.account_changes_decode(spark, data_dir("odd"))
+    cols = ["_partition", "_offset", "account_id", "deleted"]
+    assert _rows(decoded, cols) == _rows(expected, cols)
+    errors = spark.read.parquet(f"{root}/accounts/errors").unionByName(spark.read.parquet(f"{root}/logins/errors"))
+    batch_errors = quality.processing_errors(spark, data_dir("odd")).where(F.col("source") != "txn_raw")
+    cols = ["source", "_partition", "_offset", "field"]
+    assert _rows(errors, cols) == _rows(batch_errors, cols)

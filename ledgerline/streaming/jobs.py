@@ -423,3 +423,60 @@ def start_latest_beside_account(
     changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA))
     staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA))))
     return start_changelog(latest_beside_account_updates(staged, changes), out_dir, checkpoint, available_now)
+
+
+# Reading from "latest" -------------------------------------------------------
+
+
+def latest_positions(spark: SparkSession, folder: str, schema, store: str) -> DataFrame:
+    """Per topic partition, the first offset a reader started now should take.
+
+    Computed once, at first start, as one past the newest offset already in
+    the folder, and stored at ``store``; later starts read the stored
+    positions, so a restart continues from saved progress instead of
+    skipping to the new end.  One row per topic partition.
+    """
+    from ledgerline.session import path_exists
+
+    if not path_exists(spark, f"{store}/_SUCCESS"):
+        existing = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+        existing.groupBy("rec_partition").agg((F.max("rec_offset") + 1).alias("start_offset")).write.mode(
+            "overwrite"
+        ).parquet(store)
+    return spark.read.parquet(store)
+
+
+def _after(stream: DataFrame, starts: DataFrame) -> DataFrame:
+    # A partition absent at first start began empty: all its records are new.
+    joined = stream.join(F.broadcast(starts), "rec_partition", "left")
+    return joined.where(F.col("start_offset").isNull() | (F.col("rec_offset") >= F.col("start_offset"))).drop(
+        "start_offset"
+    )
+
+
+def start_pairing_from_latest(
+    spark: SparkSession,
+    acc_folder: str,
+    txn_folder: str,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """The 30 s pairing over records that arrive after the first start."""
+    from ledgerline.plans.enrichment import pair
+
+    acc_starts = latest_positions(spark, acc_folder, KEYED_SCHEMA, f"{checkpoint}_positions/account_cdc")
+    txn_starts = latest_positions(spark, txn_folder, RAW_SCHEMA, f"{checkpoint}_positions/txn_raw")
+    acc = _after(stream_records(spark, acc_folder, KEYED_SCHEMA, 1), acc_starts)
+    txn = _after(stream_records(spark, txn_folder, RAW_SCHEMA, 1), txn_starts)
+    changes = decode_accounts(distinct_records(acc, LATE_BOUND))
+    staged = stage(parse_transactions(decode_txn_records(distinct_records(txn, LATE_BOUND))))
+    pairs = pair(changes, staged)
+    writer = (
+        pairs.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

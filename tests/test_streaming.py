@@ -208,3 +208,29 @@ def test_streamed_decoding_reports_the_same_failures_as_batch(spark):
     batch_errors = quality.processing_errors(spark, data_dir("odd")).where(F.col("source") != "txn_raw")
     cols = ["source", "_partition", "_offset", "field"]
     assert _rows(errors, cols) == _rows(batch_errors, cols)
+
+
+def test_pairing_from_latest_skips_existing_records_and_keeps_its_start(spark):
+    from ledgerline.plans.enrichment import pair
+    from ledgerline.sources.accounts import decode_accounts
+    from ledgerline.sources.transactions import decode_txn_records, parse_transactions
+    from ledgerline.plans.transactions import stage
+
+    root = _fresh(spark, "latest")
+    parts = {}
+    for name, schema in (("account_cdc", KEYED_SCHEMA), ("txn_raw", RAW_SCHEMA)):
+        records = read_records(spark, table_path(data_dir("sf0.01"), name), schema)
+        parts[name] = offset_blocks(records, "rec_partition", "rec_offset", 1, blocks_per_partition=3)
+        land_in_arrival_order(parts[name].where(F.col("_blk") == 0).drop("_blk"), f"{root}/{name}/a", 1)
+    acc, txn = f"{root}/account_cdc", f"{root}/txn_raw"
+    jobs._run(jobs.start_pairing_from_latest(spark, acc, txn, f"{root}/out", f"{root}/ckpt"))
+    assert spark.read.parquet(f"{root}/out").count() == 0
+    for name in parts:
+        land_in_arrival_order(parts[name].where(F.col("_blk") >= 1).drop("_blk"), f"{root}/{name}/b", 2)
+    jobs._run(jobs.start_pairing_from_latest(spark, acc, txn, f"{root}/out", f"{root}/ckpt"))
+    got = spark.read.parquet(f"{root}/out")
+    later = {n: p.where(F.col("_blk") >= 1).drop("_blk").distinct() for n, p in parts.items()}
+    expected = pair(decode_accounts(later["account_cdc"]), stage(parse_transactions(decode_txn_records(later["txn_raw"]))))
+    cols = ["acc_partition", "acc_offset", "txn_partition", "txn_offset"]
+    assert got.count() > 0
+    assert _rows(got, cols) == _rows(expected, cols)

@@ -45,3 +45,8 @@ def parse_update_ts(obj: Column, name: str = "UPDATE_TS") -> Column:
     as_text = F.try_to_timestamp(text, F.lit(ISO_MILLIS))
     as_millis = F.timestamp_millis(F.try_variant_get(obj, "$['" + name + "']", "bigint"))
     return F.when(kind == "STRING", as_text).when(is_json_number(obj, name), as_millis)
+
+
+def parse_timestamp(text: Column | str) -> Column:
+    """ISO-like text written into a timestamp column; NULL when unreadable."""
+    return F.try_to_timestamp(_col(text))

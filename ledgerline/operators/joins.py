@@ -242,3 +242,46 @@ def table_join(
         raise ValueError(f"join type must be one of {JOIN_TYPES}")
     joined = left.join(right, F.col(left_key) == F.col(right_key), how)
     return joined.withColumn("_key", F.coalesce(F.col(left_key), F.col(right_key)))
+
+
+JOIN_KINDS = ("stream_stream", "stream_table", "table_table")
+
+
+def join(
+    left: DataFrame,
+    right: DataFrame,
+    kind: str,
+    how: str,
+    left_key: str,
+    right_key: str,
+    within_seconds: float | None = None,
+    times: tuple[str, str] | None = None,
+    table_order: str | None = None,
+    table_columns: list[str] | None = None,
+) -> DataFrame:
+    """One entry point for the three join kinds, rejecting the ones that have
+    no meaning.
+
+    * ``stream_stream`` needs ``within_seconds`` and ``times``; any join type.
+    * ``stream_table`` is an as-of lookup: ``left`` or ``inner`` only, no
+      time bound; ``table_order`` and ``table_columns`` describe the table.
+    * ``table_table`` joins current rows: any join type, no time bound.
+    """
+    if kind not in JOIN_KINDS:
+        raise ValueError(f"join kind must be one of {JOIN_KINDS}")
+    if how not in JOIN_TYPES:
+        raise ValueError(f"join type must be one of {JOIN_TYPES}")
+    if kind == "stream_stream":
+        if within_seconds is None or times is None:
+            raise ValueError("a stream-stream join needs a time bound")
+        return interval_join(left, right, left_key, right_key, times[0], times[1], within_seconds, how)
+    if within_seconds is not None:
+        raise ValueError(f"a {kind.replace('_', '-')} join takes no time bound")
+    if kind == "stream_table":
+        if how not in ("left", "inner"):
+            raise ValueError("a stream-table join is a left or inner lookup")
+        if times is None or table_order is None or table_columns is None:
+            raise ValueError("a stream-table join needs times, the table order and its columns")
+        matched = as_of_join(left, right, left_key, right_key, times[0], times[1], table_order, table_columns)
+        return matched.where(F.col("_match").isNotNull()) if how == "inner" else matched
+    return table_join(left, right, left_key, right_key, how)

@@ -108,3 +108,46 @@ def read_from(records: DataFrame, start: str) -> DataFrame:
         .where(F.col("rec_offset") >= F.col("start_offset"))
         .drop("start_offset")
     )
+
+
+def append_records(
+    spark: SparkSession,
+    rows: DataFrame,
+    folder: str,
+    schema: StructType,
+    partitions: int,
+    key: str | None = None,
+    order: str = "rec_ts",
+) -> DataFrame:
+    """Append rows to a stored topic as new records, and return them.
+
+    Rows carry the message columns and ``rec_ts``.  A keyed row goes to the
+    partition its key hashes to, so all records of a key share a partition;
+    unkeyed rows are spread by a hash of the whole row.  Offsets continue
+    after the newest stored offset of each partition, in ``order`` within the
+    appended rows; identical rows are all appended.  The numbering window
+    covers only the rows being appended.
+    """
+    from pyspark.sql import Window
+
+    from ledgerline.sources.encoders import partition_for
+
+    target = partition_for(F.col(key), partitions) if key else F.pmod(F.xxhash64(*rows.columns), F.lit(partitions)).cast("int")
+    placed = rows.withColumn("rec_partition", target)
+    from ledgerline.session import path_exists
+
+    if path_exists(spark, folder):
+        stored = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+        last = stored.groupBy("rec_partition").agg(F.max("rec_offset").alias("_last"))
+    else:
+        last = spark.createDataFrame([], "rec_partition int, _last bigint")
+    numbered = placed.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("rec_partition").orderBy(F.col(order), *[F.col(c) for c in rows.columns]))
+    )
+    records = (
+        numbered.join(F.broadcast(last), "rec_partition", "left")
+        .withColumn("rec_offset", F.coalesce(F.col("_last"), F.lit(-1)) + F.col("_n"))
+        .select(*[f.name for f in schema.fields])
+    )
+    records.write.mode("append").parquet(folder)
+    return records

@@ -146,3 +146,18 @@ def test_late_record_report(spark, tmp_tables):
     d = write_tables(spark, tmp_tables, txn=rows)
     late = [(r.source, r._partition, r._offset, r.lateness_ms) for r in quality.late_record_report(spark, d).collect()]
     assert late == [("txn_raw", 0, 3, 70_000)]
+
+
+def test_appended_records_continue_offsets_per_partition(spark, tmp_path):
+    from ledgerline.sources.topics import KEYED_SCHEMA, append_records
+
+    folder = str(tmp_path / "topic")
+    first = spark.createDataFrame([(at(0), key("A"), "{}"), (at(1), key("B"), "{}")], "rec_ts timestamp, msg_key string, msg_value string")
+    append_records(spark, first, folder, KEYED_SCHEMA, 3, key="msg_key")
+    # The same message again is a new record (a producer retry), not a copy.
+    again = spark.createDataFrame([(at(2), key("A"), "{}"), (at(2), key("A"), "{}")], "rec_ts timestamp, msg_key string, msg_value string")
+    append_records(spark, again, folder, KEYED_SCHEMA, 3, key="msg_key")
+    stored = spark.read.parquet(folder).collect()
+    a = sorted((r.rec_partition, r.rec_offset) for r in stored if r.msg_key == key("A"))
+    assert len(a) == 3 and len({p for p, _ in a}) == 1
+    assert [o for _, o in a] == sorted(o for _, o in a) and len({o for _, o in a}) == 3

@@ -69,3 +69,10 @@ def test_formatting_in_utc_and_at_utc_plus_7(spark):
 def test_json_key_round_trips(spark):
     got = _one(spark, ["ACC1", 'a"b', None], "s string", json_key(F.col("s")))
     assert got == ['"ACC1"', '"a\\"b"', None]
+
+
+def test_parse_timestamp_reads_iso_text(spark):
+    from ledgerline.functions.time import parse_timestamp
+
+    got = _one(spark, ["2024-02-09T10:00:00.000", "2024-02-09 10:00:05", "later"], "s string", parse_timestamp("s"))
+    assert got == [dt.datetime(2024, 2, 9, 10, 0), dt.datetime(2024, 2, 9, 10, 0, 5), None]

@@ -233,3 +233,20 @@ def test_previous_value_drops_copies(spark):
     got = previous_value(df, ["k"], ["o"], "d", "prev", "blk", drop_copies=True).collect()
     assert sorted(r.o for r in got) == list(range(40))
     assert all(r.prev == ((r.o - 1) % 3 == 0) for r in got if r.o > 0)
+
+
+def test_join_entry_point_rejects_meaningless_joins(spark):
+    from ledgerline.operators.joins import join
+
+    s = spark.createDataFrame([(1, "a", _ts(0))], "i int, k string, t timestamp")
+    t = spark.createDataFrame([("a", _ts(0), 1, "x")], "tk string, tt timestamp, o long, p string")
+    with pytest.raises(ValueError):
+        join(s, s.toDF("j", "k2", "t2"), "stream_stream", "inner", "k", "k2")
+    with pytest.raises(ValueError):
+        join(s, t, "stream_table", "right", "k", "tk", times=("t", "tt"), table_order="o", table_columns=["p"])
+    with pytest.raises(ValueError):
+        join(s, t, "table_table", "left", "k", "tk", within_seconds=30)
+    got = join(s, t, "stream_table", "inner", "k", "tk", times=("t", "tt"), table_order="o", table_columns=["p"]).collect()
+    assert [(r.i, r["_match"]["p"]) for r in got] == [(1, "x")]
+    pairs = join(s, s.toDF("j", "k2", "t2"), "stream_stream", "inner", "k", "k2", within_seconds=30, times=("t", "t2"))
+    assert pairs.count() == 1

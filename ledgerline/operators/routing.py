@@ -3,7 +3,7 @@
 The accept and reject rules are independent, not an if/else: an ordinary
 id sent from Mobile satisfies both, a restricted id from Mobile only the
 reject rule, and a row whose channel is NULL can satisfy neither.  Both
-use SQL three-valued logic, and ``where`` drops a NULL verdict.
+use SQL three-valued logic, and ``where`` drops a row whose rule is NULL.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The workshop's scripted scenarios, with explicit record times."""
+"""Scripted banking scenarios (routing, pairing, enrichment, latest values, login windows), with explicit record times."""
 
 import datetime as dt
 

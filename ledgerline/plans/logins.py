@@ -9,6 +9,8 @@ retries at other offsets included.  Window labels ``start_time`` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,19 +190,33 @@ def merge_sessions(stored: DataFrame | None, new_logins: DataFrame) -> DataFrame
 def logins_session_incremental(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, first_day: str = FIRST_DAY, days: int = DAYS
 ) -> DataFrame:
-    """Sessions maintained over daily increments; a rerun resumes after the
-    last stored day."""
+    """Sessions maintained over daily increments of record time.
+
+    After each day the stored table is split in two: sessions that ended
+    more than one gap before the next day can never change again and are
+    written once to ``day=<n>/closed``; the rest, the open frontier, goes to
+    ``day=<n>/open`` and is the only stored part the next increment reads.
+    Each day therefore re-sessionizes one day of logins plus a few open
+    sessions, not all history.  The table after day n is every closed part
+    up to n plus the open part of n.  A rerun with the same ``state_dir``
+    resumes after the last completed day (the open part is written last).
+    """
     rows = _keyed_with_copies(spark, tables_dir)
     root = state_dir or new_run_dir(spark, "login_sessions_incremental")
     cal = day_increments(first_day, days)
-    previous = None
+    gap = F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")
     for i in range(days):
         path = f"{root}/day={i}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            stored = spark.read.parquet(previous) if previous else None
-            write_table(merge_sessions(stored, rows.where(increment_filter("_rowtime", cal, i))), path)
-        previous = path
-    return window_labels(spark.read.parquet(previous), UTC7).select(*COUNT_COLUMNS)
+        if path_exists(spark, f"{path}/open/_SUCCESS"):
+            continue
+        frontier = spark.read.parquet(f"{root}/day={i - 1}/open") if i > 0 else None
+        merged = merge_sessions(frontier, rows.where(increment_filter("_rowtime", cal, i)))
+        next_day = cal[i] + dt.timedelta(days=1)
+        final = F.col("window_end") < F.lit(next_day).cast("timestamp") - gap
+        write_table(merged.where(final), f"{path}/closed")
+        write_table(merged.where(~final), f"{path}/open")
+    parts = [f"{root}/day={i}/closed" for i in range(days)] + [f"{root}/day={days - 1}/open"]
+    return window_labels(spark.read.parquet(*parts), UTC7).select(*COUNT_COLUMNS)
 
 
 # Reference SQL (DuckDB) stating what each job returns; see plans.sql_parts.

@@ -16,19 +16,27 @@ from ledgerline.sources.encoders import partition_for
 KEY_BUCKET = "_key_bucket"
 
 
-def store_keyed(df: DataFrame, path: str, key: str, buckets: int = 16) -> None:
-    """Write a table bucketed by ``key`` (one folder per bucket)."""
+BUCKETS = 64
+
+
+def store_keyed(df: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> None:
+    """Write a table bucketed by ``key`` (one folder per bucket).
+
+    Rows are range-partitioned on (bucket, key): the number of writing tasks
+    follows the data size, each task writes into one or two bucket folders,
+    and its files are sorted by key, so row-group statistics narrow a lookup.
+    """
     (
         df.withColumn(KEY_BUCKET, partition_for(F.col(key), buckets))
-        .repartition(KEY_BUCKET)
-        .sortWithinPartitions(key)
+        .repartitionByRange(KEY_BUCKET, key)
+        .sortWithinPartitions(KEY_BUCKET, key)
         .write.mode("overwrite")
         .partitionBy(KEY_BUCKET)
         .parquet(path)
     )
 
 
-def pull_by_key(spark: SparkSession, path: str, key: str, value: str, buckets: int = 16) -> DataFrame:
+def pull_by_key(spark: SparkSession, path: str, key: str, value: str, buckets: int = BUCKETS) -> DataFrame:
     """Rows of a stored table for one key value, read from its bucket only."""
     bucket = partition_for(F.lit(value), buckets)
     return (

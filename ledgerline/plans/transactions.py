@@ -268,8 +268,17 @@ def latest_txn_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_partitioned(table: DataFrame, path: str) -> None:
-    """One folder per output partition (``out_partition=0`` to ``2``)."""
-    table.repartition("out_partition").write.mode("overwrite").partitionBy("out_partition").parquet(path)
+    """One folder per output partition (``out_partition=0`` to ``2``).
+
+    Range partitioning on (partition, account) keeps many writers busy while
+    each writes into one or two folders.
+    """
+    (
+        table.repartitionByRange("out_partition", "acc_no")
+        .write.mode("overwrite")
+        .partitionBy("out_partition")
+        .parquet(path)
+    )
 
 
 # Reference SQL (DuckDB) stating what each job returns; see plans.sql_parts.

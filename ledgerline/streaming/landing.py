@@ -28,7 +28,7 @@ def land_in_arrival_order(records: DataFrame, out_dir: str, chunks: int) -> list
     for i in range(chunks):
         path = f"{out_dir}/chunk={i:05d}"
         part = blocked.where(F.col("_blk") == i) if i < chunks - 1 else blocked.where(F.col("_blk") >= i)
-        part.drop("_blk").coalesce(1).write.mode("overwrite").parquet(path)
+        part.drop("_blk").write.mode("overwrite").parquet(path)
         written.append(path)
     return written
 

@@ -234,3 +234,21 @@ def test_pairing_from_latest_skips_existing_records_and_keeps_its_start(spark):
     cols = ["acc_partition", "acc_offset", "txn_partition", "txn_offset"]
     assert got.count() > 0
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_session_increments_store_the_table_after_each_day(spark):
+    from ledgerline.plans.accounts import day_increments
+    from ledgerline.sources.logins import keyed_logins
+
+    state = _fresh(spark, "session-days")
+    final = logins.logins_session_incremental(spark, data_dir(SMALL), state_dir=state)
+    cols = ["user_id", "window_start", "window_end", "login_count"]
+    cal = day_increments(logins.FIRST_DAY, logins.DAYS)
+    day = 3
+    stored = spark.read.parquet(*[f"{state}/day={i}/closed" for i in range(day + 1)], f"{state}/day={day}/open")
+    applied = keyed_logins(spark, data_dir(SMALL)).where(F.to_date("_rowtime") <= F.lit(cal[day]))
+    expected = logins.login_sessions(applied)
+    assert _rows(stored, cols) == _rows(expected, cols)
+    # A rerun with the same state resumes after the last stored day.
+    again = logins.logins_session_incremental(spark, data_dir(SMALL), state_dir=state)
+    assert _rows(again, cols) == _rows(final, cols)

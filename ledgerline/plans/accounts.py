@@ -9,14 +9,13 @@ account.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.changelog import latest_row, latest_values, merge_state, snapshot, state_with_tombstones
+from ledgerline.operators.changelog import latest_values, merge_state, snapshot, state_with_tombstones
 from ledgerline.operators.scans import previous_value
 from ledgerline.plans.sql_parts import ACCOUNT_CHANGES, ACCOUNT_TABLE, with_parts
+from ledgerline.plans.increments import DAYS, FIRST_DAY, day_increments, increment_filter
 from ledgerline.plans.store import pull_by_key, store_keyed, write_table
 from ledgerline.session import ensure_utc, new_run_dir, path_exists
 from ledgerline.sources.accounts import account_changes
@@ -169,27 +168,6 @@ def account_snapshot_upsert(spark: SparkSession, tables_dir: str, split: str = U
     return live_rows(spark.read.parquet(f"{root}/v1"))
 
 
-def day_increments(first_day: str, days: int) -> list[dt.date]:
-    start = dt.date.fromisoformat(first_day)
-    return [start + dt.timedelta(days=i) for i in range(days)]
-
-
-def increment_filter(col: str, days: list[dt.date], i: int):
-    """Rows of increment ``i``: the UTC day ``days[i]``; rows before the first
-    day join the first increment and rows after the last join the last."""
-    day = F.to_date(F.col(col))
-    cond = F.lit(True)
-    if i > 0:
-        cond = cond & (day >= F.lit(days[i]))
-    if i < len(days) - 1:
-        cond = cond & (day <= F.lit(days[i]))
-    return cond
-
-
-FIRST_DAY = "2024-03-04"
-DAYS = 7
-
-
 def account_snapshot_incremental(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, first_day: str = FIRST_DAY, days: int = DAYS
 ) -> DataFrame:

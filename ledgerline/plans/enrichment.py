@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import as_of_join, interval_join, table_join
-from ledgerline.plans.accounts import account_changes_decode, account_table
+from ledgerline.plans.accounts import account_table
 from ledgerline.sources.accounts import account_changes
 from ledgerline.plans.sql_parts import ACCOUNT_CHANGES, ACCOUNT_TABLE, LATEST_TXN, TXN_PARSED, with_parts
 from ledgerline.plans.transactions import latest_per_account, stage, staged_with_copies

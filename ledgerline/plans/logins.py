@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import local_date
 from ledgerline.operators.windows import UTC7, sessionize, window_labels, windowed_counts
-from ledgerline.plans.accounts import day_increments, increment_filter
+from ledgerline.plans.increments import DAYS, FIRST_DAY, day_increments, increment_filter
 from ledgerline.plans.sql_parts import LOGINS, hms_utc7, local_day_utc7, ts_ms, with_parts
 from ledgerline.plans.store import pull_by_key, store_keyed, write_table
 from ledgerline.session import ensure_utc, new_run_dir, path_exists
@@ -147,10 +147,6 @@ def login_session_pull_by_user(spark: SparkSession, tables_dir: str, user_id: st
     return _pull(spark, logins_session(spark, tables_dir), "logins_session", user_id)
 
 
-FIRST_DAY = "2024-03-04"
-DAYS = 7
-
-
 def merge_sessions(stored: DataFrame | None, new_logins: DataFrame) -> DataFrame:
     """Fold new logins into stored sessions.
 

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import mask_keep_left
 from ledgerline.functions.time import format_timestamp, local_date
-from ledgerline.operators.changelog import latest_row, latest_values
+from ledgerline.operators.changelog import fold_latest_values, latest_row, latest_values, latest_values_with_order
 from ledgerline.operators.routing import accept_rule, fan_out, reject_rule
 from ledgerline.operators.windows import UTC7, sessionize, windowed_counts
 from ledgerline.plans.sql_parts import LATEST_TXN, TXN_PARSED, local_day_utc7, ts_ms, with_parts
-from ledgerline.session import ensure_utc
+from ledgerline.plans.increments import DAYS, FIRST_DAY, day_increments, increment_filter
+from ledgerline.plans.store import write_table
+from ledgerline.session import ensure_utc, new_run_dir, path_exists
 from ledgerline.sources.encoders import json_value, partition_for
 from ledgerline.sources.transactions import TXN_FIELDS, read_txn_records, transactions
 
@@ -402,8 +404,6 @@ LATEST_TXN_PER_ACCOUNT_SQL = with_parts(
 )
 
 
-FIRST_DAY = "2024-03-04"
-DAYS = 7
 LATEST_ORDERED = ["txn_id", "txn_type", "txn_amt", "txn_dt"]
 
 
@@ -417,11 +417,6 @@ def latest_txn_incremental(
     came from, so a later increment replaces a value only with a later one.
     A rerun with the same ``state_dir`` resumes after the last stored day.
     """
-    from ledgerline.operators.changelog import fold_latest_values, latest_values_with_order
-    from ledgerline.plans.accounts import day_increments, increment_filter
-    from ledgerline.plans.store import write_table
-    from ledgerline.session import new_run_dir, path_exists
-
     staged = staged_with_copies(spark, tables_dir).where(F.col("acc_no").isNotNull())
     root = state_dir or new_run_dir(spark, "latest_txn_incremental")
     cal = day_increments(first_day, days)

@@ -9,10 +9,13 @@ A producer retry is a *new* record at a new offset and is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from ledgerline.session import path_exists
+from ledgerline.sources.encoders import partition_for
+
 _RECORD = [
     StructField("rec_partition", IntegerType(), False),
     StructField("rec_offset", LongType(), False),
@@ -128,14 +131,8 @@ def append_records(
     appended rows; identical rows are all appended.  The numbering window
     covers only the rows being appended.
     """
-    from pyspark.sql import Window
-
-    from ledgerline.sources.encoders import partition_for
-
     target = partition_for(F.col(key), partitions) if key else F.pmod(F.xxhash64(*rows.columns), F.lit(partitions)).cast("int")
     placed = rows.withColumn("rec_partition", target)
-    from ledgerline.session import path_exists
-
     if path_exists(spark, folder):
         stored = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
         last = stored.groupBy("rec_partition").agg(F.max("rec_offset").alias("_last"))

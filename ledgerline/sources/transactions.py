@@ -9,7 +9,6 @@ decimal number.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.functions.text import field_at, parse_plain_decimal, split_literal
 from ledgerline.sources.topics import RAW_SCHEMA, distinct_records, read_records, record_columns, table_path

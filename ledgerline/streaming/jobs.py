@@ -20,7 +20,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline.operators.windows import UTC7, window_labels
 from ledgerline.plans.transactions import LATEST_TXN_VALUES, RECORD_ORDER, reject, stage
-from ledgerline.session import ensure_utc, new_run_dir, ship_package
+from ledgerline.plans.accounts import LOG_ORDER, PAYLOAD
+from ledgerline.plans.enrichment import pair
+from ledgerline.session import ensure_utc, new_run_dir, path_exists, ship_package
 from ledgerline.sources.accounts import decode_accounts
 from ledgerline.sources.errors import account_errors, login_errors, transaction_errors
 from ledgerline.sources.logins import decode_logins
@@ -324,8 +326,6 @@ def start_pairing(
     band has passed.  The join key includes a time bucket, which spreads a
     hot account over many state-store partitions.
     """
-    from ledgerline.plans.enrichment import pair
-
     changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA))
     staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA))))
     pairs = pair(changes, staged, how)
@@ -346,8 +346,6 @@ def start_pairing(
 
 def account_table_updates(changes: DataFrame) -> DataFrame:
     """Update-mode aggregate: the last record per account by log position."""
-    from ledgerline.plans.accounts import LOG_ORDER, PAYLOAD
-
     winner = F.max_by(F.struct(*[F.col(c) for c in PAYLOAD + ["deleted"]]), F.struct(*LOG_ORDER)).alias("_w")
     return (
         changes.where(F.col("account_id").isNotNull())
@@ -436,8 +434,6 @@ def latest_positions(spark: SparkSession, folder: str, schema, store: str) -> Da
     positions, so a restart continues from saved progress instead of
     skipping to the new end.  One row per topic partition.
     """
-    from ledgerline.session import path_exists
-
     if not path_exists(spark, f"{store}/_SUCCESS"):
         existing = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
         existing.groupBy("rec_partition").agg((F.max("rec_offset") + 1).alias("start_offset")).write.mode(
@@ -463,8 +459,6 @@ def start_pairing_from_latest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """The 30 s pairing over records that arrive after the first start."""
-    from ledgerline.plans.enrichment import pair
-
     acc_starts = latest_positions(spark, acc_folder, KEYED_SCHEMA, f"{checkpoint}_positions/account_cdc")
     txn_starts = latest_positions(spark, txn_folder, RAW_SCHEMA, f"{checkpoint}_positions/txn_raw")
     acc = _after(stream_records(spark, acc_folder, KEYED_SCHEMA, 1), acc_starts)

@@ -237,7 +237,7 @@ def test_pairing_from_latest_skips_existing_records_and_keeps_its_start(spark):
 
 
 def test_session_increments_store_the_table_after_each_day(spark):
-    from ledgerline.plans.accounts import day_increments
+    from ledgerline.plans.increments import day_increments
     from ledgerline.sources.logins import keyed_logins
 
     state = _fresh(spark, "session-days")

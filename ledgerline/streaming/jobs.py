@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerline.operators.windows import UTC7, window_labels
+from ledgerline.operators.windows import UTC7, window_labels, windowed_counts
 from ledgerline.plans.transactions import LATEST_TXN_VALUES, RECORD_ORDER, reject, stage
 from ledgerline.plans.accounts import LOG_ORDER, PAYLOAD
 from ledgerline.plans.enrichment import pair
@@ -474,3 +474,40 @@ def start_pairing_from_latest(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+# Windowed login tables --------------------------------------------------------
+
+
+def start_login_windows(
+    spark: SparkSession,
+    login_folder: str,
+    out_dir: str,
+    checkpoint: str,
+    slide: str | None = None,
+    late_bound: str = LATE_BOUND,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep per-user 30 s login counts (tumbling, or hopping by ``slide``) as
+    a changelog of JSON records.
+
+    Each micro-batch writes the windows it changed; a window's state is
+    dropped once the watermark passes its end, after which a login for it is
+    too late to count.
+    """
+    logins = decode_logins(follow(spark, login_folder, KEYED_SCHEMA, late_bound=late_bound))
+    counts = windowed_counts(
+        logins.where(F.col("user_id").isNotNull()),
+        ["user_id"],
+        "_rowtime",
+        "30 seconds",
+        {"login_count": F.lit(1).cast("long")},
+        slide,
+    )
+
+    def as_messages(batch: DataFrame) -> DataFrame:
+        labelled = window_labels(batch, UTC7)
+        fields = {c.upper(): F.col(c) for c in ["user_id", "login_count", "start_time", "end_time", "window_start", "window_end"]}
+        return labelled.withColumn("msg_value", json_value(fields))
+
+    return start_changelog(counts, out_dir, checkpoint, available_now, prepare=as_messages)

@@ -252,3 +252,14 @@ def test_session_increments_store_the_table_after_each_day(spark):
     # A rerun with the same state resumes after the last stored day.
     again = logins.logins_session_incremental(spark, data_dir(SMALL), state_dir=state)
     assert _rows(again, cols) == _rows(final, cols)
+
+
+def test_streamed_login_windows_fold_to_the_batch_tables(spark):
+    root = _fresh(spark, "login-windows")
+    folder = land_topic(spark, data_dir(SMALL), "login_events", KEYED_SCHEMA, f"{root}/in", 3)
+    for slide, job in ((None, logins.logins_tumbling), ("10 seconds", logins.logins_hopping)):
+        name = "hop" if slide else "tumble"
+        jobs._run(jobs.start_login_windows(spark, folder, f"{root}/{name}", f"{root}/ck-{name}", slide))
+        folded = fold_changelog(read_changelog(spark, f"{root}/{name}"), ["user_id", "window_start"])
+        cols = ["user_id", "window_start", "window_end", "login_count", "start_time", "end_time"]
+        assert _rows(folded, cols) == _rows(job(spark, data_dir(SMALL)), cols)

@@ -161,3 +161,16 @@ def test_appended_records_continue_offsets_per_partition(spark, tmp_path):
     a = sorted((r.rec_partition, r.rec_offset) for r in stored if r.msg_key == key("A"))
     assert len(a) == 3 and len({p for p, _ in a}) == 1
     assert [o for _, o in a] == sorted(o for _, o in a) and len({o for _, o in a}) == 3
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys):
+    from ledgerline.__main__ import available_jobs, main
+
+    assert {"txn_accepted", "account_latest_txn_full", "latest_txn_changelog"} <= set(available_jobs())
+    assert main(["--list"]) == 0
+    assert "logins_session" in capsys.readouterr().out
+    from tests.conftest import data_dir
+
+    out = str(tmp_path / "out")
+    assert main(["account_snapshot", data_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == accounts.account_snapshot(spark, data_dir("sf0.001")).count()

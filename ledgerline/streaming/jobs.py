@@ -33,6 +33,8 @@ from ledgerline.streaming.changelog import BATCH, batch_writer, read_changelog,
 from ledgerline.streaming.landing import land_topic
 from ledgerline.streaming.stateful import (
     ENRICH_OUTPUT,
+    FEED_STATE,
+    change_feed,
     ENRICH_STATE,
     SESSION_OUTPUT,
     SESSION_STATE,
@@ -511,3 +513,36 @@ def start_login_windows(
         return labelled.withColumn("msg_value", json_value(fields))
 
     return start_changelog(counts, out_dir, checkpoint, available_now, prepare=as_messages)
+
+
+# Following the account table's changes ---------------------------------------------
+
+FEED_OUTPUT = (
+    "account_id string, account_name string, account_balance double, account_type string, update_ts timestamp, "
+    "op string, deleted boolean, _rowtime timestamp, _partition int, _offset bigint"
+)
+
+
+def start_account_feed(
+    spark: SparkSession, acc_folder: str, out_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Push query on the account table: every change of a key's current row,
+    including deletes of live keys, as records arrive.
+
+    A key's records share a topic partition, so they arrive in offset order;
+    the per-key state holds whether its row is live and the last offset
+    applied.
+    """
+    ship_package(spark)
+    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA)).where(F.col("account_id").isNotNull())
+    feed = changes.groupBy("account_id").applyInPandasWithState(
+        change_feed, FEED_OUTPUT, FEED_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    writer = (
+        feed.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

@@ -263,3 +263,13 @@ def test_streamed_login_windows_fold_to_the_batch_tables(spark):
         folded = fold_changelog(read_changelog(spark, f"{root}/{name}"), ["user_id", "window_start"])
         cols = ["user_id", "window_start", "window_end", "login_count", "start_time", "end_time"]
         assert _rows(folded, cols) == _rows(job(spark, data_dir(SMALL)), cols)
+
+
+def test_streamed_change_feed_equals_the_batch_feed(spark):
+    root = _fresh(spark, "feed")
+    folder = land_topic(spark, data_dir("odd"), "account_cdc", KEYED_SCHEMA, f"{root}/in", 3)
+    jobs._run(jobs.start_account_feed(spark, folder, f"{root}/out", f"{root}/ckpt"))
+    got = spark.read.parquet(f"{root}/out")
+    expected = accounts.account_changes_feed(spark, data_dir("odd"))
+    cols = ["_partition", "_offset", "account_id", "deleted", "account_balance"]
+    assert _rows(got, cols) == _rows(expected, cols)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ledgerline.functions.time import format_timestamp
 from ledgerline.operators.windows import UTC7, window_labels, windowed_counts
 from ledgerline.plans.transactions import LATEST_TXN_VALUES, RECORD_ORDER, reject, stage
 from ledgerline.plans.accounts import LOG_ORDER, PAYLOAD
@@ -546,3 +547,16 @@ def start_account_feed(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def start_accepted_monitor(
+    spark: SparkSession, txn_folder: str, out_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Push query following staged transactions, record time as millisecond text."""
+    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA))))
+    rows = staged.select(
+        "_partition", "_offset", "txn_id", "acc_no", "txn_amt", "channel", format_timestamp("_rowtime").alias("rowtime_text")
+    )
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

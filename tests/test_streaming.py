@@ -273,3 +273,12 @@ def test_streamed_change_feed_equals_the_batch_feed(spark):
     expected = accounts.account_changes_feed(spark, data_dir("odd"))
     cols = ["_partition", "_offset", "account_id", "deleted", "account_balance"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_streamed_monitor_equals_the_batch_monitor(spark):
+    root = _fresh(spark, "monitor")
+    folder = land_topic(spark, data_dir("odd"), "txn_raw", RAW_SCHEMA, f"{root}/in", 3)
+    jobs._run(jobs.start_accepted_monitor(spark, folder, f"{root}/out", f"{root}/ckpt"))
+    got = spark.read.parquet(f"{root}/out")
+    expected = transactions.accepted_txn_monitor(spark, data_dir("odd"))
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns)

@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files ledgerline.zip -m ledgerline JOB TABLES_DIR OUT_DIR
     python -m ledgerline JOB TABLES_DIR OUT_DIR
+    spark-submit --py-files ledgerline.zip ledgerline/__main__.py JOB TABLES_DIR OUT_DIR
 
 ``JOB`` is the name of any function ``(spark, tables_dir)`` in
 ``ledgerline.plans`` or ``ledgerline.streaming.jobs``; ``--list`` prints

@@ -47,3 +47,17 @@ def test_plan_has_no_unbounded_single_task_steps(spark, name, job):
 def test_filters_reach_the_scan(spark):
     plan = accounts.account_snapshot_as_of(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(rec_ts), LessThanOrEqual(rec_ts" in plan
+
+
+def test_rows_of_a_hot_key_are_spread_by_time_bucket(spark):
+    import re
+
+    checks = [
+        (logins.logins_session, r"hashpartitioning\(user_id#\d+, _b#\d+"),
+        (transactions.txn_session_per_account, r"hashpartitioning\(acc_no#\d+, _b#\d+"),
+        (enrichment.txn_enriched, r"hashpartitioning\(_k#\d+, _b#\d+"),
+        (enrichment.account_txn_correlated, r"hashpartitioning\(account_id#\d+, _lb#\d+"),
+    ]
+    for job, pattern in checks:
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert re.search(pattern, plan), job.__name__

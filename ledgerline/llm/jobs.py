@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import fingerprints, near_duplicates, packing, token_files
+from ledgerline.llm import archives, fingerprints, mixing, near_duplicates, near_vectors, packing, token_files
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,19 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token files of all documents, written and read back: each document's place, length and checksum."""
     docs = _table(spark, tables_dir, "documents")
     return token_files.read_token_files(token_files.write_token_files(docs, token_files.token_file_folder(docs)))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a weighted mix of all sources takes of every document."""
+    return mixing.mixed(_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web archives of all pages, written and read back: each page's record."""
+    records = archives.read_archives(archives.write_archives(_table(spark, tables_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of near-duplicate vectors within each label."""
+    return near_vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))

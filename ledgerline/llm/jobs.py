@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import archives, fingerprints, mixing, near_duplicates, near_vectors, packing, token_files
+from ledgerline.llm import archives, fingerprints, language, mixing, near_duplicates, near_vectors, packing, quality, scoring, token_files
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and components of near-duplicate vectors within each label."""
     return near_vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document."""
+    return language.identified(_table(spark, tables_dir, "documents"))
+
+
+def quality_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents a sample weighted towards good text keeps."""
+    return quality.selected(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a neural language model and under unigrams."""
+    return scoring.scored(_table(spark, tables_dir, "documents"))

@@ -142,3 +142,16 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> Dat
     # Where empty documents begin at the same word, only the one with words is taken from.
     own = (sized["k"] == taken["k"]) & (sized["start"] == taken["start"]) & (sized["size"] > 0)
     return sized.join(taken, own, "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def mixed_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with all their columns.
+
+    A document whose words are taken 1.3 times on average comes once or, with
+    a chance of 0.3 that depends on its id and text only, twice.
+    """
+    taken = mixed(docs, seed=seed).where("size > 0")
+    ratio = taken.groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("_ratio")).withColumnRenamed("doc_id", "_doc_id")
+    copies = F.floor(F.col("_ratio") + _uniform("doc_id", "text", F.lit(seed))).cast("int")
+    found = docs.join(ratio, docs["doc_id"].eqNullSafe(F.col("_doc_id"))).withColumn("_copies", copies)
+    return found.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)

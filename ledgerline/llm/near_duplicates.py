@@ -142,3 +142,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns; one of several rows with one ``doc_id``."""
+    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    rest = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return rest.withColumn("_tie", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).dropDuplicates(["doc_id", "_tie"]).drop("_tie")

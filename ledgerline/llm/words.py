@@ -47,8 +47,12 @@ def chunks(texts: list[str | None], size: int = 1 << 20) -> Iterator[list[bytes]
         yield group
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin (one more entry at the end)."""
+def word_hashes(texts: list[bytes], endings: bool = False) -> tuple[np.ndarray, ...]:
+    """Hashes of all words in order, and where each text's words begin (one more entry at the end).
+
+    With ``endings``, also the last two bytes of each word as a number; a word
+    of one byte has a blank before it.
+    """
     data = np.frombuffer(b"\n".join([b"", *texts, b""]).lower(), np.uint8)
     space = (data == 32) | ((data >= 9) & (data <= 13))
     change = np.flatnonzero(space[1:] != space[:-1]) + 1
@@ -57,7 +61,11 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     total = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[: len(data)], dtype=np.uint64)])
     hashes = mix((total[ends] - total[starts]) * inverse[starts])
     borders = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return hashes, np.searchsorted(starts, borders)
+    found = hashes, np.searchsorted(starts, borders)
+    if endings:
+        before = np.where(ends - starts > 1, data[ends - 2], 32).astype(np.uint64)
+        return *found, before * np.uint64(256) + data[ends - 1]
+    return found
 
 
 def shingle_sets(texts: list[bytes], width: int = 5) -> list[np.ndarray]:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.tokens import WordEncoder, tokenizer_text
+from ledgerline.llm.tokens import encoder_for, tokenizer_text
 from ledgerline.session import ship_package
 
 CAPACITY = 4096
@@ -84,7 +84,7 @@ def _packer(tokenizer: str, capacity: int, end: int) -> Callable[[Iterator[pd.Da
         return frame, sequence + int(into.max()) + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, held, tokens = WordEncoder(tokenizer), [], 0
+        encoder, held, tokens = encoder_for(tokenizer), [], 0
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, len(batch), 500):

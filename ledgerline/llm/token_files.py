@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import files
 from ledgerline.llm.components import stored
-from ledgerline.llm.tokens import WordEncoder, tokenizer_text
+from ledgerline.llm.tokens import encoder_for, tokenizer_text
 from ledgerline.session import new_run_dir, ship_package
 
 MARK = b"IDPLANES"
@@ -90,7 +90,7 @@ def _writer(tokenizer: str, folder: str, end: int) -> Callable[[Iterator[pd.Data
         return pd.DataFrame({"path": [path], "first": pd.array(docs[:1], "Int64"), "ids": [sum(map(len, ids))]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, docs, ids, n, part = WordEncoder(tokenizer), [], [], 0, 0
+        encoder, docs, ids, n, part = encoder_for(tokenizer), [], [], 0, 0
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at : at + 500]

@@ -2,16 +2,23 @@
 
 The tokenizer drops white space and never joins characters across it, so a
 text's ids are those of its words in a row.  Words repeat, and each is
-encoded once per worker as long as it stays in the cache.
+encoded once per Python worker, also across tasks, as long as it stays in the
+cache.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from itertools import chain
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
+
+#: Where a word ends in one full stop or comma. The tokenizer separates them anyway, and so the word is cached once.
+_STOP = re.compile(rb"(?<=[a-z])(?=[.,]\s)")
+_encoders: dict[int, "WordEncoder"] = {}
 
 
 def tokenizer_text(tokenizer_dir: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -20,6 +27,22 @@ def tokenizer_text(tokenizer_dir: str | None = None, name: str = "word_bpe_49k.j
         return file.read()
 
 
+def encoder_for(tokenizer: str) -> "WordEncoder":
+    """This process's encoder for a tokenizer file's content."""
+    key = hash(tokenizer)
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(tokenizer)
+    return _encoders[key]
+
+
+def separate_words(text: str | None) -> list[bytes]:
+    """The text's words as the cache holds them; null counts as empty."""
+    data = (text or "").encode("utf-8", "replace")
+    if b"<|" not in data:  # special tokens are only known in lower case
+        data = data.lower()
+    return _STOP.sub(b" ", data).split()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer for which white space only separates words."""
 
@@ -41,16 +64,16 @@ class WordEncoder:
         self._codes.update(zip(words, range(len(self._codes), len(self._codes) + len(words))))
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
         self._sizes = np.concatenate([self._sizes, sizes])
-        self._ids = np.concatenate([self._ids, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """The ids of each text, closed by the id ``end``; null counts as empty."""
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
+        split = [separate_words(t) for t in texts]
         if len(self._codes) > CACHED_WORDS:
             self._forget()
         new = set().union(*split).difference(self._codes)
         if new:
-            self._learn(sorted(new))
+            self._learn(list(new))
         out = []
         for words in split:
             codes = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))

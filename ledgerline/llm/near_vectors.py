@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import components, stored
+from ledgerline.llm.components import components, smallest_reachable, stored
 from ledgerline.session import ship_package
 
 THRESHOLD = 0.98
@@ -47,22 +47,6 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, rotation: np.ndarray, threshold:
     return i[sure], j[sure]
 
 
-def _forest(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` nodes the smallest node of its component."""
-    label = np.arange(n)
-    while True:
-        least = np.minimum(label[i], label[j])
-        new = label.copy()
-        np.minimum.at(new, i, least)
-        np.minimum.at(new, j, least)
-        np.minimum.at(new, label[i], least)
-        np.minimum.at(new, label[j], least)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def _compare(rotation: np.ndarray, threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,7 +62,7 @@ def _compare(rotation: np.ndarray, threshold: float) -> Callable[[Iterator[pd.Da
                     keys, copies = (np.concatenate([t[k] for t in tiles]) for k in (0, 1))
                     links = np.bincount(i, copies[j], len(keys)) + np.bincount(j, copies[i], len(keys))
                     some = np.flatnonzero(links)
-                    yield pd.DataFrame({"key": keys[some], "links": links[some].astype(np.int64), "root": keys[_forest(i, j, len(keys))[some]]})
+                    yield pd.DataFrame({"key": keys[some], "links": links[some].astype(np.int64), "root": keys[smallest_reachable(i, j, len(keys))[some]]})
 
     return run
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = "end of text"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -18,12 +19,17 @@ def _col(c: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text as a variant; NULL when the text is not valid JSON.
+    """JSON text as a variant; NULL when the text is not exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows.  The
+    text is therefore read as the first element of an array whose second one
+    marks its end.
 
     Parse once into a column and derive fields from it: every call of this
     function in an expression parses the text again.
     """
-    return F.try_parse_json(_col(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 # Valid JSON whose first non-blank character is '"' is a string, and '{' an object.

@@ -53,14 +53,8 @@ def mask_keep_left(
     """
     text = F.col(col) if isinstance(col, str) else col
     tail = F.substring(text, keep + 1, 1 << 30)
-    tail = F.regexp_replace(tail, "[a-z]", _repl(lower))
-    tail = F.regexp_replace(tail, "[A-Z]", _repl(upper))
-    tail = F.regexp_replace(tail, "[0-9]", _repl(digit))
-    kept = "".join(sorted({lower, upper, digit}))
-    tail = F.regexp_replace(tail, f"[^{re.escape(kept)}]", _repl(other))
+    # Classes are marked with private-use characters first, so that no mask is masked again.
+    for pattern, mark in (("[^a-zA-Z0-9]", "\ue003"), ("[a-z]", "\ue000"), ("[A-Z]", "\ue001"), ("[0-9]", "\ue002")):
+        tail = F.regexp_replace(tail, pattern, mark)
+    tail = F.translate(tail, "\ue000\ue001\ue002\ue003", lower + upper + digit + other)
     return F.concat(F.substring(text, 1, keep), tail)
-
-
-def _repl(ch: str) -> str:
-    # Replacement strings treat "$" and "\" specially.
-    return ch.replace("\\", "\\\\").replace("$", "\\$")

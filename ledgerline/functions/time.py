@@ -38,12 +38,17 @@ def from_micros(us: Column | str) -> Column:
     return F.timestamp_micros(_col(us))
 
 
+#: Epoch milliseconds of the years 1 to 9999, the range of a timestamp.
+_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def parse_update_ts(obj: Column, name: str = "UPDATE_TS") -> Column:
-    """Read an instant written as ISO text in UTC or as epoch milliseconds."""
+    """Read an instant written as ISO text in UTC or as epoch milliseconds; NULL outside the years 1 to 9999."""
     kind = json_field_type(obj, name)
     text = json_field(obj, name)
     as_text = F.try_to_timestamp(text, F.lit(ISO_MILLIS))
-    as_millis = F.timestamp_millis(F.try_variant_get(obj, "$['" + name + "']", "bigint"))
+    millis = F.try_variant_get(obj, "$['" + name + "']", "bigint")
+    as_millis = F.timestamp_millis(F.when(millis.between(*_MILLIS), millis))
     return F.when(kind == "STRING", as_text).when(is_json_number(obj, name), as_millis)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,13 +23,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for stored tables, checkpoints and lineage cuts.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset
-    (a single-machine session) does the library pick a fresh local folder.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a session on a
+    single machine may leave that unset and gets a fresh local folder; on a
+    cluster, executors could not read one, so this raises an error.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or getattr(sc, "_ledgerline_storage", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        root = sc._ledgerline_storage = tempfile.mkdtemp(prefix="ledgerline-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")

@@ -60,17 +60,19 @@ def stream_records(
     return reader.parquet(path)
 
 
-def distinct_records(records: DataFrame, late_bound: str = "48 hours") -> DataFrame:
+def distinct_records(records: DataFrame, late_bound: str | None = None) -> DataFrame:
     """Drop records delivered twice.
 
     Copies of a record are equal in every column, so in batch a ``distinct``
     over the record's columns removes them: a hash aggregate with an empty
     buffer, partially applied before its one shuffle.  (Deduplicating on the
     id alone plans a sort-based aggregate that keeps ``first`` of each text
-    column.)  Stream: copies are dropped within a watermark on record time,
-    so the state holding seen ids is bounded; ``late_bound`` must exceed how
-    late a record can arrive.
+    column.)  Stream: the ids seen are kept as state, so that a record counts
+    however late it comes.  With ``late_bound`` they expire on a watermark, and
+    records later than that are lost.
     """
+    if records.isStreaming and late_bound is None:
+        return records.dropDuplicates(RECORD_ID)
     if records.isStreaming:
         return records.withWatermark("rec_ts", late_bound).dropDuplicatesWithinWatermark(RECORD_ID)
     return records.distinct()

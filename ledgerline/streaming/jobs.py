@@ -49,8 +49,12 @@ LATE_BOUND = "48 hours"
 REPLAY_CHUNKS = 8
 
 
-def follow(spark: SparkSession, folder: str, schema, late_bound: str = LATE_BOUND, files_per_batch: int | None = 1) -> DataFrame:
-    """A topic folder as a stream of distinct records."""
+def follow(spark: SparkSession, folder: str, schema, late_bound: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """A topic folder as a stream of distinct records.
+
+    Without ``late_bound`` no record is ever too late.  Windows, joins and
+    sessions give one, since their state has to expire.
+    """
     return distinct_records(stream_records(spark, folder, schema, files_per_batch), late_bound)
 
 
@@ -120,7 +124,7 @@ def latest_txn_changelog(spark: SparkSession, tables_dir: str, chunks: int = REP
     ensure_utc(spark)
     root = new_run_dir(spark, "latest_txn_changelog")
     folder = land_topic(spark, tables_dir, "txn_raw", RAW_SCHEMA, f"{root}/landing", chunks)
-    staged = stage(parse_transactions(decode_txn_records(follow(spark, folder, RAW_SCHEMA))))
+    staged = stage(parse_transactions(decode_txn_records(follow(spark, folder, RAW_SCHEMA, LATE_BOUND, 1))))
     _run(start_changelog(latest_txn_updates(staged), f"{root}/changelog", f"{root}/checkpoint"))
     return read_changelog(spark, f"{root}/changelog")
 
@@ -192,8 +196,8 @@ def txn_enriched_arrival_order(spark: SparkSession, tables_dir: str, chunks: int
     root = new_run_dir(spark, "txn_enriched_arrival_order")
     txn_folder = land_topic(spark, tables_dir, "txn_raw", RAW_SCHEMA, f"{root}/landing", chunks)
     acc_folder = land_topic(spark, tables_dir, "account_cdc", KEYED_SCHEMA, f"{root}/landing", chunks)
-    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA))))
-    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA))
+    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA, LATE_BOUND, 1))))
+    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA, LATE_BOUND, 1))
     query = (
         enrich_stream(staged, changes)
         .writeStream.outputMode("append")
@@ -226,7 +230,7 @@ def logins_session_live_changes(spark: SparkSession, tables_dir: str, chunks: in
     ship_package(spark)
     root = new_run_dir(spark, "logins_session_live_changes")
     folder = land_topic(spark, tables_dir, "login_events", KEYED_SCHEMA, f"{root}/landing", chunks)
-    logins = decode_logins(follow(spark, folder, KEYED_SCHEMA))
+    logins = decode_logins(follow(spark, folder, KEYED_SCHEMA, LATE_BOUND, 1))
     query = (
         live_session_changes(logins)
         .writeStream.outputMode("append")
@@ -269,7 +273,7 @@ def logins_tumbling_late_grace(
     ensure_utc(spark)
     root = new_run_dir(spark, "logins_tumbling_late_grace")
     folder = land_topic(spark, tables_dir, "login_events", KEYED_SCHEMA, f"{root}/landing", chunks)
-    logins = decode_logins(follow(spark, folder, KEYED_SCHEMA, late_bound=grace))
+    logins = decode_logins(follow(spark, folder, KEYED_SCHEMA, late_bound=grace, files_per_batch=1))
     query = (
         late_grace_counts(logins)
         .writeStream.outputMode("append")
@@ -329,8 +333,8 @@ def start_pairing(
     band has passed.  The join key includes a time bucket, which spreads a
     hot account over many state-store partitions.
     """
-    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA))
-    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA))))
+    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA, LATE_BOUND))
+    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA, LATE_BOUND))))
     pairs = pair(changes, staged, how)
     fields = {c.upper(): F.col(c) for c in pairs.columns}
     records = pairs.select("acc_partition", "acc_offset", "txn_partition", "txn_offset", json_value(fields).alias("msg_value"))
@@ -464,8 +468,8 @@ def start_pairing_from_latest(
     """The 30 s pairing over records that arrive after the first start."""
     acc_starts = latest_positions(spark, acc_folder, KEYED_SCHEMA, f"{checkpoint}_positions/account_cdc")
     txn_starts = latest_positions(spark, txn_folder, RAW_SCHEMA, f"{checkpoint}_positions/txn_raw")
-    acc = _after(stream_records(spark, acc_folder, KEYED_SCHEMA, 1), acc_starts)
-    txn = _after(stream_records(spark, txn_folder, RAW_SCHEMA, 1), txn_starts)
+    acc = _after(stream_records(spark, acc_folder, KEYED_SCHEMA, None), acc_starts)
+    txn = _after(stream_records(spark, txn_folder, RAW_SCHEMA, None), txn_starts)
     changes = decode_accounts(distinct_records(acc, LATE_BOUND))
     staged = stage(parse_transactions(decode_txn_records(distinct_records(txn, LATE_BOUND))))
     pairs = pair(changes, staged)

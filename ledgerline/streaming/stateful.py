@@ -144,17 +144,13 @@ def change_feed(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
     """Emit each change of a key's current row, in log order.
 
     The state says whether the key's current row is live.  A delete of a
-    key that is not live changes nothing and is not emitted.  Records at or
-    below the last offset already applied are replays and are skipped.
+    key that is not live changes nothing and is not emitted.  A record that
+    arrives behind a higher offset is emitted too, and leaves the state to it.
     """
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["_offset", "_partition"], kind="stable")
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["_offset", "_partition"], kind="stable").reset_index(drop=True)
     live_before, last = (bool(state.get[0]), int(state.get[1])) if state.exists else (False, -1)
-    rows = rows[rows["_offset"] > last].reset_index(drop=True)
-    if rows.empty:
-        yield rows
-        return
     deleted = rows["deleted"].astype(bool).to_numpy()
-    live_after = ~deleted
-    prev_live = np.concatenate([[live_before], live_after[:-1]])
-    state.update((bool(live_after[-1]), int(rows["_offset"].iloc[-1])))
+    prev_live = np.concatenate([[live_before], ~deleted[:-1]])
+    if rows["_offset"].iloc[-1] > last:
+        state.update((not deleted[-1], int(rows["_offset"].iloc[-1])))
     yield rows[~deleted | prev_live].reset_index(drop=True)

@@ -129,7 +129,7 @@ def test_late_logins_beyond_grace_are_dropped(spark):
         spark.createDataFrame(rows, KEYED_SCHEMA).coalesce(1).write.parquet(f"{root}/in/f{i}")
     from ledgerline.sources.logins import decode_logins
 
-    stream = decode_logins(jobs.follow(spark, f"{root}/in", KEYED_SCHEMA, late_bound="1 hour"))
+    stream = decode_logins(jobs.follow(spark, f"{root}/in", KEYED_SCHEMA, late_bound="1 hour", files_per_batch=1))
     query = (
         jobs.late_grace_counts(stream)
         .writeStream.outputMode("append")

@@ -5,11 +5,11 @@ smallest and the largest, for one evaluation.  Five values make a band;
 documents that agree in a band are compared on their full shingle sets.
 
 Documents of equal sets form a class and take part once.  Inside a band's
-bucket, classes are compared with two pivots only, and the pivots change from
-round to round: links found merge components, and rounds go on for buckets
-that still hold several components, until one finds no further link.  The
-work thus grows with the number of documents, not with the square of a
-group's size.
+bucket, a few pivots are compared with all other classes and then leave it.
+Links found merge components, and classes of one component are not compared
+again.  Rounds go on, each with twice as many pivots, until no bucket holds
+several components.  The comparisons within a group of near-duplicates thus
+grow with its size, not with the square of it, and no candidate is left out.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ WIDTH = 5
 PERMUTATIONS = 65
 BAND_ROWS = 5
 SIMILARITY_PERCENT = 75
-MAX_ROUNDS = 8
+PIVOTS = 2
 
 
 def min_max_signatures(sets: list[np.ndarray], permutations: int = PERMUTATIONS) -> np.ndarray:
@@ -116,25 +116,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(classes, "classes")
     copies = usable.join(classes.select("digest", "id"), "digest").where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     members = classes.select("id", F.explode("bands").alias("band")).withColumn("component_id", F.col("id"))
-    links, tested = stored(copies.distinct(), "links"), None
-    for turn in range(MAX_ROUNDS):
-        order = F.struct(F.xxhash64("id", F.lit(turn)), "id", "component_id")
-        pivots = members.groupBy("band").agg(F.min(order).alias("first"), F.max(order).alias("last"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-        pivots = pivots.where("low <> high").select("band", F.explode(F.array("first", "last")).alias("pivot"))
-        met = members.join(pivots, "band").where(F.col("component_id") != F.col("pivot.component_id"))
-        pairs = met.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti") if tested is not None else pairs, "pairs")
-        if pairs.isEmpty():
+    links, tested, pivots = stored(copies.distinct(), "links"), None, PIVOTS
+    while True:
+        draw = F.xxhash64("id", F.lit(pivots))
+        buckets = members.groupBy("band").agg(
+            F.min(draw).alias("first"), F.count("*").alias("n"), F.min("component_id").alias("low"), F.max("component_id").alias("high")
+        )
+        drawn = (draw == F.col("first")) | (F.pmod(draw, F.col("n")) < pivots)
+        members = members.join(buckets.where("low <> high"), "band").select("band", "id", "component_id", drawn.alias("pivot"))
+        members = stored(members, "members")
+        if members.isEmpty():
             break
+        chosen = members.where("pivot").select("band", F.col("id").alias("other"), F.col("component_id").alias("other_component"))
+        met = members.join(chosen, "band").where("component_id <> other_component")
+        pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti") if tested is not None else pairs, "pairs")
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = stored(_verified(docs, pairs), "links")
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        labels = stored(components(links), "labels")
-        busy = members.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low <> high").select("band")
-        members = members.join(busy, "band", "left_semi").drop("component_id").join(labels, "id", "left")
-        members = stored(members.withColumn("component_id", F.coalesce("component_id", "id")), "members")
+        members, pivots = members.where("not pivot").drop("pivot"), 2 * pivots
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = stored(components(links), "labels")
+            members = members.drop("component_id").join(labels, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     labels = components(links)
     return (
         sketches.select("doc_id", "n_shingles")

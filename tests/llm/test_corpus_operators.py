@@ -113,7 +113,7 @@ def test_components_agree_at_any_size(spark):
 
 def test_mix_comes_near_its_targets(docs, rows):
     found = mixing.mixed(docs, block_words=8).collect()
-    assert len(found) == len(rows) and sorted(found) == sorted(mixing.mixed(docs, block_words=8).collect())
+    assert len(found) == len(rows) and sorted(map(str, found)) == sorted(map(str, mixing.mixed(docs, block_words=8).collect()))
     assert all(r["taken"] <= 2 * r["size"] for r in found)
     total = sum(len((r[1] or "").split()) for r in rows)
     assert sum(r["size"] for r in found) == total

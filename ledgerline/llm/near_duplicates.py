@@ -7,8 +7,8 @@ documents that agree in a band are compared on their full shingle sets.
 Documents of equal sets form a class and take part once.  Inside a band's
 bucket, a few pivots are compared with all other classes and then leave it.
 Links found merge components, and classes of one component are not compared
-again.  Rounds go on, each with twice as many pivots, until no bucket holds
-several components.  The comparisons within a group of near-duplicates thus
+again.  Rounds go on, each with eight times as many pivots, until no bucket
+holds several components.  The comparisons within a group of near-duplicates thus
 grow with its size, not with the square of it, and no candidate is left out.
 """
 
@@ -133,11 +133,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = stored(pairs.join(tested, ["a", "b"], "left_anti") if tested is not None else pairs, "pairs")
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = stored(_verified(docs, pairs), "links")
-        members, pivots = members.where("not pivot").drop("pivot"), 2 * pivots
+        members, pivots = members.where("not pivot").drop("pivot"), 8 * pivots
         if not found.isEmpty():
             links = links.unionByName(found)
-            labels = stored(components(links), "labels")
-            members = members.drop("component_id").join(labels, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+            members = members.drop("component_id").join(components(links), "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     labels = components(links)
     return (
         sketches.select("doc_id", "n_shingles")

@@ -28,6 +28,7 @@ PATTERNS = 4
 TARGET_DOCS = 5000
 #: Natural log. Overlapping n-grams count the same evidence several times, so weights are extreme and the bound is wide.
 TOLERANCE = 12.0
+CAUTION = 5.0
 EXACT_ROWS = 5000
 
 
@@ -44,8 +45,8 @@ def _ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([slots, BUCKETS - PATTERNS + pattern]), np.concatenate([owner, np.repeat(np.arange(len(texts)), np.diff(at))])
 
 
-def ngram_model(docs: DataFrame) -> np.ndarray:
-    """Smoothed log probability of each bucket over the texts of ``docs``."""
+def ngram_counts(docs: DataFrame) -> np.ndarray:
+    """How often each bucket's n-grams occur in the texts of ``docs``, plus one."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS)
@@ -57,7 +58,7 @@ def ngram_model(docs: DataFrame) -> np.ndarray:
     rows = docs.select("text").mapInPandas(counted, "bucket int, n double").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.ones(BUCKETS)
     counts[rows["bucket"]] += rows["n"]
-    return np.log(counts / counts.sum())
+    return counts
 
 
 def log_weight(ratio: np.ndarray, text: str | Column = "text") -> Column:
@@ -79,7 +80,9 @@ def fitted_ratio(docs: DataFrame, labels: DataFrame, target_docs: int = TARGET_D
 
     The target model learns from ``target_docs`` documents labelled as good
     quality, chosen by a hash of their ids; the raw model from all documents.
-    Without labelled documents there is nothing to prefer and the ratio is 0.
+    Each bucket's ratio is drawn towards 0 by ``CAUTION`` standard errors, so
+    that a target model learned from little text does not turn away good text
+    that it has not seen.  Without labelled documents there is nothing to prefer and the ratio is 0.
     """
     ship_package(docs.sparkSession)
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
@@ -87,7 +90,9 @@ def fitted_ratio(docs: DataFrame, labels: DataFrame, target_docs: int = TARGET_D
     target = docs.join(F.broadcast(good), "doc_id", "left_semi")
     if target.isEmpty():
         return np.zeros(BUCKETS)
-    return ngram_model(target) - ngram_model(docs)
+    good, raw = ngram_counts(target), ngram_counts(docs)
+    ratio = np.log(good / good.sum()) - np.log(raw / raw.sum())
+    return np.sign(ratio) * np.maximum(0, np.abs(ratio) - CAUTION * np.sqrt(1 / good + 1 / raw))
 
 
 def sampling_key(weight: Column, *identity: str | Column) -> Column:

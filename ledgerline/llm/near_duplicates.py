@@ -2,23 +2,30 @@
 
 Every permutation of the shingle hashes gives two signature values, the
 smallest and the largest, for one evaluation.  Five values make a band;
-documents that agree in a band are compared on their full shingle sets.
+documents that agree in a band are compared.
 
 Documents of equal sets form a class and take part once.  Inside a band's
 bucket, a few pivots are compared with all other classes and then leave it.
 Links found merge components, and classes of one component are not compared
-again.  Rounds go on, each with eight times as many pivots, until no bucket
+again.  Rounds go on, each with many times as many pivots, until no bucket
 holds several components.  The comparisons within a group of near-duplicates thus
 grow with its size, not with the square of it, and no candidate is left out.
+
+A comparison first looks at parities: every shingle flips one of 2048 bits, so
+the bits in which two documents differ are at most the shingles in which they
+differ.  Pairs with too many are certainly not similar; the full sets decide on
+the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words
@@ -30,6 +37,8 @@ PERMUTATIONS = 65
 BAND_ROWS = 5
 SIMILARITY_PERCENT = 75
 PIVOTS = 2
+PIVOT_GROWTH = 32
+PARITY_BITS = 2048
 
 
 def min_max_signatures(sets: list[np.ndarray], permutations: int = PERMUTATIONS) -> np.ndarray:
@@ -56,6 +65,12 @@ def _bands(signatures: np.ndarray, rows: int) -> np.ndarray:
     return bands.view(np.int64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` groups of hashes, whether the set holds an odd number of it, as 64-bit words."""
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         at = 0
@@ -69,6 +84,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "n_shingles": [len(s) for s in sets],
                     "digest": [f"{s.sum(dtype=np.uint64):016x}{np.bitwise_xor.reduce(words.mix(s)):016x}" if len(s) else None for s in sets],
                     "bands": [next(bands) if len(s) else None for s in sets],
+                    "parities": [parities(s) if len(s) else None for s in sets],
                 }
             )
             at += len(group)
@@ -83,8 +99,14 @@ def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at += len(group)
 
 
+def _may_be_similar() -> Column:
+    """Whether the parities of ``left`` and ``right`` leave room for the similarity asked for."""
+    differing = reduce(add, (F.bit_count(F.col("left.parities")[i].bitwiseXOR(F.col("right.parities")[i])) for i in range(PARITY_BITS // 64)))
+    return (100 + SIMILARITY_PERCENT) * differing <= (100 - SIMILARITY_PERCENT) * (F.col("left.n") + F.col("right.n"))
+
+
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    """The ``pairs`` of documents ``a`` and ``b`` whose full shingle sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
     sets = stored(sets.mapInPandas(_shingles, "id long, shingles array<long>"), "shingles")
@@ -93,10 +115,16 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
         .where(100 * shared >= SIMILARITY_PERCENT * (F.size("left") + F.size("right") - shared))
-        .select("a", "b")
+        .select(pairs.columns)
     )
 
 
+def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """``rows`` with each ``component_id`` replaced by the one that ``moves`` merges it into."""
+    moves = moves.select(F.col("id").alias("component_id"), F.col("component_id").alias("merged"))
+    return rows.join(moves, "component_id", "left").withColumn("component_id", F.coalesce("merged", "component_id")).drop("merged")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -110,37 +138,43 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = stored(docs.mapInPandas(_sketch, "doc_id long, n_shingles long, digest string, bands array<long>"), "sketches")
+    schema = "doc_id long, n_shingles long, digest string, bands array<long>, parities array<long>"
+    sketches = stored(docs.mapInPandas(_sketch, schema), "sketches")
     usable = sketches.where("doc_id is not null and digest is not null")
-    classes = usable.groupBy("digest").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"))
-    classes = stored(classes, "classes")
-    copies = usable.join(classes.select("digest", "id"), "digest").where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    members = classes.select("id", F.explode("bands").alias("band")).withColumn("component_id", F.col("id"))
-    links, tested, pivots = stored(copies.distinct(), "links"), None, PIVOTS
+    sketch = F.any_value(F.struct("bands", "parities", F.col("n_shingles").alias("n")))
+    classes = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("id"), sketch.alias("sketch")).select("digest", "id", "sketch.*"), "classes")
+    labels = usable.select("doc_id", "digest").join(classes.select("digest", F.col("id").alias("component_id")), "digest").drop("digest")
+    labels = stored(labels, "labels")
+
+    # Several texts under one doc_id connect their classes.
+    several = labels.groupBy("doc_id").agg(F.min("component_id").alias("b"), F.max("component_id").alias("high")).where("b < high")
+    moves = [stored(components(labels.join(several, "doc_id").select(F.col("component_id").alias("a"), "b")), "moves")]
+    members = _moved(classes.select("id", F.explode("bands").alias("band"), F.col("id").alias("component_id")), moves[0])
+    sketched, pivots = False, PIVOTS
     while True:
         draw = F.xxhash64("id", F.lit(pivots))
         buckets = members.groupBy("band").agg(
-            F.min(draw).alias("first"), F.count("*").alias("n"), F.min("component_id").alias("low"), F.max("component_id").alias("high")
+            F.min(draw).alias("first"), F.count("*").alias("size"), F.min("component_id").alias("low"), F.max("component_id").alias("high")
         )
-        drawn = (draw == F.col("first")) | (F.pmod(draw, F.col("n")) < pivots)
-        members = members.join(buckets.where("low <> high"), "band").select("band", "id", "component_id", drawn.alias("pivot"))
+        drawn = (draw == F.col("first")) | (F.pmod(draw, F.col("size")) < pivots)
+        members = members.join(buckets.where("low <> high"), "band").withColumn("pivot", drawn).drop("first", "size", "low", "high")
+        if not sketched:  # most classes share no bucket and need no parities
+            members, sketched = members.join(classes.select("id", "n", "parities"), "id"), True
         members = stored(members, "members")
         if members.isEmpty():
             break
-        chosen = members.where("pivot").select("band", F.col("id").alias("other"), F.col("component_id").alias("other_component"))
-        met = members.join(chosen, "band").where("component_id <> other_component")
-        pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti") if tested is not None else pairs, "pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = stored(_verified(docs, pairs), "links")
-        members, pivots = members.where("not pivot").drop("pivot"), 8 * pivots
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            members = members.drop("component_id").join(components(links), "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    labels = components(links)
+        met = members.alias("left").join(members.where("pivot").alias("right"), "band")
+        met = met.where((F.col("left.component_id") != F.col("right.component_id")) & _may_be_similar())
+        ends = [F.struct(F.col(f"{side}.id"), F.col(f"{side}.component_id")) for side in ("left", "right")]
+        pairs = met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.component_id").alias("from"), F.col("b.component_id").alias("to"))
+        found = _verified(docs, stored(pairs.distinct(), "pairs"))
+        moves.append(stored(components(found.select(F.col("from").alias("a"), F.col("to").alias("b"))), "moves"))
+        members, pivots = _moved(members.where("not pivot").drop("pivot"), moves[-1]), PIVOT_GROWTH * pivots
+    labels = reduce(_moved, moves, labels).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return (
         sketches.select("doc_id", "n_shingles")
-        .join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .join(labels, "doc_id", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )

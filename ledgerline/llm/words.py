@@ -47,6 +47,13 @@ def chunks(texts: list[str | None], size: int = 1 << 20) -> Iterator[list[bytes]
         yield group
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start up to its end."""
+    power, inverse = _power_table(len(data))
+    total = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[: len(data)], dtype=np.uint64)])
+    return mix((total[ends] - total[starts]) * inverse[starts])
+
+
 def word_hashes(texts: list[bytes], endings: bool = False) -> tuple[np.ndarray, ...]:
     """Hashes of all words in order, and where each text's words begin (one more entry at the end).
 
@@ -57,9 +64,7 @@ def word_hashes(texts: list[bytes], endings: bool = False) -> tuple[np.ndarray,
     space = (data == 32) | ((data >= 9) & (data <= 13))
     change = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = change[0::2], change[1::2]
-    power, inverse = _power_table(len(data))
-    total = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[: len(data)], dtype=np.uint64)])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    hashes = run_hashes(data, starts, ends)
     borders = np.cumsum([1, *(len(t) + 1 for t in texts)])
     found = hashes, np.searchsorted(starts, borders)
     if endings:

@@ -37,6 +37,6 @@ def test_differing_parities_never_exceed_differing_shingles():
         for changed in (0, 1, size // 3, size):
             pool = np.unique(random.integers(0, 1 << 63, 3 * size + 5, np.uint64))
             a, b = pool[:size], pool[changed : changed + size]
-            differing = int(np.bitwise_count(parities(a) ^ parities(b)).sum())
+            differing = int(np.bitwise_count((parities(a) ^ parities(b)).view(np.uint64)).sum())
             assert differing <= len(np.setxor1d(a, b))
             assert (differing - len(np.setxor1d(a, b))) % 2 == 0

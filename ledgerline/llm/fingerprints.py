@@ -22,7 +22,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 RAREST = 0.0015
-MOST_COMMON = 0.03
+#: Above the share of the largest group of near copies to expect, a third of all
+#: documents: the group's own terms have to stay in the band.
+MOST_COMMON = 0.5
 LEXICONS = 16
 BLOCK_DOCS = 2000
 MAX_BLOCKS = 4096

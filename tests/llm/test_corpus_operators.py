@@ -75,6 +75,18 @@ def test_fingerprints(docs, rows):
     assert np.mean([r["near_edited"] for r in long]) > np.mean([r["near_next"] for r in long]) + 0.1
 
 
+def test_a_third_of_near_copies_stay_alike(spark):
+    rng = random.Random(7)
+    text = lambda: [f"w{rng.randrange(3000)}" for _ in range(60)]
+    shared = text()
+    data = [(i, " ".join(text())) for i in range(800)]
+    data += [(1000 + i, " ".join([*shared[: i % 60], f"changed{i}", *shared[i % 60 + 1 :]])) for i in range(400)]
+    found = fingerprints.edited_fingerprints(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    copies = [r for r in found if 1000 < r["doc_id"]]  # copy 1000 is followed by another text
+    assert np.mean([r["near_next"] for r in copies]) > 0.9 and np.mean([r["near_edited"] for r in copies]) > 0.25
+    assert np.mean([r["near_next"] for r in found if r["doc_id"] < 800]) < 0.1
+
+
 def test_languages(docs):
     found = {r["doc_id"]: r for r in language.identified(docs).collect()}
     held = [i for i in range(120) if found[i]["held_out"]]

@@ -3,10 +3,13 @@
 A token's probability is that of its class given the classes before it, times
 that of the word within its class.  The first factor is a log-bilinear model:
 the context's class vectors, weighted by position, predict the next class's
-vector.  It is trained in numpy with noise-contrastive estimation on a bounded
-sample; batched matrix products then give log probabilities normalised over
-all classes.  The second factor comes from the counts of all training words,
-smoothed by one, with one unseen word in every class.
+vector.  It is trained in numpy with noise-contrastive estimation: a sample of
+documents gives a first model, from which tasks go on in parallel, each over its
+share of all training tokens, and the mean of their models is used.  Documents
+are dealt to tasks by hash, so every task sees all sources and languages.
+Batched matrix products then give log probabilities normalised over all
+classes.  The second factor comes from the counts of all training words, smoothed
+by one, with one unseen word in every class.
 
 The commonest words and a text's end are classes of their own.  Other words
 are classed by their last two bytes, so unseen words have a class too.
@@ -19,6 +22,7 @@ their counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,9 +39,11 @@ CLASSES = 128
 OWN_CLASSES = 32  # the end of a text, then the commonest words
 CONTEXT = 4
 WIDTH = 24
-NOISE = 10
+NOISE = 100  # classes drawn for each batch of examples
 STEPS = 3000
-SAMPLE_DOCS = 3000
+SAMPLE_DOCS = 3000  # for the first model
+TASK_TOKENS = 1_000_000
+BATCH = 512
 COMMON_SHARE = 2e-6
 END = np.uint64(1)  # stands for the end of a text among hashed words
 
@@ -51,6 +57,9 @@ class ClassModel:
     target: np.ndarray
     bias: np.ndarray
 
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        return self.context, self.position, self.target, self.bias
+
     def log_probabilities(self, previous: np.ndarray) -> np.ndarray:
         """Natural log probabilities of all classes after each row of ``CONTEXT`` classes."""
         predicted = sum(self.context[previous[:, j]] * self.position[j] for j in range(previous.shape[1]))
@@ -80,32 +89,87 @@ def contexts(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return before
 
 
-def train(classes: np.ndarray, before: np.ndarray, steps: int = STEPS, seed: int = 0) -> ClassModel:
-    """Noise-contrastive estimation: tell each real next class from classes drawn by frequency."""
+@dataclass
+class Learner:
+    """A model in training: noise-contrastive estimation with AdaGrad steps."""
+
+    model: ClassModel
+    sums: list[np.ndarray]  # squared gradients so far, one array for each of the model's
+    noise: np.ndarray  # how often each class is drawn
+
+    def step(self, classes: np.ndarray, previous: np.ndarray, rng: np.random.Generator) -> None:
+        """Tell the real next classes from classes drawn by frequency."""
+        model, log_noise = self.model, np.log(NOISE * self.noise)
+        drawn = rng.choice(CLASSES, NOISE, p=self.noise)
+        vectors = [model.context[previous[:, j]] for j in range(CONTEXT)]
+        predicted = sum(v * p for v, p in zip(vectors, model.position))
+        real = np.einsum("nd,nd->n", predicted, model.target[classes]) + model.bias[classes] - log_noise[classes]
+        false = predicted @ model.target[drawn].T + model.bias[drawn] - log_noise[drawn]
+        real_error = 1 / (1 + np.exp(-np.clip(real, -30, 30))) - 1
+        false_error = 1 / (1 + np.exp(-np.clip(false, -30, 30)))
+        back = real_error[:, None] * model.target[classes] + false_error @ model.target[drawn]
+        target = _summed_rows(classes, real_error[:, None] * predicted, CLASSES)
+        np.add.at(target, drawn, false_error.T @ predicted)
+        bias = np.bincount(classes, real_error, CLASSES) + np.bincount(drawn, false_error.sum(0), CLASSES)
+        context = sum(_summed_rows(previous[:, j], back * model.position[j], CLASSES + 1) for j in range(CONTEXT))
+        position = np.stack([np.einsum("nd,nd->d", back, v) for v in vectors])
+        for values, gradient, total in zip(model.arrays(), (context, position, target, bias), self.sums):
+            total += gradient**2
+            values -= 0.1 * gradient / np.sqrt(total)
+
+
+def _summed_rows(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the rows that belong to each of ``n`` places."""
+    width = rows.shape[1]
+    return np.bincount((at[:, None] * width + np.arange(width)).ravel(), rows.ravel(), n * width).reshape(n, width)
+
+
+def first_learner(classes: np.ndarray, before: np.ndarray, steps: int = STEPS, seed: int = 0) -> Learner:
+    """A learner after ``steps`` batches drawn from the given tokens."""
     rng = np.random.default_rng(seed)
     noise = (np.bincount(classes, minlength=CLASSES) + 1.0) / (len(classes) + CLASSES)
-    log_noise = np.log(NOISE * noise)
     model = ClassModel(rng.normal(0, 0.1, (CLASSES + 1, WIDTH)), np.ones((CONTEXT, WIDTH)), rng.normal(0, 0.1, (CLASSES, WIDTH)), np.log(noise))
-    sums = [np.full_like(p, 1e-6) for p in (model.context, model.position, model.target, model.bias)]
+    learner = Learner(model, [np.full_like(p, 1e-6) for p in model.arrays()], noise)
     for _ in range(steps if len(classes) else 0):
-        rows = rng.integers(0, len(classes), 512)
-        previous = before[rows]
-        vectors = model.context[previous]
-        predicted = (vectors * model.position).sum(1)
-        tried = np.concatenate([classes[rows][:, None], rng.choice(CLASSES, (len(rows), NOISE), p=noise)], 1)
-        score = np.einsum("nd,nkd->nk", predicted, model.target[tried]) + model.bias[tried] - log_noise[tried]
-        error = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
-        error[:, 0] -= 1
-        back = np.einsum("nk,nkd->nd", error, model.target[tried])
-        gradients = [np.zeros_like(s) for s in sums]
-        np.add.at(gradients[0], previous, back[:, None] * model.position)
-        gradients[1] = np.einsum("nd,njd->jd", back, vectors)
-        np.add.at(gradients[2], tried, error[:, :, None] * predicted[:, None])
-        gradients[3] = np.bincount(tried.ravel(), error.ravel(), CLASSES)
-        for values, gradient, total in zip((model.context, model.position, model.target, model.bias), gradients, sums):
-            total += gradient**2
-            values -= 0.1 * gradient / np.sqrt(total)
-    return ClassModel(*(p.astype(np.float32) for p in (model.context, model.position, model.target, model.bias)))
+        rows = rng.integers(0, len(classes), BATCH)
+        learner.step(classes[rows], before[rows], rng)
+    return learner
+
+
+def train(classes: np.ndarray, before: np.ndarray, steps: int = STEPS, seed: int = 0) -> ClassModel:
+    """The model learned from tokens held in memory."""
+    return first_learner(classes, before, steps, seed).model
+
+
+def trained_on_all(coded: DataFrame, learner: Learner, tokens: int) -> ClassModel:
+    """The mean of models that go on from ``learner``, each over its share of the texts.
+
+    ``coded`` has a text's ``key`` and its tokens' ``classes``, one byte each;
+    every token is an example once.
+    """
+
+    def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, rng, seen = deepcopy(learner), np.random.default_rng(0), 0
+        for batch in batches:
+            for _, group in batch["classes"].groupby(batch["classes"].map(len).cumsum() // TASK_TOKENS):
+                classes = np.frombuffer(b"".join(group), np.uint8).astype(np.int64)
+                before = contexts(classes, np.cumsum([0, *map(len, group)]))
+                order = rng.permutation(len(classes))
+                for i in range(0, len(order), BATCH):
+                    own.step(classes[order[i : i + BATCH]], before[order[i : i + BATCH]], rng)
+                seen += len(classes)
+        if seen:
+            values = np.concatenate([a.ravel() for a in own.model.arrays()])
+            yield pd.DataFrame({"place": np.arange(len(values)), "value": values * seen, "n": seen})
+
+    tasks = max(1, round(tokens / TASK_TOKENS))
+    models = coded.repartition(tasks, "key").sortWithinPartitions("key").mapInPandas(learned, "place int, value double, n long")
+    mean = models.groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place")["value"].to_numpy()
+    arrays = learner.model.arrays()
+    if not len(mean):
+        return learner.model
+    parts = np.split(mean, np.cumsum([a.size for a in arrays])[:-1])
+    return ClassModel(*(p.reshape(a.shape).astype(np.float32) for p, a in zip(parts, arrays)))
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,16 +225,21 @@ def scored(docs: DataFrame) -> DataFrame:
             classes, logs = np.where(known, table[1][at], classes), np.where(known, table[2][at], 0.0)
         return words, classes, logs, known, starts
 
-    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            keys, at = batch["key"].to_numpy(), 0
             for group in chunks(list(batch["text"])):
                 _, classes, _, _, starts = looked_up(group)
-                yield pd.DataFrame({"classes": [classes[a:b].astype(np.uint8).tobytes() for a, b in zip(starts[:-1], starts[1:])]})
+                found = [classes[a:b].astype(np.uint8).tobytes() for a, b in zip(starts[:-1], starts[1:])]
+                yield pd.DataFrame({"key": keys[at : at + len(group)], "classes": found})
+                at += len(group)
 
     rate = min(1.0, SAMPLE_DOCS / max(documents or 0, 1))
-    sample = training.where(F.pmod("key", F.lit(1_000_000)) < rate * 1_000_000).select("text").mapInPandas(sampled, "classes binary").toPandas()["classes"]
+    learnable = training.select("key", "text")
+    sample = learnable.where(F.pmod("key", F.lit(1_000_000)) < rate * 1_000_000).mapInPandas(coded, "key long, classes binary").toPandas()["classes"]
     flat = np.frombuffer(b"".join(sample), np.uint8).astype(np.int64)
-    model = train(flat, contexts(flat, np.cumsum([0, *map(len, sample)])))
+    learner = first_learner(flat, contexts(flat, np.cumsum([0, *map(len, sample)])))
+    model = trained_on_all(learnable.mapInPandas(coded, "key long, classes binary"), learner, total)
 
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

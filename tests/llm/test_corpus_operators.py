@@ -167,6 +167,14 @@ def test_scores(docs, rows):
     assert sum(r["score"] for r in found if r["held_out"]) > sum(r["base_score"] for r in found if r["held_out"])
 
 
+def test_scores_learn_from_documents_outside_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "SAMPLE_DOCS", 0)
+    cycle = [f"{a}{b}" for a in "abcde" for b in "wxyz"]
+    texts = [(i, " ".join(cycle[(i + j) % 20] for j in range(300))) for i in range(600)]
+    held = [r for r in scoring.scored(spark.createDataFrame(texts, "doc_id long, text string")).collect() if r["held_out"]]
+    assert held and all(r["score"] > 0.5 * r["base_score"] for r in held)  # each word follows from the one before
+
+
 def test_class_probabilities_are_normalised():
     classes = np.random.default_rng(0).integers(0, 5, 400)
     before = scoring.contexts(classes, np.array([0, 400]))

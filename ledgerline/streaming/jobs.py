@@ -124,7 +124,7 @@ def latest_txn_changelog(spark: SparkSession, tables_dir: str, chunks: int = REP
     ensure_utc(spark)
     root = new_run_dir(spark, "latest_txn_changelog")
     folder = land_topic(spark, tables_dir, "txn_raw", RAW_SCHEMA, f"{root}/landing", chunks)
-    staged = stage(parse_transactions(decode_txn_records(follow(spark, folder, RAW_SCHEMA, LATE_BOUND, 1))))
+    staged = stage(parse_transactions(decode_txn_records(follow(spark, folder, RAW_SCHEMA, files_per_batch=1))))
     _run(start_changelog(latest_txn_updates(staged), f"{root}/changelog", f"{root}/checkpoint"))
     return read_changelog(spark, f"{root}/changelog")
 
@@ -196,8 +196,8 @@ def txn_enriched_arrival_order(spark: SparkSession, tables_dir: str, chunks: int
     root = new_run_dir(spark, "txn_enriched_arrival_order")
     txn_folder = land_topic(spark, tables_dir, "txn_raw", RAW_SCHEMA, f"{root}/landing", chunks)
     acc_folder = land_topic(spark, tables_dir, "account_cdc", KEYED_SCHEMA, f"{root}/landing", chunks)
-    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA, LATE_BOUND, 1))))
-    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA, LATE_BOUND, 1))
+    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA, files_per_batch=1))))
+    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA, files_per_batch=1))
     query = (
         enrich_stream(staged, changes)
         .writeStream.outputMode("append")

@@ -16,7 +16,7 @@ from ledgerline.streaming.changelog import fold_changelog, read_changelog
 from ledgerline.streaming.landing import land_in_arrival_order, land_topic
 from ledgerline.streaming.stateful import live_sessions
 from tests.conftest import data_dir
-from tests.topics import key, login_value
+from tests.topics import account_value, at, key, login_value, txn_message, write_tables
 
 SMALL = "sf0.001"
 
@@ -67,6 +67,19 @@ def test_arrival_order_enrichment_keeps_every_transaction(spark):
     assert _rows(live, ["_partition", "_offset"]) == _rows(batch, ["_partition", "_offset"])
 
 
+def test_records_three_days_late_still_count(spark, tmp_tables):
+    hours = 3600
+    message = lambda i, acc: txn_message(f"TXN{i}", "PAYMENT", "P01", "10.00", acc, "2024-02-09 10:00:00", "ATM", "2024-02-09 10:00:01")
+    txn = [(0, i, at(100 * hours + i), message(i, "ACC001")) for i in range(3)] + [(0, 3, at(28 * hours), message(3, "ACC002"))]
+    value = account_value("Ann", 1.0, "Savings", "2024-02-09T10:00:00.000")
+    changes = [(0, i, at(s), key(acc), value) for i, (s, acc) in enumerate([(100 * hours, "ACC001"), (27 * hours, "ACC002"), (101 * hours, "ACC003")])]
+    folder = write_tables(spark, tmp_tables, txn=txn, accounts=changes)
+    latest = fold_changelog(jobs.latest_txn_changelog(spark, folder, chunks=4), ["acc_no"])
+    assert _rows(latest, ["acc_no", "latest_txn_id"]) == [("ACC001", "TXN2"), ("ACC002", "TXN3")]
+    live = {r.txn_id: r.account_name for r in jobs.txn_enriched_arrival_order(spark, folder, chunks=4).collect()}
+    assert set(live) == {"TXN0", "TXN1", "TXN2", "TXN3"} and live["TXN3"] == "Ann"
+
+
 def test_live_session_changes_fold_to_the_batch_sessions(spark):
     changes = jobs.logins_session_live_changes(spark, data_dir(SMALL), chunks=4).collect()
     alive = {}

@@ -1,7 +1,7 @@
 """Near-duplicate documents by min-max hashing of word shingles.
 
 Every permutation of the shingle hashes gives two signature values, the
-smallest and the largest, for one evaluation.  Five values make a band;
+smallest and the largest, for one evaluation.  Four values make a band;
 documents that agree in a band are compared.
 
 Documents of equal sets form a class and take part once.  Inside a band's
@@ -34,7 +34,7 @@ from ledgerline.session import ship_package
 
 WIDTH = 5
 PERMUTATIONS = 65
-BAND_ROWS = 5
+BAND_ROWS = 4
 SIMILARITY_PERCENT = 75
 PIVOTS = 2
 PIVOT_GROWTH = 32

@@ -115,6 +115,12 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert near_duplicates.without_near_duplicates(docs).count() == len(set(parent.values())) + 1
 
 
+def test_similar_sets_share_a_band():
+    hashes = np.random.default_rng(6).integers(0, 1 << 63, (8000, 32), np.uint64)  # 24 of 32 in common
+    left, right = (near_duplicates._bands(near_duplicates.min_max_signatures(list(s)), near_duplicates.BAND_ROWS) for s in (hashes[:, :28], np.delete(hashes, range(24, 28), 1)))
+    assert (left == right).any(1).all()
+
+
 def test_components_agree_at_any_size(spark):
     rng = random.Random(3)
     edges = [(i, i + 1) for i in range(0, 30)] + [(rng.randint(100, 200), rng.randint(100, 200)) for _ in range(60)]

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "end of text"
+# One object without inner braces or one string without escapes, and nothing after it.
+_PLAIN = r'^[ \t\n\r]*(\{[^{}]*+\}|"[^"\\]*+")[ \t\n\r]*$'
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -21,15 +22,19 @@ def _col(c: Column | str) -> Column:
 def parse(text: Column | str) -> Column:
     """JSON text as a variant; NULL when the text is not exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores what follows.  The
-    text is therefore read as the first element of an array whose second one
-    marks its end.
+    Spark's parser stops after the first value and ignores what follows.  Most
+    texts end with their only closing brace or quote, so nothing can follow.
+    Any other text is read as the first element of an array whose second one
+    is the text's own hash, which no text can contain.
 
     Parse once into a column and derive fields from it: every call of this
     function in an expression parses the text again.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant"))
+    text = _col(text)
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+    whole = F.filter(F.array(pair), lambda p: F.try_variant_get(p, "$[1]", "string") == mark)
+    return F.when(text.rlike(_PLAIN), F.try_parse_json(text)).otherwise(F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant"))
 
 
 # Valid JSON whose first non-blank character is '"' is a string, and '{' an object.

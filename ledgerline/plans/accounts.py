@@ -16,10 +16,11 @@ from ledgerline.operators.changelog import latest_values, merge_state, snapshot,
 from ledgerline.operators.scans import previous_value
 from ledgerline.plans.sql_parts import ACCOUNT_CHANGES, ACCOUNT_TABLE, with_parts
 from ledgerline.plans.increments import DAYS, FIRST_DAY, day_increments, increment_filter
-from ledgerline.plans.store import pull_by_key, store_keyed, write_table
+from ledgerline.plans.store import served, write_table
 from ledgerline.session import ensure_utc, new_run_dir, path_exists
 from ledgerline.sources.accounts import account_changes
 from ledgerline.sources.encoders import json_key, json_value
+from ledgerline.sources.stored import BUCKET, StoredTables, bucket_of
 
 SNAPSHOT_COLUMNS = ["account_id", "account_name", "account_balance", "account_type", "update_ts", "op"]
 PAYLOAD = SNAPSHOT_COLUMNS[1:]
@@ -134,10 +135,10 @@ PULL_ACCOUNT = "ACC0000000007"
 
 
 def account_pull_by_key(spark: SparkSession, tables_dir: str, account_id: str = PULL_ACCOUNT) -> DataFrame:
-    """Build and store the account table, then answer one key from it."""
-    path = new_run_dir(spark, "account_table")
-    store_keyed(account_snapshot(spark, tables_dir), path, "account_id")
-    return pull_by_key(spark, path, "account_id", account_id).select(*SNAPSHOT_COLUMNS)
+    """One account's current row, from the stored account table."""
+    ensure_utc(spark)
+    store = served(spark, tables_dir, "account_cdc", "account_snapshot", "account_id", account_snapshot)
+    return store.pull("account_snapshot", "account_id", account_id).select(*SNAPSHOT_COLUMNS)
 
 
 STATE_COLUMNS = PAYLOAD + ["deleted"] + LOG_ORDER
@@ -147,25 +148,42 @@ def live_rows(state: DataFrame) -> DataFrame:
     return state.where(~F.col("deleted")).select(*SNAPSHOT_COLUMNS)
 
 
+# Name of the stored account table that changes are merged into.
+ACCOUNTS = "accounts"
 # Records before this moment form the first stored account table.
 UPSERT_SPLIT = "2024-03-07 00:00:00"
 
 
-def account_snapshot_upsert(spark: SparkSession, tables_dir: str, split: str = UPSERT_SPLIT) -> DataFrame:
-    """Store the table of the early records, then merge the later ones into it.
+def merge_stored_accounts(store: StoredTables, changes: DataFrame) -> None:
+    """Upsert changes into the stored account table, in place.
 
-    The stored state keeps each key's winning position and its tombstone, so
-    a record that lost to a delete stays lost and a replayed merge is a no-op.
+    Only buckets of changed accounts are written anew; all others keep their
+    files.  The table switches to the new state at once, so a merge that fails
+    leaves the old one.  It keeps each key's winning position and its
+    tombstone: a record that lost to a delete stays lost, and merging the same
+    records again changes nothing.
     """
+    state = store.state()
+    new = state_with_tombstones(changes, "account_id", LOG_ORDER, PAYLOAD).persist()
+    bucket = bucket_of(F.col("account_id"))
+    touched = [r[0] for r in new.select(bucket).distinct().collect()]
+    stored = store.read(ACCOUNTS, touched, state)
+    merged = new if stored is None else merge_state(stored, new, "account_id", LOG_ORDER, PAYLOAD)
+    version = state["version"] + 1
+    written = store.write(ACCOUNTS, version, merged.withColumn(BUCKET, bucket), ["account_id"])
+    store.publish(version, {ACCOUNTS: written}, {ACCOUNTS: touched}, {})
+    new.unpersist()
+
+
+def account_snapshot_upsert(spark: SparkSession, tables_dir: str, split: str = UPSERT_SPLIT) -> DataFrame:
+    """Store the table of the early records, then merge the later ones into it."""
     changes = _changes_for_folds(spark, tables_dir)
     cut = F.to_timestamp(F.lit(split))
-    root = new_run_dir(spark, "account_upsert")
-    first = state_with_tombstones(changes.where(F.col("_rowtime") < cut), "account_id", LOG_ORDER, PAYLOAD)
-    write_table(first, f"{root}/v0")
-    stored = spark.read.parquet(f"{root}/v0")
-    merged = merge_state(stored, changes.where(F.col("_rowtime") >= cut), "account_id", LOG_ORDER, PAYLOAD)
-    write_table(merged, f"{root}/v1")
-    return live_rows(spark.read.parquet(f"{root}/v1"))
+    store = StoredTables(spark, new_run_dir(spark, "account_upsert"))
+    merge_stored_accounts(store, changes.where(F.col("_rowtime") < cut))
+    merge_stored_accounts(store, changes.where(F.col("_rowtime") >= cut))
+    stored = store.read(ACCOUNTS)
+    return live_rows(stored)
 
 
 def account_snapshot_incremental(

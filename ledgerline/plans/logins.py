@@ -18,7 +18,7 @@ from ledgerline.functions.time import local_date
 from ledgerline.operators.windows import UTC7, sessionize, window_labels, windowed_counts
 from ledgerline.plans.increments import DAYS, FIRST_DAY, day_increments, increment_filter
 from ledgerline.plans.sql_parts import LOGINS, hms_utc7, local_day_utc7, ts_ms, with_parts
-from ledgerline.plans.store import pull_by_key, store_keyed, write_table
+from ledgerline.plans.store import served, write_table
 from ledgerline.session import ensure_utc, new_run_dir, path_exists
 from ledgerline.sources.logins import keyed_logins, logins
 
@@ -128,23 +128,23 @@ PULL_USER = "USER000000001"
 PULL_SESSION_USER = "USER000100000"
 
 
-def _pull(spark: SparkSession, table: DataFrame, name: str, user_id: str) -> DataFrame:
-    path = new_run_dir(spark, name)
-    store_keyed(table, path, "user_id")
-    return pull_by_key(spark, path, "user_id", user_id).select(*COUNT_COLUMNS)
+def _pull(spark: SparkSession, tables_dir: str, build, user_id: str) -> DataFrame:
+    """One user's rows of a login table, from the stored table."""
+    ensure_utc(spark)
+    store = served(spark, tables_dir, "login_events", build.__name__, "user_id", build)
+    return store.pull(build.__name__, "user_id", user_id).select(*COUNT_COLUMNS)
 
 
 def login_windows_pull_by_user(spark: SparkSession, tables_dir: str, user_id: str = PULL_USER) -> DataFrame:
-    """Store the tumbling table, then read one user's rows from it."""
-    return _pull(spark, logins_tumbling(spark, tables_dir), "logins_tumbling", user_id)
+    return _pull(spark, tables_dir, logins_tumbling, user_id)
 
 
 def login_hopping_pull_by_user(spark: SparkSession, tables_dir: str, user_id: str = PULL_USER) -> DataFrame:
-    return _pull(spark, logins_hopping(spark, tables_dir), "logins_hopping", user_id)
+    return _pull(spark, tables_dir, logins_hopping, user_id)
 
 
 def login_session_pull_by_user(spark: SparkSession, tables_dir: str, user_id: str = PULL_SESSION_USER) -> DataFrame:
-    return _pull(spark, logins_session(spark, tables_dir), "logins_session", user_id)
+    return _pull(spark, tables_dir, logins_session, user_id)
 
 
 def merge_sessions(stored: DataFrame | None, new_logins: DataFrame) -> DataFrame:

@@ -1,49 +1,33 @@
-"""Stored tables: written once by a job, then looked up by key.
+"""Stored tables that answer pull queries.
 
-A stored keyed table is written in hash buckets of its key, one folder per
-bucket, and sorted by key inside each file.  A pull query for one key reads
-one bucket folder (partition pruning) and skips row groups by their key
-statistics (pushed filter), instead of rereading the changelog.
+A table is built once from its topic and kept in buckets of its key.  As long
+as the topic's files stay the same, a pull query reads the buckets of its key
+and nothing else; row-group statistics of the sorted key narrow it further.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.encoders import partition_for
-
-KEY_BUCKET = "_key_bucket"
-
-
-BUCKETS = 64
-
-
-def store_keyed(df: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> None:
-    """Write a table bucketed by ``key`` (one folder per bucket).
-
-    Rows are range-partitioned on (bucket, key): the number of writing tasks
-    follows the data size, each task writes into one or two bucket folders,
-    and its files are sorted by key, so row-group statistics narrow a lookup.
-    """
-    (
-        df.withColumn(KEY_BUCKET, partition_for(F.col(key), buckets))
-        .repartitionByRange(KEY_BUCKET, key)
-        .sortWithinPartitions(KEY_BUCKET, key)
-        .write.mode("overwrite")
-        .partitionBy(KEY_BUCKET)
-        .parquet(path)
-    )
-
-
-def pull_by_key(spark: SparkSession, path: str, key: str, value: str, buckets: int = BUCKETS) -> DataFrame:
-    """Rows of a stored table for one key value, read from its bucket only."""
-    bucket = partition_for(F.lit(value), buckets)
-    return (
-        spark.read.parquet(path)
-        .where((F.col(KEY_BUCKET) == bucket) & (F.col(key) == F.lit(value)))
-        .drop(KEY_BUCKET)
-    )
+from ledgerline.session import storage_root
+from ledgerline.sources.stored import BUCKET, StoredTables, bucket_of, content_of
+from ledgerline.sources.topics import table_path
+
+
+def served(spark: SparkSession, tables_dir: str, topic: str, name: str, key: str, build: Callable[[SparkSession, str], DataFrame]) -> StoredTables:
+    """The store that holds the table ``name``, built anew only if the topic has changed since."""
+    source = table_path(tables_dir, topic)
+    store = StoredTables(spark, f"{storage_root(spark)}/served/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
+    content, state = content_of(spark, source), store.state()
+    if state["notes"].get("content") != content:
+        version = state["version"] + 1
+        written = store.write(name, version, build(spark, tables_dir).withColumn(BUCKET, bucket_of(F.col(key))), [key])
+        store.publish(version, {name: written}, {name: None}, {"content": content})
+    return store
 
 
 def write_table(df: DataFrame, path: str) -> None:

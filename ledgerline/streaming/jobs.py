@@ -1,9 +1,11 @@
 """Streaming jobs over topic folders.
 
 Each job follows one or more topic folders with an explicit schema, from the
-earliest file, drops records delivered twice within a watermark, and keeps
-its progress in a checkpoint under the storage root, so a stopped job
-resumes where it left off without losing or repeating a record.
+earliest file, counts records delivered twice once, and keeps its progress in
+a checkpoint, so a stopped job resumes where it left off without losing or
+repeating a record.  Windows and joins that use Spark's own state drop records
+later than their bound; kept tables (:mod:`ledgerline.streaming.tables`) take
+records however late.
 
 The registered jobs below replay the stored dumps: each topic is landed in
 arrival order (see :mod:`ledgerline.streaming.landing`), the streaming
@@ -32,16 +34,9 @@ from ledgerline.sources.encoders import json_value
 from ledgerline.sources.transactions import TXN_FIELDS, decode_txn_records, parse_transactions
 from ledgerline.streaming.changelog import BATCH, batch_writer, read_changelog, start_changelog
 from ledgerline.streaming.landing import land_topic
-from ledgerline.streaming.stateful import (
-    ENRICH_OUTPUT,
-    FEED_STATE,
-    change_feed,
-    ENRICH_STATE,
-    SESSION_OUTPUT,
-    SESSION_STATE,
-    enrich_in_arrival_order,
-    live_sessions,
-)
+from ledgerline.streaming.kept import TABLES, ArrivalEnrichment, Followed
+from ledgerline.streaming.stateful import FEED_STATE, change_feed
+from ledgerline.streaming.tables import ACCOUNTS, LOGINS, TXN, start_tables
 
 # Records arrive up to about 40 hours late; copies are dropped within this bound.
 LATE_BOUND = "48 hours"
@@ -131,117 +126,68 @@ def latest_txn_changelog(spark: SparkSession, tables_dir: str, chunks: int = REP
 
 # Enrichment in arrival order -------------------------------------------------
 
-
-def _enrichment_input(staged: DataFrame, changes: DataFrame) -> DataFrame:
-    txn = staged.select(
-        F.col("acc_no").alias("_k"),
-        F.lit(1).alias("_side"),
-        "_rowtime",
-        "_partition",
-        "_offset",
-        "txn_id",
-        "txn_code",
-        "txn_amt",
-        F.lit(None).cast("string").alias("account_name"),
-        F.lit(None).cast("string").alias("account_type"),
-        F.lit(None).cast("double").alias("account_balance"),
-        F.lit(None).cast("boolean").alias("deleted"),
-    )
-    acc = changes.where(F.col("account_id").isNotNull()).select(
-        F.col("account_id").alias("_k"),
-        F.lit(0).alias("_side"),
-        "_rowtime",
-        "_partition",
-        "_offset",
-        F.lit(None).cast("string").alias("txn_id"),
-        F.lit(None).cast("string").alias("txn_code"),
-        F.lit(None).cast("double").alias("txn_amt"),
-        "account_name",
-        "account_type",
-        "account_balance",
-        "deleted",
-    )
-    return txn.unionByName(acc)
+ENRICHED = (
+    "join_key string, txn_id string, txn_code string, txn_amt double, account_name string, account_type string, account_balance double"
+)
 
 
-def enrich_stream(staged: DataFrame, changes: DataFrame) -> DataFrame:
-    """Streaming stream-table join: state per account, events in arrival order.
+def start_enrichment(
+    spark: SparkSession,
+    acc_folder: str,
+    txn_folder: str,
+    root: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Live enrichment: JSON records of accepted transactions under ``root/messages/txn_enriched``.
 
-    Transactions without an account number pass through unmatched.
+    Each landing interval is taken as a whole: its transactions see the
+    interval's own account changes up to their record time, and before those
+    the account rows known from earlier intervals.  The same arrivals give the
+    same rows, wherever micro-batches are cut and the job is stopped.
     """
-    rows = _enrichment_input(staged, changes)
-    keyed = rows.where(F.col("_k").isNotNull())
-    matched = keyed.groupBy("_k").applyInPandasWithState(
-        enrich_in_arrival_order, ENRICH_OUTPUT, ENRICH_STATE, "append", GroupStateTimeout.NoTimeout
+    tables = {"txn_enriched": ArrivalEnrichment(), "account_snapshot": TABLES["account_snapshot"]}
+    folders = {TXN: txn_folder, ACCOUNTS: acc_folder}
+    return start_tables(spark, folders, root, checkpoint, tables, files_per_batch, by_interval=True, available_now=available_now)
+
+
+def read_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched transactions written under ``root``, with the position of each record."""
+    written = spark.read.schema("msg_key string, msg_value string").parquet(f"{root}/messages/txn_enriched")
+    at = F.from_json("msg_key", "_PARTITION int, _OFFSET long")
+    row = F.from_json("msg_value", ", ".join(f"{name.upper()} {kind}" for name, kind in (f.split() for f in ENRICHED.split(", "))))
+    names = [f.split()[0] for f in ENRICHED.split(", ")]
+    return written.select(at.alias("at"), row.alias("row")).select(
+        *[F.col(f"row.{n.upper()}").alias(n) for n in names], F.col("at._PARTITION").alias("_partition"), F.col("at._OFFSET").alias("_offset")
     )
-    unkeyed = rows.where(F.col("_k").isNull() & (F.col("_side") == 1)).select(
-        F.lit(None).cast("string").alias("join_key"),
-        "txn_id",
-        "txn_code",
-        "txn_amt",
-        F.lit(None).cast("string").alias("account_name"),
-        F.lit(None).cast("string").alias("account_type"),
-        F.lit(None).cast("double").alias("account_balance"),
-        "_partition",
-        "_offset",
-    )
-    return matched.unionByName(unkeyed)
 
 
-def txn_enriched_arrival_order(spark: SparkSession, tables_dir: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
-    """Live enrichment: a transaction sees the account changes that arrived
-    in its own or an earlier micro-batch, up to its record time."""
+def txn_enriched_arrival_order(spark: SparkSession, tables_dir: str, chunks: int = REPLAY_CHUNKS, files_per_batch: int | None = None) -> DataFrame:
+    """Accepted transactions with the account state as it had arrived when they were processed."""
     ensure_utc(spark)
-    ship_package(spark)
     root = new_run_dir(spark, "txn_enriched_arrival_order")
-    txn_folder = land_topic(spark, tables_dir, "txn_raw", RAW_SCHEMA, f"{root}/landing", chunks)
-    acc_folder = land_topic(spark, tables_dir, "account_cdc", KEYED_SCHEMA, f"{root}/landing", chunks)
-    staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA, files_per_batch=1))))
-    changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA, files_per_batch=1))
-    query = (
-        enrich_stream(staged, changes)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/out")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.read.parquet(f"{root}/out")
+    txn_folder = land_topic(spark, tables_dir, TXN, RAW_SCHEMA, f"{root}/landing", chunks)
+    acc_folder = land_topic(spark, tables_dir, ACCOUNTS, KEYED_SCHEMA, f"{root}/landing", chunks)
+    _run(start_enrichment(spark, acc_folder, txn_folder, root, f"{root}/checkpoint", files_per_batch))
+    return read_enriched(spark, root)
 
 
 # Live sessions ---------------------------------------------------------------
 
-SESSION_GAP_MS = 30_000
-
-
-def live_session_changes(logins: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Session rows as logins arrive, with retractions of replaced bounds."""
-    rows = logins.where(F.col("user_id").isNotNull()).select("user_id", "_rowtime", F.unix_millis("_rowtime").alias("t_ms"))
-    return rows.groupBy("user_id").applyInPandasWithState(
-        live_sessions(gap_ms), SESSION_OUTPUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
 
 def logins_session_live_changes(spark: SparkSession, tables_dir: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
-    """Live session rows, open sessions included; ``retract`` marks old bounds."""
+    """Live session rows, open sessions included; ``retract`` marks old bounds.
+
+    A session that grows or merges with another comes with a retraction of the
+    rows it replaces, in the same ``_batch_id``.
+    """
     ensure_utc(spark)
-    ship_package(spark)
     root = new_run_dir(spark, "logins_session_live_changes")
-    folder = land_topic(spark, tables_dir, "login_events", KEYED_SCHEMA, f"{root}/landing", chunks)
-    logins = decode_logins(follow(spark, folder, KEYED_SCHEMA, LATE_BOUND, 1))
-    query = (
-        live_session_changes(logins)
-        .writeStream.outputMode("append")
-        .foreachBatch(batch_writer(f"{root}/changes"))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    changes = read_changelog(spark, f"{root}/changes")
-    return window_labels(changes, UTC7)
+    folder = land_topic(spark, tables_dir, LOGINS, KEYED_SCHEMA, f"{root}/landing", chunks)
+    sessions = Followed(TABLES["logins_session"], f"{root}/changes")
+    _run(start_tables(spark, {LOGINS: folder}, root, f"{root}/checkpoint", {"logins_session": sessions}, files_per_batch=1))
+    return window_labels(read_changelog(spark, f"{root}/changes"), UTC7)
 
 
 # Tumbling counts with a grace period -----------------------------------------
@@ -323,19 +269,19 @@ def start_pairing(
     txn_folder: str,
     out_dir: str,
     checkpoint: str,
-    how: str = "inner",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream-stream pairing within 30 s, written as JSON records.
 
     Both inputs carry the record-time watermark, so join state is dropped
-    once a record can no longer pair, and outer rows are emitted once their
-    band has passed.  The join key includes a time bucket, which spreads a
-    hot account over many state-store partitions.
+    once a record can no longer pair.  The join key includes a time bucket,
+    which spreads a hot account over many state-store partitions.  Outer joins
+    are kept tables (:class:`ledgerline.streaming.kept.KeptPairs`): they show
+    a record without partner at once and take it back when a partner comes.
     """
     changes = decode_accounts(follow(spark, acc_folder, KEYED_SCHEMA, LATE_BOUND))
     staged = stage(parse_transactions(decode_txn_records(follow(spark, txn_folder, RAW_SCHEMA, LATE_BOUND))))
-    pairs = pair(changes, staged, how)
+    pairs = pair(changes, staged)
     fields = {c.upper(): F.col(c) for c in pairs.columns}
     records = pairs.select("acc_partition", "acc_offset", "txn_partition", "txn_offset", json_value(fields).alias("msg_value"))
     writer = (

@@ -15,11 +15,13 @@ from ledgerline.operators.changelog import latest_values_with_order
 from ledgerline.operators.joins import as_of_join
 from ledgerline.operators.windows import UTC7, window_labels, windowed_counts
 from ledgerline.plans.accounts import LOG_ORDER, PAYLOAD
+from ledgerline.plans.enrichment import PAIR_COLUMNS, PAIR_WITHIN_SECONDS, pair
 from ledgerline.plans.logins import GAP_SECONDS, merge_sessions
 from ledgerline.plans.transactions import HOP, LATEST_TXN_VALUES, RECORD_ORDER, WINDOW
 from ledgerline.sources.encoders import json_value
 from ledgerline.sources.stored import BUCKET, HASHES, StoredTables, bucket_of, day_number, hash_part
 from ledgerline.sources.transactions import TXN_FIELDS
+from ledgerline.streaming.changelog import batch_writer
 from ledgerline.streaming.tables import KeptTable, NewRecords, Update
 
 #: Balances are added and taken away again, so their sum is kept exact.
@@ -207,6 +209,82 @@ class KeptSessions:
         return stored if stored is None else stored.select("user_id", "window_start", "window_end", "login_count").distinct()
 
 
+@dataclass(frozen=True)
+class Followed:
+    """A kept table whose changes also go to ``folder``, as rows: replaced ones with ``retract``, then their successors."""
+
+    table: KeptTable | KeptSessions
+    folder: str
+
+    @property
+    def keys(self) -> list[str]:
+        return self.table.keys
+
+    def update(self, store: StoredTables, name: str, version: int, state: dict, new: NewRecords) -> Update:
+        update = self.table.update(store, name, version, state, new)
+        sides = F.array(*[F.struct(F.col(side).alias("row"), F.lit(side == "before").alias("retract")) for side in ("before", "after")])
+        rows = update.changes.select(F.inline(sides)).where(F.col("row").isNotNull()).select("row.*", "retract")
+        batch_writer(self.folder)(rows, version)
+        return update
+
+
+# Pairs of account changes and transactions -------------------------------------------
+
+_PAIR_KEY = ("acc_partition", "acc_offset", "txn_partition", "txn_offset")
+_PAIR_SIDES = {
+    "change": ["account_id", "account_name", "account_balance", "account_type", "update_ts", "deleted", *RECORD_ORDER],
+    "txn": ["acc_no", "txn_id", "txn_code", "txn_amt", "txn_type", "update_ts", *RECORD_ORDER],
+}
+
+
+@dataclass(frozen=True)
+class KeptPairs:
+    """Account changes and transactions within 30 seconds, for any kind of outer join.
+
+    A record without a partner is a row of its own, and leaves the table when
+    a partner arrives, however late.  Both inputs are kept by day; a batch
+    joins only the days around its records, with and without them, and what
+    differs is the change.
+    """
+
+    how: str = "inner"
+    keys: tuple = _PAIR_KEY
+
+    def update(self, store: StoredTables, name: str, version: int, state: dict, new: NewRecords) -> Update:
+        sides = {"change": new.accounts, "txn": new.transactions}
+        rows = None
+        for side, frame in sides.items():
+            kept = F.struct(*_PAIR_SIDES[side]).alias(side)
+            one = frame.select(F.col(_PAIR_SIDES[side][0]).alias("key"), F.col("_rowtime").alias("time"), kept)
+            rows = one if rows is None else rows.unionByName(one, allowMissingColumns=True)
+        rows = rows.persist()
+        own = bucket_of(F.col("key"), day_number(F.col("time")))
+        # A new record changes whether its partners are alone, and their partners are up to twice as far away.
+        reach = F.expr(f"INTERVAL {2 * PAIR_WITHIN_SECONDS} SECONDS")
+        around = F.array(*[bucket_of(F.col("key"), day_number(t)) for t in (F.col("time") - reach, F.col("time") + reach)])
+        buckets = [r[0] for r in rows.select(F.explode(around)).distinct().collect()]
+        touched = [r[0] for r in rows.select(own).distinct().collect()]
+
+        def paired(found: DataFrame) -> DataFrame:
+            return pair(*[found.where(F.col(side).isNotNull()).select(f"{side}.*") for side in _PAIR_SIDES], self.how)
+
+        before = store.read(name, buckets, state)
+        signed = paired(rows if before is None else before.unionByName(rows)).withColumn("sign", F.lit(1))
+        stored = rows
+        if before is not None:
+            signed = signed.unionByName(paired(before).withColumn("sign", F.lit(-1)))
+            stored = store.read(name, touched, state).unionByName(rows)
+        written = store.write(name, version, stored.withColumn(BUCKET, own), ["key", "time"])
+        row = F.struct(*PAIR_COLUMNS)
+        side = lambda sign: F.first(F.when(F.col("sign") == sign, row), ignorenulls=True)
+        changes = signed.groupBy(*self.keys).agg(side(-1).alias("before"), side(1).alias("after"))
+        return Update(written, touched, changes.where(~F.equal_null("before", "after")))
+
+    def rows(self, store: StoredTables, name: str) -> DataFrame | None:
+        stored = store.read(name)
+        return stored if stored is None else pair(*[stored.where(F.col(side).isNotNull()).select(f"{side}.*") for side in _PAIR_SIDES], self.how)
+
+
 # Enrichment as records arrive --------------------------------------------------------
 
 
@@ -241,7 +319,7 @@ class ArrivalEnrichment:
         return Update(None, [], rows)
 
 
-TABLES: dict[str, KeptTable | KeptSessions] = dict(
+TABLES: dict[str, KeptTable | KeptSessions | KeptPairs] = dict(
     txn_count_per_account=txn_count_per_account,
     txn_amount_total_per_account=txn_amount_total_per_account,
     txn_tumbling_per_account=_account_windows(None),
@@ -257,4 +335,8 @@ TABLES: dict[str, KeptTable | KeptSessions] = dict(
     logins_tumbling=_login_windows(None),
     logins_hopping=_login_windows(HOP),
     logins_session=KeptSessions(),
+    account_txn_correlated=KeptPairs("inner"),
+    account_txn_stream_left=KeptPairs("left"),
+    account_txn_stream_right=KeptPairs("right"),
+    account_txn_stream_full=KeptPairs("full"),
 )

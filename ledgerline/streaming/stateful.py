@@ -1,9 +1,8 @@
-"""Stateful processors for the two streaming operators Spark lacks.
+"""The stateful processor behind the live change feed.
 
-Both run with ``applyInPandasWithState``: Spark groups a micro-batch by key,
+It runs with ``applyInPandasWithState``: Spark groups a micro-batch by key,
 ships each key's rows to a Python worker as Arrow batches, and keeps the
-key's state in its state store between batches.  The per-key work is
-vectorized with pandas and numpy.
+key's state in its state store between batches.
 """
 
 from __future__ import annotations
@@ -13,130 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-# Enrichment in arrival order -------------------------------------------------
-
-ENRICH_INPUT = (
-    "_k string, _side int, _rowtime timestamp, _partition int, _offset bigint, "
-    "txn_id string, txn_code string, txn_amt double, "
-    "account_name string, account_type string, account_balance double, deleted boolean"
-)
-ENRICH_STATE = "account_name string, account_type string, account_balance double, deleted boolean"
-ENRICH_OUTPUT = (
-    "join_key string, txn_id string, txn_code string, txn_amt double, account_name string, "
-    "account_type string, account_balance double, _partition int, _offset bigint"
-)
-_ACCOUNT_FIELDS = ["account_name", "account_type", "account_balance", "deleted"]
-
-
-def enrich_in_arrival_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Give each transaction the account row as known when it is processed.
-
-    The state is the key's current account row.  Inside a micro-batch, rows
-    are taken in record-time order with account changes before transactions
-    of the same instant; changes arriving in later batches are not seen.
-    """
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["_rowtime", "_side", "_offset"], kind="stable").reset_index(drop=True)
-    n = len(rows)
-    is_account = (rows["_side"] == 0).to_numpy()
-    last = np.maximum.accumulate(np.where(is_account, np.arange(n), -1)) if n else np.array([], dtype=int)
-
-    known = pd.DataFrame({c: [None] * n for c in _ACCOUNT_FIELDS}, dtype=object)
-    found = last >= 0
-    if found.any():
-        known.loc[found, _ACCOUNT_FIELDS] = rows.loc[last[found], _ACCOUNT_FIELDS].to_numpy()
-    has_state = state.exists
-    if has_state and (~found).any():
-        known.loc[~found, _ACCOUNT_FIELDS] = [list(state.get)] * int((~found).sum())
-    matched = found | has_state
-
-    if is_account.any():
-        latest = rows.loc[np.flatnonzero(is_account)[-1], _ACCOUNT_FIELDS]
-        state.update(tuple(None if pd.isna(v) else v for v in latest))
-
-    txn = ~is_account
-    live = matched & ~known["deleted"].fillna(True).astype(bool).to_numpy()
-    out = pd.DataFrame(
-        {
-            "join_key": np.where(live, key[0], None),
-            "txn_id": rows["txn_id"],
-            "txn_code": rows["txn_code"],
-            "txn_amt": rows["txn_amt"],
-            "account_name": np.where(live, known["account_name"], None),
-            "account_type": np.where(live, known["account_type"], None),
-            "account_balance": pd.to_numeric(pd.Series(np.where(live, known["account_balance"], None)), errors="coerce"),
-            "_partition": rows["_partition"],
-            "_offset": rows["_offset"],
-        }
-    )
-    yield out[txn].reset_index(drop=True)
-
-
-# Live sessions ---------------------------------------------------------------
-
-SESSION_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
-SESSION_OUTPUT = "user_id string, window_start timestamp, window_end timestamp, login_count bigint, retract boolean"
-
-
-def merge_intervals(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap: int):
-    """Merge intervals whose distance is at most ``gap`` (vectorized sweep)."""
-    order = np.argsort(starts, kind="stable")
-    s, e, c = starts[order], ends[order], counts[order]
-    reach = np.maximum.accumulate(e)
-    new = np.ones(len(s), dtype=bool)
-    new[1:] = s[1:] - reach[:-1] > gap
-    group = np.cumsum(new) - 1
-    k = int(group[-1]) + 1 if len(group) else 0
-    out_s = np.full(k, np.iinfo(np.int64).max)
-    out_e = np.full(k, np.iinfo(np.int64).min)
-    out_c = np.zeros(k, dtype=np.int64)
-    np.minimum.at(out_s, group, s)
-    np.maximum.at(out_e, group, e)
-    np.add.at(out_c, group, c)
-    return out_s, out_e, out_c
-
-
-def live_sessions(gap_ms: int):
-    """A processor keeping a user's open sessions and emitting their changes.
-
-    Each micro-batch merges the new logins into the open sessions.  Every
-    session that changed is emitted twice over time: a retraction of its
-    old bounds (``retract`` true) and its new row.  Sessions whose end is
-    more than ``gap`` behind the watermark can no longer grow and leave the
-    state; an event-time timeout drops the key once all have closed.
-    """
-
-    def process(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        times = pd.concat(list(batches), ignore_index=True)["t_ms"].to_numpy(dtype=np.int64)
-        if state.exists:
-            old_s, old_e, old_c = (np.array(v, dtype=np.int64) for v in state.get)
-        else:
-            old_s = old_e = old_c = np.array([], dtype=np.int64)
-        s, e, c = merge_intervals(
-            np.concatenate([old_s, times]), np.concatenate([old_e, times]), np.concatenate([old_c, np.ones(len(times), np.int64)]), gap_ms
-        )
-        before = set(zip(old_s.tolist(), old_e.tolist(), old_c.tolist()))
-        after = set(zip(s.tolist(), e.tolist(), c.tolist()))
-        gone = sorted(before - after)
-        born = sorted(after - before)
-        watermark = state.getCurrentWatermarkMs()
-        keep = e + gap_ms >= watermark
-        state.update((s[keep].tolist(), e[keep].tolist(), c[keep].tolist()))
-        state.setTimeoutTimestamp(int(max(e.max() + gap_ms, watermark + 1)))
-        rows = [(key[0], a, b, n, True) for a, b, n in gone] + [(key[0], a, b, n, False) for a, b, n in born]
-        out = pd.DataFrame(rows, columns=["user_id", "window_start", "window_end", "login_count", "retract"])
-        out["window_start"] = pd.to_datetime(out["window_start"], unit="ms", utc=True)
-        out["window_end"] = pd.to_datetime(out["window_end"], unit="ms", utc=True)
-        yield out
-
-    return process
-
-
-# Change feed of a table --------------------------------------------------------
-
 FEED_STATE = "live boolean, last_offset bigint"
 
 

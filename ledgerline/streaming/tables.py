@@ -199,7 +199,7 @@ def messages(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.select(
         key.alias("msg_key"),
         F.when(F.col("after").isNotNull(), json_value(value)).alias("msg_value"),
-        partition_for(F.col(keys[0]), OUTPUT_PARTITIONS).alias("out_partition"),
+        partition_for(F.col(keys[0]) if len(keys) == 1 else key, OUTPUT_PARTITIONS).alias("out_partition"),
     )
 
 

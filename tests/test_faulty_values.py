@@ -26,3 +26,11 @@ def test_update_time_outside_the_calendar_is_null(spark):
 
 def test_masks_are_not_masked_again(spark):
     assert spark.range(1).select(mask_keep_left(F.lit("abC1-"), 0, "U", "L", "a", "b")).first()[0] == "LLUab"
+
+
+def test_text_after_json_is_reported_whatever_it_says(spark):
+    from ledgerline.functions.json import parse
+
+    texts = ['{"A":1}', '{"A":{"B":"}"}} ', '"x"', '{"A":1},"end of text"]', '{"A":1} {"B":2}', '"x" "y"', "1,2", '{"A":"}"} x', None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse("t").isNotNull().alias("read")).collect()
+    assert [r.read for r in rows] == [True, True, True, False, False, False, False, False, False]

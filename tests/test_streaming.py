@@ -3,8 +3,6 @@
 import datetime as dt
 import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerline.operators.scans import offset_blocks
@@ -14,7 +12,6 @@ from ledgerline.sources.topics import KEYED_SCHEMA, RAW_SCHEMA, read_records, ta
 from ledgerline.streaming import jobs
 from ledgerline.streaming.changelog import fold_changelog, read_changelog
 from ledgerline.streaming.landing import land_in_arrival_order, land_topic
-from ledgerline.streaming.stateful import live_sessions
 from tests.conftest import data_dir
 from tests.topics import account_value, at, key, login_value, txn_message, write_tables
 
@@ -91,43 +88,6 @@ def test_live_session_changes_fold_to_the_batch_sessions(spark):
     assert final == expected
 
 
-class _State:
-    """A stand-in for Spark's group state, for calling a processor directly."""
-
-    def __init__(self, watermark=0):
-        self.value, self.timeout, self.watermark = None, None, watermark
-        self.hasTimedOut = False
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, v):
-        self.value = v
-
-    def remove(self):
-        self.value = None
-
-    def setTimeoutTimestamp(self, ms):
-        self.timeout = ms
-
-    def getCurrentWatermarkMs(self):
-        return self.watermark
-
-
-def test_a_login_between_two_sessions_merges_them():
-    process, state = live_sessions(30_000), _State()
-    first = next(process(("U",), iter([pd.DataFrame({"t_ms": np.array([0, 50_000])})]), state))
-    assert sorted(zip(first.login_count, first.retract)) == [(1, False), (1, False)]
-    second = next(process(("U",), iter([pd.DataFrame({"t_ms": np.array([25_000])})]), state))
-    assert sorted(zip(second.login_count, second.retract)) == [(1, True), (1, True), (3, False)]
-    assert state.value == ([0], [50_000], [3])
-
-
 def test_late_logins_beyond_grace_are_dropped(spark):
     root = _fresh(spark, "grace")
     base = dt.datetime(2024, 3, 4, 10, 0, 0, tzinfo=dt.timezone.utc)

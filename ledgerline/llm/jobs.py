@@ -8,7 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import archives, fingerprints, language, mixing, near_duplicates, near_vectors, packing, quality, scoring, token_files
+from ledgerline.llm import (
+    archives,
+    exact_duplicates,
+    fingerprints,
+    language,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    packing,
+    quality,
+    ranked_search,
+    scoring,
+    spelling_variants,
+    token_files,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +82,18 @@ def quality_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of all documents under a neural language model and under unigrams."""
     return scoring.scored(_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.ranked(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All frequent words of the documents with the spelling each is a variant of."""
+    return spelling_variants.spelling_variants(_table(spark, tables_dir, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays of those with its text."""
+    return exact_duplicates.exact_duplicates(_table(spark, tables_dir, "documents"))

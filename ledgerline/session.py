@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Python workers take this many bytes of rows at a time, so that wide rows do not fill their memory.
+WORKER_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -56,13 +58,15 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs with Python stages (pandas state processors) pickle functions by
     module reference, so executors need the package.  It is zipped once per
-    application and distributed with ``addPyFile``.
+    application and distributed with ``addPyFile``.  Workers get their rows in
+    batches of bounded size.
     """
     import os
     import shutil
 
     import ledgerline
 
+    spark.conf.set(*WORKER_BATCH)
     sc = spark.sparkContext
     if getattr(sc, "_ledgerline_shipped", False):
         return

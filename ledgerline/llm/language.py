@@ -65,23 +65,25 @@ def codewords(n: int) -> np.ndarray:
 def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Learn from the ``text`` and non-null ``lang`` of ``docs``.
 
-    About ``sample_docs`` documents are used, as many of each language, chosen
-    by a hash of the text.
+    About ``sample_docs`` documents are used, and never twice as many: as many
+    of each language, chosen by a hash of the text and the ``doc_id``, so that
+    copies of a text are not all drawn together.
     """
     ship_package(docs.sparkSession)
-    docs = docs.where("lang is not null and text is not null").select("lang", "text")
+    docs = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text", "doc_id", F.lit("sample")).alias("draw"))
     counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if len(languages) < 2:
         return LanguageModel(languages, np.ones((len(languages), 0)), np.zeros((FEATURES + 1, 0)), np.ones(0))
     each = max(20, sample_docs // len(languages))
     rates = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, each / n))))
-    chosen = docs.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < rates[F.col("lang")] * 1_000_000)
+    chosen = docs.where(F.pmod("draw", F.lit(1_000_000)) < rates[F.col("lang")] * 1_000_000)
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([row.tobytes() for group in chunks(list(texts)) for row in ngram_features(group)])
 
+    chosen = chosen.orderBy(F.pmod("draw", F.lit(1_000_003)), "draw").limit(2 * max(sample_docs, 20 * len(languages)))
     rows = chosen.select("lang", features("text").alias("x")).toPandas()
     x = np.concatenate([np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, FEATURES), np.ones((len(rows), 1), np.float32)], 1)
     codes = codewords(len(languages)).astype(np.float32)

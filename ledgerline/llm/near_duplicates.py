@@ -39,6 +39,8 @@ SIMILARITY_PERCENT = 75
 PIVOTS = 2
 PIVOT_GROWTH = 32
 PARITY_BITS = 2048
+#: A broadcast of at most 2**18 rows; with more ids than bits it lets all rows pass.
+FILTER_BITS = 1 << 24
 
 
 def min_max_signatures(sets: list[np.ndarray], permutations: int = PERMUTATIONS) -> np.ndarray:
@@ -105,10 +107,23 @@ def _may_be_similar() -> Column:
     return (100 + SIMILARITY_PERCENT) * differing <= (100 - SIMILARITY_PERCENT) * (F.col("left.n") + F.col("right.n"))
 
 
+def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` is one of ``ids``.
+
+    A table of ``FILTER_BITS`` bits, one set for the hash of each id, first
+    rules out nearly all others where they are read, so their texts do not move.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int")
+    word, bit = F.shiftright(slot, 6), F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(id), {FILTER_BITS}) AS INT) & 63)")
+    filled = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    likely = docs.withColumn("word", word).join(F.broadcast(filled), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.drop("word", "bits").join(ids, "id", "left_semi")
+
+
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` of documents ``a`` and ``b`` whose full shingle sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
+    sets = _among(docs.select(F.col("doc_id").alias("id"), "text"), ids)
     sets = stored(sets.mapInPandas(_shingles, "id long, shingles array<long>"), "shingles")
     shared = F.size(F.array_intersect("left", "right"))
     return (

@@ -15,7 +15,7 @@ import numpy as np
 
 from ledgerline.llm.words import chunks, run_hashes
 
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 300_000
 
 #: Encoded between words that are learned together. It is a token of its own and part of no other.
 DIVIDER = "0"

@@ -34,13 +34,13 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def chunks(texts: list[str | None], size: int = 1 << 20) -> Iterator[list[bytes]]:
-    """Encoded texts in groups of about ``size`` bytes; null counts as empty."""
+def chunks(texts: list[str | None], size: int = 1 << 20, most: int = 1000) -> Iterator[list[bytes]]:
+    """Encoded texts in groups of about ``size`` bytes and at most ``most`` texts; null counts as empty."""
     group, n = [], 0
     for text in texts:
         group.append((text or "").encode("utf-8", "surrogatepass"))
         n += len(group[-1])
-        if n >= size:
+        if n >= size or len(group) == most:
             yield group
             group, n = [], 0
     if group:

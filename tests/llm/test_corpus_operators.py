@@ -267,3 +267,12 @@ def test_token_file_blocks():
     data = io.BytesIO(token_files.encode_file([3, None, 9], ids, block_ids=8))
     found = [(doc, np.concatenate([np.zeros(0, "<u4"), *parts]).tolist()) for doc, parts in token_files.read_file(data)]
     assert found == [(d, i.tolist()) for d, i in zip([3, None, 9], ids)]
+
+
+def test_language_sample_is_bounded_when_most_texts_are_copies(spark, monkeypatch):
+    copies = spark.range(4000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'the same text', concat('text ', id)) AS text", "IF(id % 2 = 0, 'aa', 'bb') AS lang")
+    collected, to_pandas = [], type(copies).toPandas
+    monkeypatch.setattr(type(copies), "toPandas", lambda df: collected.append(to_pandas(df)) or collected[-1])
+    for docs in (copies, copies.withColumn("doc_id", F.lit(3))):  # also where copies share an id
+        language.fit(docs, sample_docs=60)
+        assert 20 <= len(collected[-1]) <= 120

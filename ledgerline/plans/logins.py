@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import local_date
@@ -123,6 +123,64 @@ def logins_daily_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# So many failed logins in a row make the successful one after them suspicious.
+FAILED_RUN = 3
+
+
+def login_takeover_suspects(spark: SparkSession, tables_dir: str, bucket_seconds: int = 600) -> DataFrame:
+    """Successful logins that directly follow three or more failed ones in their session."""
+    return takeovers(_keyed_with_copies(spark, tables_dir), bucket_seconds)
+
+
+def takeovers(rows: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Successful logins after a run of failed ones, with the run's length and start.
+
+    A login's run is the number of failed logins before it less the number at
+    the last break: a login that did not fail, or the start of a session.  Both
+    only grow, so a time bucket needs two numbers from all earlier ones, taken
+    from one summary row per user and bucket.  The failed logins of a run and
+    the successful one after it share the number at their break, which finds
+    the start of the run.
+    """
+    order = ["_rowtime", "_offset", "_partition"]
+    bucket = F.floor(F.unix_seconds("_rowtime") / bucket_seconds)
+    rows = rows.select("user_id", "device_type", "login_status", *order, bucket.alias("_b"))
+    rows = rows.repartition("user_id", "_b").distinct().withColumn("fail", F.coalesce(F.col("login_status") == "FAIL", F.lit(False)))
+    inside = Window.partitionBy("user_id", "_b").orderBy(*order)
+    before, upto = inside.rowsBetween(Window.unboundedPreceding, -1), inside.rowsBetween(Window.unboundedPreceding, 0)
+    failed = F.coalesce(F.count(F.when(F.col("fail"), True)).over(before), F.lit(0))
+    gap = F.unix_micros("_rowtime") - F.unix_micros(F.lag("_rowtime").over(inside)) > GAP_SECONDS * 1_000_000
+    rows = rows.withColumn("failed", failed).withColumn("starts", F.when(gap, F.col("failed"))).withColumn("breaks", F.when(~F.col("fail"), F.col("failed")))
+    rows = rows.withColumn("base", F.greatest(F.max("starts").over(upto), F.max("breaks").over(before)))
+
+    summary = rows.groupBy("user_id", "_b").agg(
+        F.count(F.when(F.col("fail"), True)).alias("n"),
+        F.greatest(F.max("starts"), F.max("breaks")).alias("last"),
+        F.min("_rowtime").alias("first_time"),
+        F.max("_rowtime").alias("last_time"),
+    )
+    by_user = Window.partitionBy("user_id").orderBy("_b")
+    earlier = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    away = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(by_user)) > GAP_SECONDS * 1_000_000
+    summary = summary.withColumn("total", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    summary = summary.withColumn("opens", F.when(F.coalesce(away, F.lit(True)), F.col("total")))
+    carried = F.greatest(F.col("opens"), F.max(F.greatest(F.col("opens"), F.col("total") + F.col("last"))).over(earlier))
+    carry = summary.select("user_id", "_b", "total", carried.alias("carried")).repartition("user_id", "_b")
+
+    placed = rows.join(carry, ["user_id", "_b"]).withColumn("base", F.greatest("carried", F.col("total") + F.col("base")))
+    length = F.col("total") + F.col("failed") - F.col("base")
+    suspect = (F.col("login_status") == "SUCCESS") & (length >= FAILED_RUN)
+    found = F.when(suspect, F.struct("device_type", "_partition", "_offset", "_rowtime"))
+    runs = placed.where(F.col("fail") | suspect).groupBy("user_id", "base").agg(
+        F.count(F.when(F.col("fail"), True)).alias("fail_count"),
+        F.min(F.when(F.col("fail"), F.col("_rowtime"))).alias("first_fail_time"),
+        F.max(found).alias("login"),
+    )
+    return runs.where(F.col("login").isNotNull()).select(
+        "user_id", "login.device_type", "fail_count", "first_fail_time", "login._partition", "login._offset", "login._rowtime"
+    )
+
+
 # Users looked up by the pull queries.
 PULL_USER = "USER000000001"
 PULL_SESSION_USER = "USER000100000"
@@ -291,3 +349,20 @@ LOGIN_HOPPING_PULL_BY_USER_SQL = with_parts(
 LOGIN_SESSION_PULL_BY_USER_SQL = with_parts(
     LOGINS, _SESSION_RUNS, select=f"SELECT * FROM ({_SESSION_SELECT}) WHERE user_id = 'USER000100000'"
 )
+LOGIN_TAKEOVER_SUSPECTS_SQL = with_parts(
+    LOGINS,
+    """
+ordered AS (
+  SELECT *, row_number() OVER w AS i, coalesce(epoch_us(_rowtime) - lag(epoch_us(_rowtime)) OVER w > 30000000, true) AS starts
+  FROM keyed_logins WINDOW w AS (PARTITION BY user_id ORDER BY _rowtime, _offset, _partition)),
+broken AS (
+  SELECT *, greatest(
+      max(CASE WHEN starts THEN i - 1 END) OVER (PARTITION BY user_id ORDER BY i),
+      max(CASE WHEN login_status IS DISTINCT FROM 'FAIL' THEN i END) OVER (PARTITION BY user_id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    ) AS break_at
+  FROM ordered)""",
+    select="""
+SELECT s.user_id, s.device_type, s.i - 1 - s.break_at AS fail_count, f._rowtime AS first_fail_time, s._partition, s._offset, s._rowtime
+FROM broken s JOIN ordered f ON f.user_id = s.user_id AND f.i = s.break_at + 1
+WHERE s.login_status = 'SUCCESS' AND s.i - 1 - s.break_at >= 3""",
+)

@@ -218,6 +218,19 @@ def txn_hopping_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_windows(staged_with_copies(spark, tables_dir), HOP)
 
 
+# Accounts with more transactions than this in one hopping window are reported.
+VELOCITY_THRESHOLD = 2
+# The bank's own settlement account, busy at all times.
+SETTLEMENT_ACCOUNT = "ACC0000000007"
+
+
+def txn_velocity_alerts(spark: SparkSession, tables_dir: str, threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
+    """Accounts with more than ``threshold`` accepted transactions in a 30 s window that advances by 10 s."""
+    windows = txn_hopping_per_account(spark, tables_dir)
+    watched = ~F.col("acc_no").isin(SETTLEMENT_ACCOUNT, "")
+    return windows.where((F.col("txn_count") > threshold) & watched).select("acc_no", "window_start", "window_end", "txn_count")
+
+
 def account_sessions(staged: DataFrame) -> DataFrame:
     """Sessions per account; copies of a record (same partition and offset) count once."""
     rows = staged.where(F.col("acc_no").isNotNull())
@@ -378,6 +391,9 @@ FROM (SELECT *, (epoch_ms(_rowtime) // 10000) * 10000 - k * 10000 AS ws
       FROM txn_staged, (SELECT unnest([0, 1, 2]) AS k) WHERE acc_no IS NOT NULL)
 GROUP BY acc_no, ws""",
 )
+TXN_VELOCITY_ALERTS_SQL = f"""
+SELECT acc_no, window_start, window_end, txn_count FROM ({TXN_HOPPING_PER_ACCOUNT_SQL})
+WHERE txn_count > {VELOCITY_THRESHOLD} AND acc_no NOT IN ('{SETTLEMENT_ACCOUNT}', '')"""
 TXN_SESSION_PER_ACCOUNT_SQL = with_parts(
     TXN_PARSED,
     r"""

@@ -17,7 +17,7 @@ from ledgerline.operators.windows import UTC7, window_labels, windowed_counts
 from ledgerline.plans.accounts import LOG_ORDER, PAYLOAD
 from ledgerline.plans.enrichment import PAIR_COLUMNS, PAIR_WITHIN_SECONDS, pair
 from ledgerline.plans.logins import GAP_SECONDS, merge_sessions
-from ledgerline.plans.transactions import HOP, LATEST_TXN_VALUES, RECORD_ORDER, WINDOW
+from ledgerline.plans.transactions import HOP, LATEST_TXN_VALUES, RECORD_ORDER, SETTLEMENT_ACCOUNT, VELOCITY_THRESHOLD, WINDOW
 from ledgerline.sources.encoders import json_value
 from ledgerline.sources.stored import BUCKET, HASHES, StoredTables, bucket_of, day_number, hash_part
 from ledgerline.sources.transactions import TXN_FIELDS
@@ -51,12 +51,13 @@ txn_amount_total_per_account = KeptTable(
 )
 
 
-def _account_windows(slide: str | None) -> KeptTable:
+def _account_windows(slide: str | None, shown: str = "true") -> KeptTable:
     return KeptTable(
         keys=["acc_no", "window_start"],
         summary=lambda new: windowed_counts(_by_account(new), ["acc_no"], "_rowtime", WINDOW, _counts_and_totals(), slide),
         combine={"window_end": "max(window_end)", "txn_count": "sum(txn_count)", "amount_total": "sum(amount_total)"},
         row={c: c for c in ("window_end", "txn_count", "amount_total")},
+        shown=shown,
         time="window_start",
     )
 
@@ -324,6 +325,7 @@ TABLES: dict[str, KeptTable | KeptSessions | KeptPairs] = dict(
     txn_amount_total_per_account=txn_amount_total_per_account,
     txn_tumbling_per_account=_account_windows(None),
     txn_hopping_per_account=_account_windows(HOP),
+    txn_velocity_alerts=_account_windows(HOP, f"txn_count > {VELOCITY_THRESHOLD} AND acc_no NOT IN ('{SETTLEMENT_ACCOUNT}', '')"),
     txn_latest_by_id=txn_latest_by_id,
     latest_txn_per_account=latest_txn_per_account,
     account_snapshot=account_snapshot,

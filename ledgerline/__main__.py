@@ -17,10 +17,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerline.plans import accounts, enrichment, logins, quality, transactions
+from ledgerline.plans import accounts, cleansing, enrichment, history, logins, quality, transactions
 from ledgerline.streaming import jobs as streaming_jobs
+from ledgerline.streaming import refresh
 
-MODULES = (transactions, accounts, enrichment, logins, quality, streaming_jobs)
+MODULES = (transactions, cleansing, accounts, history, enrichment, logins, quality, streaming_jobs, refresh)
 
 
 def available_jobs() -> dict:

@@ -155,7 +155,7 @@ def enrich(changes: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _enriched_rows(matched: DataFrame) -> DataFrame:
+def enriched_rows(matched: DataFrame) -> DataFrame:
     live = F.col("_match").isNotNull() & ~F.col("_match.deleted")
     pick = lambda c: F.when(live, F.col(f"_match.{c}"))
     return matched.select(
@@ -173,7 +173,7 @@ def _enriched_rows(matched: DataFrame) -> DataFrame:
 
 def txn_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged transaction with the account row current at its time."""
-    return _enriched_rows(enrich(*_inputs_with_copies(spark, tables_dir)))
+    return enriched_rows(enrich(*_inputs_with_copies(spark, tables_dir)))
 
 
 def txn_enriched_inner(spark: SparkSession, tables_dir: str) -> DataFrame:

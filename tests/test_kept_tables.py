@@ -160,3 +160,37 @@ def test_a_merge_leaves_other_buckets_their_files(spark):
     after = store.state()["tables"]["accounts"]["buckets"]
     assert len(before) > 4 and sum(before[b] != after[b] for b in before) == 1
     assert accounts.live_rows(store.read("accounts")).where("account_balance = 9").count() == 1
+
+
+def test_a_refresh_goes_on_after_a_stop_and_publishes_only_changes(spark, tmp_tables, monkeypatch):
+    from ledgerline.streaming import refresh
+    from tests.topics import write_tables
+
+    root, publish = _root(spark), refresh.publish
+    folder = write_tables(
+        spark, tmp_tables, txn=[_txn(1, "ACC1", 0), _txn(2, "ACC2", 5)], accounts=[_account(1, "ACC1", 0)], logins=[(0, 1, at(0), key("U"), login_value())]
+    )
+
+    def stops(store, name, *rest):
+        if name == "txn_enriched":
+            raise RuntimeError("stopped")
+        publish(store, name, *rest)
+
+    monkeypatch.setattr(refresh, "publish", stops)
+    with pytest.raises(RuntimeError):
+        refresh.refresh(spark, folder, root)
+    published = []
+    monkeypatch.setattr(refresh, "publish", lambda store, name, *rest: published.append(name) or publish(store, name, *rest))
+    report = {r.relation: (r.row_count, r.key_count, r.value_total) for r in refresh.refresh(spark, folder, root).collect()}
+    assert "txn_accepted" not in published and len(published) == 6
+    assert report["txn_enriched"] == (2, 1, 20.0) and report["txn_rejected"] == (0, 0, None) and report["logins_hopping"] == (3, 1, 3.0)
+    # The same topics again publish nothing; a key that is gone from them becomes a delete.
+    refresh.refresh(spark, folder, root)
+    assert len(published) == 6
+    write_tables(
+        spark, tmp_tables, txn=[_txn(2, "ACC2", 5)], accounts=[_account(1, "ACC1", 0)], logins=[(0, 1, at(0), key("U"), login_value())]
+    )
+    refresh.refresh(spark, folder, root)
+    latest = spark.read.parquet(f"{root}/messages/latest_txn_per_account")
+    newest = latest.agg(F.max(VERSION)).first()[0]
+    assert [(r.msg_key, r.msg_value) for r in latest.where(F.col(VERSION) == newest).collect()] == [('"ACC1"', None)]

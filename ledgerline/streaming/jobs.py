@@ -41,7 +41,7 @@ from ledgerline.streaming.tables import ACCOUNTS, LOGINS, TXN, start_tables
 # Records arrive up to about 40 hours late; copies are dropped within this bound.
 LATE_BOUND = "48 hours"
 # Micro-batches a stored dump is replayed in.
-REPLAY_CHUNKS = 8
+REPLAY_CHUNKS = 4
 
 
 def follow(spark: SparkSession, folder: str, schema, late_bound: str | None = None, files_per_batch: int | None = None) -> DataFrame:

@@ -108,7 +108,7 @@ def _may_be_similar() -> Column:
 
 
 def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``id`` is one of ``ids``.
+    """The rows of ``docs`` whose ``id`` is one of the distinct ``ids``.
 
     A table of ``FILTER_BITS`` bits, one set for the hash of each id, first
     rules out nearly all others where they are read, so their texts do not move.
@@ -117,7 +117,8 @@ def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     word, bit = F.shiftright(slot, 6), F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(id), {FILTER_BITS}) AS INT) & 63)")
     filled = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     likely = docs.withColumn("word", word).join(F.broadcast(filled), "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    return likely.drop("word", "bits").join(ids, "id", "left_semi")
+    # Not a semi-join: that would be moved before the filter.
+    return likely.drop("word", "bits").join(ids, "id")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:

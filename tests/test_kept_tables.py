@@ -62,7 +62,8 @@ def test_tables_and_their_messages_equal_the_batch_jobs_after_a_restart(spark, t
         kept = table.rows(store, name)
         columns = [c for c in expected.columns if c in kept.columns]
         want = _rows(expected, columns)
-        assert want and _rows(kept, columns) == want, name
+        # No account is that busy in the small topics; another test has alerts.
+        assert (want or name == "txn_velocity_alerts") and _rows(kept, columns) == want, name
         assert _rows(read_messages(spark, root, name, _schema(expected, columns)), columns) == want, name
 
 
@@ -102,6 +103,22 @@ def test_rows_that_leave_a_table_become_deletes(spark):
     assert _rows(pairs, ["txn_offset", "acc_offset"]) == sorted([(1, 3), (2, None), (None, 1), (None, 2), (None, 5)], key=repr)
 
 
+def test_busy_accounts_raise_alerts_once_their_window_has_enough_transactions(spark):
+    from tests.topics import write_tables
+
+    root, tables = _root(spark), {"txn_velocity_alerts": TABLES["txn_velocity_alerts"]}
+    rows = [_txn(i, "ACC1", i) for i in range(3)] + [_txn(10 + i, "ACC0000000007", i) for i in range(3)]
+    alerts = []
+    for i, part in enumerate([rows[:2], rows[2:]]):
+        store = _run(spark, {TXN: _land(spark, f"{root}/in", i, part, RAW_SCHEMA)}, root, tables)
+        alerts.append(tables["txn_velocity_alerts"].rows(store, "txn_velocity_alerts"))
+    folder = write_tables(spark, f"{root}/tables", txn=rows)
+    columns = ["acc_no", "window_start", "window_end", "txn_count"]
+    expected = _rows(transactions.txn_velocity_alerts(spark, folder), columns)
+    assert _rows(alerts[0], columns) == [] and _rows(alerts[1], columns) == expected
+    assert [(r[0], r[3]) for r in expected] == [("ACC1", 3)] * 3
+
+
 def test_a_login_between_two_sessions_merges_them_also_across_midnight(spark):
     root, day = _root(spark), 14 * 3600
     tables = {"logins_session": TABLES["logins_session"]}

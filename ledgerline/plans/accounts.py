@@ -137,7 +137,7 @@ PULL_ACCOUNT = "ACC0000000007"
 def account_pull_by_key(spark: SparkSession, tables_dir: str, account_id: str = PULL_ACCOUNT) -> DataFrame:
     """One account's current row, from the stored account table."""
     ensure_utc(spark)
-    store = served(spark, tables_dir, "account_cdc", "account_snapshot", "account_id", account_snapshot)
+    store = served(spark, "account_snapshot", "account_id", account_snapshot, tables_dir, "account_cdc")
     return store.pull("account_snapshot", "account_id", account_id).select(*SNAPSHOT_COLUMNS)
 
 

@@ -189,7 +189,7 @@ PULL_SESSION_USER = "USER000100000"
 def _pull(spark: SparkSession, tables_dir: str, build, user_id: str) -> DataFrame:
     """One user's rows of a login table, from the stored table."""
     ensure_utc(spark)
-    store = served(spark, tables_dir, "login_events", build.__name__, "user_id", build)
+    store = served(spark, build.__name__, "user_id", build, tables_dir, "login_events")
     return store.pull(build.__name__, "user_id", user_id).select(*COUNT_COLUMNS)
 
 

@@ -18,8 +18,8 @@ from ledgerline.sources.stored import BUCKET, StoredTables, bucket_of, content_o
 from ledgerline.sources.topics import table_path
 
 
-def served(spark: SparkSession, tables_dir: str, topic: str, name: str, key: str, build: Callable[[SparkSession, str], DataFrame]) -> StoredTables:
-    """The store that holds the table ``name``, built anew only if the topic has changed since."""
+def served(spark: SparkSession, name: str, key: str, build: Callable[[SparkSession, str], DataFrame], tables_dir: str, topic: str) -> StoredTables:
+    """The store that holds the table ``name``, built anew only if its topic has changed since."""
     source = table_path(tables_dir, topic)
     store = StoredTables(spark, f"{storage_root(spark)}/served/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
     content, state = content_of(spark, source), store.state()

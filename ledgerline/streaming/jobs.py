@@ -32,7 +32,7 @@ from ledgerline.sources.logins import decode_logins
 from ledgerline.sources.topics import KEYED_SCHEMA, RAW_SCHEMA, distinct_records, stream_records
 from ledgerline.sources.encoders import json_value
 from ledgerline.sources.transactions import TXN_FIELDS, decode_txn_records, parse_transactions
-from ledgerline.streaming.changelog import BATCH, batch_writer, read_changelog, start_changelog
+from ledgerline.streaming.changelog import BATCH, read_changelog, start_changelog
 from ledgerline.streaming.landing import land_topic
 from ledgerline.streaming.kept import TABLES, ArrivalEnrichment, Followed
 from ledgerline.streaming.stateful import FEED_STATE, change_feed

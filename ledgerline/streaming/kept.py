@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.changelog import latest_values_with_order
 from ledgerline.operators.joins import as_of_join
-from ledgerline.operators.windows import UTC7, window_labels, windowed_counts
+from ledgerline.operators.windows import windowed_counts
 from ledgerline.plans.accounts import LOG_ORDER, PAYLOAD
 from ledgerline.plans.enrichment import PAIR_COLUMNS, PAIR_WITHIN_SECONDS, pair
 from ledgerline.plans.logins import GAP_SECONDS, merge_sessions
 from ledgerline.plans.transactions import HOP, LATEST_TXN_VALUES, RECORD_ORDER, SETTLEMENT_ACCOUNT, VELOCITY_THRESHOLD, WINDOW
-from ledgerline.sources.encoders import json_value
 from ledgerline.sources.stored import BUCKET, HASHES, StoredTables, bucket_of, day_number, hash_part
 from ledgerline.sources.transactions import TXN_FIELDS
 from ledgerline.streaming.changelog import batch_writer

@@ -17,11 +17,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerline.plans import accounts, cleansing, enrichment, history, logins, quality, transactions
+from ledgerline.plans import accounts, archive, cleansing, deposits, enrichment, history, logins, quality, report, transactions
 from ledgerline.streaming import jobs as streaming_jobs
 from ledgerline.streaming import refresh
 
-MODULES = (transactions, cleansing, accounts, history, enrichment, logins, quality, streaming_jobs, refresh)
+MODULES = (transactions, cleansing, deposits, report, accounts, history, enrichment, logins, quality, archive, streaming_jobs, refresh)
 
 
 def available_jobs() -> dict:

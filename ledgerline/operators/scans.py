@@ -1,4 +1,4 @@
-"""Ordered scans along a log: running maxima and the previous record.
+"""Ordered scans along a log: running maxima, running totals and the previous record.
 
 A window over a whole topic partition, or over all records of a hot key,
 would run in one task.  These scans cut the log into blocks of offsets, scan
@@ -92,6 +92,24 @@ def running_max_before(
     )
 
 
+def running_total(df: DataFrame, keys: list[str], time: str, value: str, out: str, block_seconds: int = 3600) -> DataFrame:
+    """Add ``out``: the total of ``value`` over all rows of the key up to and including this row's time.
+
+    Keys must not be NULL.  Rows are totalled inside blocks of time, and the
+    total of earlier blocks is added, so a hot key is spread over many tasks.
+    Use decimals where the total must be exact.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.unix_micros(time) / F.lit(block_seconds * 1_000_000)))
+    per_block = blocked.groupBy(*keys, "_blk").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select(*keys, "_blk", F.sum("_sum").over(earlier).alias("_carried"))
+    # Without explicit rows the frame takes in all rows of the same time.
+    upto = Window.partitionBy(*keys, "_blk").orderBy(time)
+    inside = blocked.withColumn("_inside", F.sum(value).over(upto))
+    total = F.coalesce(F.col("_carried") + F.col("_inside"), F.col("_inside"))
+    return inside.join(carried, [*keys, "_blk"]).select(*df.columns, total.alias(out))
+
+
 def previous_value(
     df: DataFrame,
     keys: list[str],

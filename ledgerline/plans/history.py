@@ -8,7 +8,7 @@ spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import local_date
@@ -20,6 +20,7 @@ from ledgerline.plans.store import write_table
 from ledgerline.plans.transactions import once, staged_with_copies
 from ledgerline.session import ensure_utc, new_run_dir
 from ledgerline.sources.accounts import account_changes
+from ledgerline.sources.topics import KEYED_SCHEMA, RAW_SCHEMA, read_records, table_path
 
 SHOWN = ["account_name", "account_type", "account_balance"]
 TIME_ORDER = ["_rowtime", "_offset", "_partition"]
@@ -111,6 +112,101 @@ def account_daily_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_averages(dated: DataFrame, end: Column) -> DataFrame:
+    """Average balance per account and day at UTC+7, each balance weighted by how long it stood.
+
+    ``dated`` are spans; those without ``valid_to`` last until ``end``.
+    """
+    until = F.coalesce("valid_to", end)
+    last_moment = until - F.expr("INTERVAL 1 MICROSECOND")
+    days = F.sequence(local_date("valid_from", UTC7), local_date(last_moment, UTC7))
+    stood = dated.where(F.col("account_balance").isNotNull()).select("account_id", "account_balance", "valid_from", until.alias("until"), F.explode(days).alias("day"))
+    midnight = lambda day: F.to_utc_timestamp(day.cast("timestamp"), UTC7)
+    start, stop = F.greatest("valid_from", midnight(F.col("day"))), F.least("until", midnight(F.date_add("day", 1)))
+    stood = stood.select("account_id", "day", "account_balance", (F.unix_millis(stop) - F.unix_millis(start)).alias("ms"))
+    weighted = F.sum(F.col("account_balance") * F.col("ms")) / F.sum("ms")
+    # Rounding must not carry the mean past the balances it is made of.
+    average = F.greatest(F.min("account_balance"), F.least(F.max("account_balance"), weighted))
+    return stood.groupBy("account_id", "day").agg(average.alias("average_balance"), F.sum("ms").alias("covered_ms"))
+
+
+def account_average_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's average balance per day, the base for interest and fees.
+
+    Balances that still stand count to the end of the latest day with an account record.
+    """
+    ensure_utc(spark)
+    latest = account_changes(spark, tables_dir, distinct=False).agg(F.date_add(local_date(F.max("_rowtime"), UTC7), 1).alias("next_day")).first()
+    end = F.to_utc_timestamp(F.lit(latest.next_day).cast("timestamp"), UTC7)
+    return daily_averages(spans(_changes(spark, tables_dir)), end)
+
+
+def with_day_known(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``known_on``: the latest day (UTC+7) that the row's topic partition had reached when the row arrived.
+
+    A day closes in a partition with the first record of a later day, so a
+    row is known at the close of ``known_on`` and of every day after it.
+    ``records`` is the whole topic.  Of it one entry per partition and day is
+    broadcast.
+    """
+    first = records.groupBy("rec_partition", local_date("rec_ts", UTC7).alias("day")).agg(F.min("rec_offset").alias("first_offset"))
+    reached = first.groupBy(F.col("rec_partition").alias("_partition")).agg(F.collect_list(F.struct("day", "first_offset")).alias("_reached"))
+    known = F.array_max(F.transform(F.filter("_reached", lambda d: d["first_offset"] <= F.col("_offset")), lambda d: d["day"]))
+    return rows.join(F.broadcast(reached), "_partition").withColumn("known_on", known).drop("_reached")
+
+
+def account_statement_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statements that late records changed after their day had closed: issued beside corrected figures."""
+    day = local_date("_rowtime", UTC7).alias("day")
+    balance = F.when(~F.col("deleted"), F.col("account_balance")).alias("balance")
+    changes = _changes(spark, tables_dir).select("account_id", *TIME_ORDER, balance).distinct()
+    changes = with_day_known(changes, read_records(spark, table_path(tables_dir, "account_cdc"), KEYED_SCHEMA))
+    states = changes.groupBy("account_id", day, "known_on").agg(F.max(F.struct(*TIME_ORDER, "balance")).alias("state"), F.count(F.lit(1)).alias("n"))
+
+    # A state enters each kind of balance on a day of its own; from then on the latest state counts.
+    none, state = F.lit(None).cast(states.schema["state"].dataType), F.col("state")
+    enters = lambda on, kind, n, known: F.struct(
+        on.alias("day"), *[(state if k == kind else none).alias(k) for k in ("closing", "issued_closing", "issued_opening")],
+        n.alias("change_count"), known.alias("issued_change_count"),
+    )
+    own, zero = F.col("day"), F.lit(0).cast("long")
+    in_time = F.when(F.col("known_on") == own, F.col("n")).otherwise(zero)
+    moves = states.select("account_id", F.inline(F.array(
+        enters(own, "closing", F.col("n"), in_time),
+        enters(F.col("known_on"), "issued_closing", zero, zero),
+        enters(F.greatest(F.date_add(own, 1), F.col("known_on")), "issued_opening", zero, zero),
+    )))
+    kinds = ["closing", "issued_closing", "issued_opening"]
+    days = moves.groupBy("account_id", "day").agg(*[F.max(k).alias(k) for k in kinds], *[F.sum(c).alias(c) for c in ("change_count", "issued_change_count")])
+
+    txn = once(staged_with_copies(spark, tables_dir).where(F.col("acc_no").isNotNull()), "acc_no", "_rowtime", "txn_amt")
+    txn = with_day_known(txn, read_records(spark, table_path(tables_dir, "txn_raw"), RAW_SCHEMA)).withColumn("day", day)
+    issued = F.col("known_on") == F.col("day")
+    txn = txn.groupBy(F.col("acc_no").alias("account_id"), "day").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.sum("txn_amt").alias("txn_amount_total"),
+        F.count_if(issued).alias("issued_txn_count"),
+        F.sum(F.when(issued, F.col("txn_amt"))).alias("issued_txn_amount_total"),
+    )
+    txn = txn.join(days.select("account_id").distinct(), "account_id", "left_semi")
+    over = "OVER (PARTITION BY account_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    now, before = over.format("CURRENT ROW"), over.format("1 PRECEDING")
+    counts = ["change_count", "txn_count"]
+    rows = days.join(txn, ["account_id", "day"], "full").selectExpr(
+        "account_id",
+        "day",
+        f"max(issued_opening) {now}.balance AS issued_opening_balance",
+        f"max(closing) {before}.balance AS opening_balance",
+        f"max(issued_closing) {now}.balance AS issued_closing_balance",
+        f"max(closing) {now}.balance AS closing_balance",
+        *[f"coalesce({p}{c}, 0) AS {p}{c}" for c in counts for p in ("issued_", "")],
+        "issued_txn_amount_total",
+        "txn_amount_total",
+    )
+    changed = [f"NOT {c} <=> issued_{c}" for c in ("opening_balance", "closing_balance", *counts)]
+    return rows.where("change_count + txn_count > 0").where(" OR ".join(changed))
+
+
 # Reference SQL (DuckDB) stating what each job returns; see plans.sql_parts.
 
 _KEYED = "acc_keyed AS (SELECT * FROM acc_changes WHERE account_id IS NOT NULL)"
@@ -168,3 +264,58 @@ SELECT d.account_id, d.day, o.balance AS opening_balance, c.balance AS closing_b
 FROM days d ASOF LEFT JOIN ends o ON o.account_id = d.account_id AND o.day < d.day
 ASOF LEFT JOIN ends c ON c.account_id = d.account_id AND c.day <= d.day""",
 )
+ACCOUNT_AVERAGE_BALANCE_SQL = with_parts(
+    f"history AS ({ACCOUNT_HISTORY_SQL})",
+    ACCOUNT_CHANGES,
+    f"""
+bounds AS (SELECT min({local_day_utc7('_rowtime')}) AS first_day, max({local_day_utc7('_rowtime')}) AS last_day FROM acc_changes),
+days AS (
+  SELECT CAST(d AS DATE) AS day, epoch_ms(d) - 25200000 AS start_ms, epoch_ms(d) + 61200000 AS end_ms
+  FROM (SELECT unnest(generate_series(CAST(first_day AS TIMESTAMP), CAST(last_day AS TIMESTAMP), INTERVAL 1 DAY)) AS d FROM bounds)),
+parts AS (
+  SELECT account_id, day, account_balance, least(end_ms, coalesce(epoch_ms(valid_to), end_ms)) - greatest(start_ms, epoch_ms(valid_from)) AS ms
+  FROM history JOIN days ON epoch_ms(valid_from) < end_ms AND (valid_to IS NULL OR epoch_ms(valid_to) > start_ms)
+  WHERE account_balance IS NOT NULL)""",
+    select="SELECT account_id, day, sum(account_balance * ms) / sum(ms) AS average_balance, sum(ms) AS covered_ms FROM parts GROUP BY ALL",
+)
+
+
+def _known_at_close(name: str, topic: str) -> str:
+    """Per statement day and topic partition, the offset at which the day closed."""
+    return f"""
+{name} AS (
+  SELECT d.day, rec_partition AS _partition, min(rec_offset) AS closed_at
+  FROM (SELECT DISTINCT day FROM statements) d JOIN {topic} ON {local_day_utc7('rec_ts')} > d.day GROUP BY ALL)"""
+
+
+ACCOUNT_STATEMENT_CORRECTIONS_SQL = with_parts(
+    f"statements AS ({ACCOUNT_DAILY_STATEMENT_SQL})",
+    TXN_PARSED,
+    ACCOUNT_CHANGES,
+    _known_at_close("acc_closes", "account_cdc"),
+    _known_at_close("txn_closes", "txn_raw"),
+    f"""
+acc_known AS (
+  SELECT s.account_id, s.day, {local_day_utc7('a._rowtime')} AS own_day, {{'b': CASE WHEN NOT deleted THEN account_balance END}} AS state,
+         (epoch_us(_rowtime), _offset, a._partition) AS place
+  FROM statements s JOIN acc_changes a ON a.account_id = s.account_id AND {local_day_utc7('a._rowtime')} <= s.day
+  LEFT JOIN acc_closes c ON c.day = s.day AND c._partition = a._partition
+  WHERE closed_at IS NULL OR _offset < closed_at),
+acc_issued AS (
+  SELECT account_id, day, arg_max(state, place) FILTER (WHERE own_day < day) AS opening, arg_max(state, place) AS closing,
+         count(*) FILTER (WHERE own_day = day) AS n
+  FROM acc_known GROUP BY ALL),
+txn_issued AS (
+  SELECT acc_no AS account_id, {local_day_utc7('_rowtime')} AS day, count(*) AS n, sum(txn_amt) AS total
+  FROM txn_staged t LEFT JOIN txn_closes c ON c.day = {local_day_utc7('_rowtime')} AND c._partition = t._partition
+  WHERE closed_at IS NULL OR _offset < closed_at GROUP BY 1, 2),
+compared AS (
+  SELECT account_id, day, a.opening.b AS issued_opening_balance, opening_balance, a.closing.b AS issued_closing_balance, closing_balance,
+         coalesce(a.n, 0) AS issued_change_count, change_count, coalesce(t.n, 0) AS issued_txn_count, txn_count,
+         t.total AS issued_txn_amount_total, txn_amount_total
+  FROM statements LEFT JOIN acc_issued a USING (account_id, day) LEFT JOIN txn_issued t USING (account_id, day))""",
+    select="""
+SELECT * FROM compared
+WHERE (opening_balance, closing_balance, change_count, txn_count)
+  IS DISTINCT FROM (issued_opening_balance, issued_closing_balance, issued_change_count, issued_txn_count)""",
+)

@@ -9,7 +9,7 @@ import inspect
 
 import pytest
 
-from ledgerline.plans import accounts, enrichment, history, logins, quality, transactions
+from ledgerline.plans import accounts, deposits, enrichment, history, logins, quality, transactions
 from tests.conftest import data_dir
 
 # Jobs that write stored tables before answering are checked through the
@@ -20,6 +20,7 @@ WRITES_FIRST = {
     "account_snapshot_upsert",
     "account_snapshot_incremental",
     "latest_txn_incremental",
+    "txn_cleansed",
     "login_windows_pull_by_user",
     "login_hopping_pull_by_user",
     "login_session_pull_by_user",
@@ -28,7 +29,7 @@ WRITES_FIRST = {
 
 
 def _jobs():
-    for module in (transactions, accounts, history, enrichment, logins, quality):
+    for module in (transactions, accounts, deposits, history, enrichment, logins, quality):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "tables_dir"] and name not in WRITES_FIRST and not name.startswith("_"):

@@ -25,6 +25,8 @@ MOST_REPEATS = 2
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1024
 GROUP = 2000
+#: A row of counts stands for many slots, so tasks are measured by these.
+TASK_SLOTS = 100_000
 
 #: Primes above any number of blocks: each is coprime to it, so multiplying permutes the indexes.
 _PRIMES = (2305843009213693951, 9223372036854775783)
@@ -106,6 +108,8 @@ def drawn_blocks(sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
 
     counts = shards.withColumn("drawn", drawn_below("high") - drawn_below("low")).where("drawn > 0")
     counts = running_start(counts, "k", "group", ["shard"], "drawn", "first")
+    total = sources.agg(F.max("slots")).first()[0] or 0
+    counts = counts.repartition(int(total // TASK_SLOTS) + 1, "k", "shard")
     slots = counts.select("shard", "k", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("drawn") - 1)).alias("i"))
     slots = slots.where(F.col("i") < MOST_REPEATS * F.col("blocks"))
     turn = F.floor(F.col("i") / F.col("blocks"))
@@ -138,10 +142,11 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> Dat
     )
     times = drawn_blocks(sources, block_words, seed).groupBy("k", "block").agg(F.count("*").alias("times"))
     overlap = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    taken = spans.join(times, ["k", "block"]).groupBy("k", "start").agg(F.sum(overlap * F.col("times")).alias("taken"))
+    # Merge joins: both sides grow with the corpus, and Spark would broadcast one for its small files.
+    taken = spans.join(times.hint("merge"), ["k", "block"]).groupBy("k", "start").agg(F.sum(overlap * F.col("times")).alias("taken"))
     # Where empty documents begin at the same word, only the one with words is taken from.
     own = (sized["k"] == taken["k"]) & (sized["start"] == taken["start"]) & (sized["size"] > 0)
-    return sized.join(taken, own, "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return sized.join(taken.hint("merge"), own, "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -152,6 +157,7 @@ def mixed_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
     """
     taken = mixed(docs, seed=seed).where("size > 0")
     ratio = taken.groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("_ratio")).withColumnRenamed("doc_id", "_doc_id")
-    copies = F.floor(F.col("_ratio") + _uniform("doc_id", "text", F.lit(seed))).cast("int")
-    found = docs.join(ratio, docs["doc_id"].eqNullSafe(F.col("_doc_id"))).withColumn("_copies", copies)
-    return found.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))
+    found = rows.join(ratio.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("_doc_id")))
+    copies = F.floor(F.col("_ratio") + _uniform("row.doc_id", "row.text", F.lit(seed))).cast("int")
+    return found.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

@@ -190,4 +190,4 @@ def read_archives(listed: DataFrame) -> DataFrame:
     """The records of the packages at ``path``: page, URL, payload facts, record type, reference and payload."""
     ship_package(listed.sparkSession)
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return listed.select("path").repartition("path").mapInPandas(_reader, schema)
+    return files.one_by_one(listed.select("path")).mapInPandas(_reader, schema)

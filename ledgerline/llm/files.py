@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def write_new(folder: str, suffix: str, data: bytes) -> str:
@@ -26,3 +27,11 @@ def open_for_ranges(path: str):
     """A seekable file opened for range reads."""
     store, inside = fs.FileSystem.from_uri(path)
     return store.open_input_file(inside)
+
+
+def one_by_one(listed: DataFrame) -> DataFrame:
+    """The rows in as many partitions as there are, since each stands for a whole file.
+
+    Without a stated number Spark merges them, as the rows themselves are short.
+    """
+    return listed.repartition(max(1, listed.count()))

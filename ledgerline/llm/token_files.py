@@ -141,7 +141,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_dir: str | None =
 
 def read_token_files(listed: DataFrame) -> DataFrame:
     """Per document of the listed files: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
-    return listed.select("path", "before").repartition("path").mapInPandas(_reader, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return files.one_by_one(listed.select("path", "before")).mapInPandas(_reader, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_folder(docs: DataFrame) -> str:

@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components, smallest_reachable, stored
@@ -78,6 +78,16 @@ def _moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"i": row, "j": column, "v": total.reshape(-1)})
 
 
+def _moderate(embedding: Column) -> Column:
+    """The same direction at a length whose square is neither zero nor infinite.
+
+    Extreme vectors are divided by a power of two, which loses nothing.
+    """
+    largest = F.array_max(F.transform(embedding, F.abs))
+    scale = F.pow(F.lit(2.0), F.floor(F.log2(largest)))
+    return F.when(largest.between(1e-100, 1e100), embedding).otherwise(F.transform(embedding, lambda x: x / scale))
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of ``vectors``.
 
@@ -96,7 +106,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     same = keyed.where("key is not null").groupBy("key", "label").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")
     )
-    same = stored(same.withColumn("width", F.size("embedding")), "vectors")
+    same = stored(same.withColumns({"width": F.size("embedding"), "embedding": _moderate(F.col("embedding"))}), "vectors")
     links = forest = None
     for (width,) in same.select("width").distinct().collect():
         part = same.where(F.col("width") == width)

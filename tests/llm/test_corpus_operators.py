@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import archives, components, fingerprints, language, mixing, near_duplicates, near_vectors, packing, quality, scoring, token_files, tokens
+from ledgerline.llm import archives, components, files, fingerprints, language, mixing, near_duplicates, near_vectors, packing, quality, scoring, token_files, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, key string, band int"
 
@@ -276,3 +276,23 @@ def test_language_sample_is_bounded_when_most_texts_are_copies(spark, monkeypatc
     for docs in (copies, copies.withColumn("doc_id", F.lit(3))):  # also where copies share an id
         language.fit(docs, sample_docs=60)
         assert 20 <= len(collected[-1]) <= 120
+
+
+def test_vectors_of_extreme_length_are_compared(spark):
+    data = [(1, [1e-200, 2e-200], 0), (2, [1e200, 2e200], 0), (3, [1.0, 2.0], 0), (4, [2e200, -1e200], 0)]
+    rows = near_vectors.near_duplicate_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>, label int"), 0.98).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in rows) == [(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 0, 4)]
+
+
+def test_mixed_copies_keep_every_column(spark):
+    rows = [(i, f"word{i} " * 30, "a", i, i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies long, _ratio long")
+    mix = mixing.mixed_copies(docs)
+    assert mix.columns == docs.columns
+    found = mix.collect()
+    assert found and all(r._copies == r._ratio == r.doc_id for r in found)
+
+
+def test_each_file_has_a_partition_to_itself(spark):
+    listed = spark.createDataFrame([(str(i),) for i in range(40)], "path string").coalesce(1)
+    assert files.one_by_one(listed).rdd.getNumPartitions() == 40

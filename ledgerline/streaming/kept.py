@@ -180,10 +180,11 @@ class KeptSessions:
         columns = ["user_id", "window_start", "window_end", "login_count"]
         gap = F.expr(f"INTERVAL {self.gap_seconds} SECONDS")
         near = F.array_distinct(F.array(*[bucket_of(F.col("user_id"), day_number(t)) for t in (F.col("_rowtime") - gap, F.col("_rowtime") + gap)]))
-        buckets = [r[0] for r in new.logins.select(F.explode(near)).distinct().collect()]
+        logins = new.logins.select("user_id", "_rowtime", "_partition", "_offset").persist()
+        buckets = [r[0] for r in logins.select(F.explode(near)).distinct().collect()]
         stored = store.read(name, buckets, state)
         before = None if stored is None else stored.select(*columns).distinct()
-        merged = merge_sessions(before, new.logins).select(*columns)
+        merged = merge_sessions(before, logins).select(*columns)
         signed = merged.withColumn("sign", F.lit(1))
         if before is not None:
             signed = signed.unionByName(before.withColumn("sign", F.lit(-1)))
@@ -192,6 +193,7 @@ class KeptSessions:
         days = F.sequence(day_number(F.col("window_start")), day_number(F.col("window_end")))
         placed = moved.withColumn(BUCKET, F.explode(F.transform(days, lambda d: (d * HASHES + hash_part(F.col("user_id"))).cast("int"))))
         touched = [r[0] for r in placed.select(BUCKET).distinct().collect()]
+        logins.unpersist()
         rows = placed.where("sign > 0").select(*columns, BUCKET, F.lit(True).alias("_changed"))
         kept = store.read(name, touched, state)
         if kept is not None:

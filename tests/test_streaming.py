@@ -255,3 +255,12 @@ def test_streamed_monitor_equals_the_batch_monitor(spark):
     got = spark.read.parquet(f"{root}/out")
     expected = transactions.accepted_txn_monitor(spark, data_dir("odd"))
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_a_chunk_of_many_files_is_one_micro_batch(spark, tmp_tables):
+    # Neighbouring logins lie in different files, so every chunk has logins from each of them.
+    rows = [(0, i, at(100 * i), key(f"U{i % 3}"), login_value()) for i in sorted(range(40), key=lambda i: i % 4)]
+    folder = write_tables(spark, tmp_tables, logins=rows)
+    changes = jobs.logins_session_live_changes(spark, folder, chunks=2)
+    assert changes.select("_batch_id").distinct().count() == 2
+    assert changes.where("NOT retract").count() == 40

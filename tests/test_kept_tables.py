@@ -211,3 +211,14 @@ def test_a_refresh_goes_on_after_a_stop_and_publishes_only_changes(spark, tmp_ta
     latest = spark.read.parquet(f"{root}/messages/latest_txn_per_account")
     newest = latest.agg(F.max(VERSION)).first()[0]
     assert [(r.msg_key, r.msg_value) for r in latest.where(F.col(VERSION) == newest).collect()] == [('"ACC1"', None)]
+
+
+def test_messages_are_written_without_sorting_them(spark, tmp_path):
+    from ledgerline.streaming.tables import write_messages
+
+    spilled = spark.range(400_000).select(F.concat(F.lit("K"), "id").alias("k"), F.struct(F.repeat(F.lit("x"), 100).alias("text")).alias("after")).coalesce(1)
+    write_messages(spilled, ["k"], str(tmp_path / "out"))
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    last = executions.apply(executions.size() - 1).physicalPlanDescription()
+    assert "WriteFiles" in last and "Sort" not in last
+    assert spark.read.parquet(str(tmp_path / "out")).groupBy("out_partition").count().count() == 3

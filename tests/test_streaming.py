@@ -264,3 +264,11 @@ def test_a_chunk_of_many_files_is_one_micro_batch(spark, tmp_tables):
     changes = jobs.logins_session_live_changes(spark, folder, chunks=2)
     assert changes.select("_batch_id").distinct().count() == 2
     assert changes.where("NOT retract").count() == 40
+
+
+def test_the_changelog_has_one_batch_for_each_chunk_of_many_files(spark, tmp_tables):
+    message = lambda i: txn_message(f"TXN{i}", "PAYMENT", "P01", "10.00", f"ACC{i % 3}", "2024-02-09 10:00:00", "ATM", "2024-02-09 10:00:01")
+    rows = [(0, i, at(i), message(i)) for i in sorted(range(40), key=lambda i: i % 4)]
+    changelog = jobs.latest_txn_changelog(spark, write_tables(spark, tmp_tables, txn=rows + rows[:9]), chunks=2)
+    assert _rows(changelog, ["acc_no"]) == [("ACC0",)] * 2 + [("ACC1",)] * 2 + [("ACC2",)] * 2
+    assert _rows(fold_changelog(changelog, ["acc_no"]), ["acc_no", "latest_txn_id"]) == [("ACC0", "TXN39"), ("ACC1", "TXN37"), ("ACC2", "TXN38")]

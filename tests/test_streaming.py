@@ -272,3 +272,15 @@ def test_the_changelog_has_one_batch_for_each_chunk_of_many_files(spark, tmp_tab
     changelog = jobs.latest_txn_changelog(spark, write_tables(spark, tmp_tables, txn=rows + rows[:9]), chunks=2)
     assert _rows(changelog, ["acc_no"]) == [("ACC0",)] * 2 + [("ACC1",)] * 2 + [("ACC2",)] * 2
     assert _rows(fold_changelog(changelog, ["acc_no"]), ["acc_no", "latest_txn_id"]) == [("ACC0", "TXN39"), ("ACC1", "TXN37"), ("ACC2", "TXN38")]
+
+
+def test_live_enrichment_takes_one_chunk_at_a_time(spark, tmp_tables, monkeypatch):
+    from ledgerline.sources.stored import StoredTables
+
+    roots, start = set(), jobs.start_enrichment
+    monkeypatch.setattr(jobs, "start_enrichment", lambda spark, acc, txn, root, *rest: roots.add(root) or start(spark, acc, txn, root, *rest))
+    message = lambda i: txn_message(f"TXN{i}", "PAYMENT", "P01", "10.00", "ACC1", "2024-02-09 10:00:00", "ATM", "2024-02-09 10:00:01")
+    changes = [(0, i, at(i), key("ACC1"), account_value("Ann", float(i), "Savings", "2024-02-09T10:00:00.000")) for i in range(4)]
+    folder = write_tables(spark, tmp_tables, txn=[(0, i, at(i), message(i)) for i in range(4)], accounts=changes)
+    assert _rows(jobs.txn_enriched_arrival_order(spark, folder, chunks=2), ["txn_id", "account_balance"]) == [(f"TXN{i}", float(i)) for i in range(4)]
+    assert StoredTables(spark, roots.pop()).state()["notes"]["batch"] == 1

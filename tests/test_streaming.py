@@ -284,3 +284,10 @@ def test_live_enrichment_takes_one_chunk_at_a_time(spark, tmp_tables, monkeypatc
     folder = write_tables(spark, tmp_tables, txn=[(0, i, at(i), message(i)) for i in range(4)], accounts=changes)
     assert _rows(jobs.txn_enriched_arrival_order(spark, folder, chunks=2), ["txn_id", "account_balance"]) == [(f"TXN{i}", float(i)) for i in range(4)]
     assert StoredTables(spark, roots.pop()).state()["notes"]["batch"] == 1
+
+
+def test_logins_are_late_by_their_offsets_and_not_by_their_files(spark, tmp_tables):
+    # Old logins have the first offsets, in files beside those of much newer ones.
+    rows = [(0, i, at(i if i < 4 else 36_000 + i), key(f"U{i}"), login_value()) for i in (4, 5, 0, 1, 6, 7, 2, 3)]
+    counts = jobs.logins_tumbling_late_grace(spark, write_tables(spark, tmp_tables, logins=rows), chunks=1)
+    assert _rows(counts, ["user_id", "login_count"]) == [(f"U{i}", 1) for i in range(4)]

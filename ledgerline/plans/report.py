@@ -32,12 +32,16 @@ def with_subtotals(txn: DataFrame) -> DataFrame:
     """Counts and totals per day for every combination of dimensions; NULL stands for all values.
 
     Each account's transactions are combined first.  An account then counts
-    once per group by counting rows, and no group gathers its accounts.
+    once per group by counting rows, and no group gathers its accounts.  The
+    rows of an account and day lie together before they are copied to the
+    levels, so the copies are combined without moving them.
     """
     per_account = txn.groupBy("day", *DIMENSIONS, "acc_no").agg(F.count(F.lit(1)).alias("n"), F.sum("txn_amt").alias("total"))
-    levels = [["day", "acc_no", *kept] for size in range(len(DIMENSIONS) + 1) for kept in combinations(DIMENSIONS, size)]
-    grouped = per_account.groupingSets([[F.col(c) for c in level] for level in levels], "day", "acc_no", *DIMENSIONS)
-    once = grouped.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    kept = [level for size in range(len(DIMENSIONS) + 1) for level in combinations(DIMENSIONS, size)]
+    value = lambda c, level: (F.col(c) if c in level else F.lit(None).cast("string")).alias(c)
+    levels = F.array(*[F.struct(F.lit(i).alias("level"), *[value(c, level) for c in DIMENSIONS]) for i, level in enumerate(kept)])
+    copied = per_account.repartition("day", "acc_no").select("day", "acc_no", "n", "total", F.inline(levels))
+    once = copied.groupBy("day", "acc_no", "level", *DIMENSIONS).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     return once.groupBy("day", *DIMENSIONS).agg(F.sum("n").alias("txn_count"), F.sum("total").alias("amount_total"), F.count(F.lit(1)).alias("account_count"))
 
 

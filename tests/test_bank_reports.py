@@ -128,3 +128,15 @@ def test_archive_refuses_altered_records(spark, tmp_path):
     with pytest.raises(RuntimeError, match="differs from the topic"):
         archive.archive_topics(spark, write_tables(spark, str(tmp_path / "second"), txn=[_txn(0, 0, "A", 2)]), root)
     assert archive.archived_topic(spark, root, "txn_raw").first().raw_message.split("|")[3] == "1"
+
+
+def test_subtotals_are_combined_where_they_are_made(spark):
+    import re
+
+    from ledgerline.plans.report import with_subtotals
+
+    part = lambda name: f"string(id % 3) AS {name}"
+    txn = spark.range(9).selectExpr("date_from_unix_date(int(id)) AS day", *map(part, ["channel", "txn_type", "account_type", "acc_no"]), "double(id) AS txn_amt")
+    plan = with_subtotals(txn)._jdf.queryExecution().executedPlan().toString()
+    # Above the step that copies rows to the levels, only the final groups are shuffled.
+    assert re.split("Generate|Expand", plan)[0].count("Exchange") == 1
